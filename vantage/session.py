@@ -25,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -76,3 +77,15 @@ def _is_spark_generated(path: str) -> bool:
 def ensure_utc(spark: SparkSession) -> None:
     """Request times are UTC instants; store times are UTC wall clocks."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for intermediates that several later steps read (the applicant base,
+    the reference/current frame): it cuts their lineage, so each reader scans
+    the written rows instead of recomputing and re-planning the whole chain,
+    and a lost executor costs a re-read rather than a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
