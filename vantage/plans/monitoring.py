@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vantage import schemas
 from vantage.operators import asof, drift, quality, splits
 from vantage.plans.retrieval import NOW, entity_table
-from vantage.session import materialize
+from vantage.session import materialize, work_dir
 from vantage.sources import tables
 
 KEY = schemas.KEY
@@ -47,8 +47,8 @@ def reference_and_current(spark: SparkSession, root: str) -> DataFrame:
 class DriftInputs:
     """The zero-filled frame, its count table and reference deviations, each computed once."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.raw = reference_and_current_frame(spark, root)
+    def __init__(self, spark: SparkSession, root: str, now: str = NOW):
+        self.raw = reference_and_current_frame(spark, root, now)
         self.filled = zero_filled(self.raw)
         self.counts = materialize(drift.count_table(self.filled, FEATURES))
         self.ref_sd = drift.reference_sd(self.filled, FEATURES)
@@ -205,3 +205,47 @@ def approx_drift_ks(spark: SparkSession, root: str, grid: int = 1000) -> DataFra
     return out.select(
         "feature", "ks_estimate", F.coalesce(F.col("ks_estimate") > F.col("ks_limit"), F.lit(False)).alias("drifted_estimate")
     )
+
+
+REPORT_TABLES = ("drift_by_column", "dataset_drift", "column_profile", "dataset_profile", "feature_correlations")
+
+
+def write_drift_report(spark: SparkSession, d: DriftInputs, version: str, reports_root: str | None = None) -> DataFrame:
+    """Write the report tables under ``version``, replacing only that version's earlier rows.
+
+    Each table is partitioned by ``version`` and written with dynamic partition
+    overwrite.  Returns the dataset verdict as written.
+    """
+    root = reports_root or work_dir(spark, "reports")
+    per_column = drift.by_column(d.counts, d.ref_sd)
+    parts = {
+        "drift_by_column": per_column,
+        "dataset_drift": drift.dataset_drift(per_column),
+        "column_profile": quality.column_profile(d.raw, FEATURES),
+        "dataset_profile": quality.dataset_profile(d.raw, FEATURES),
+        "feature_correlations": quality.correlations(d.filled, FEATURES, "row_id"),
+    }
+    for name, df in parts.items():
+        (
+            df.withColumn("version", F.lit(version))
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("version")
+            .parquet(f"{root}/{name}")
+        )
+    return read_report(spark, "dataset_drift", version, root)
+
+
+def read_report(spark: SparkSession, name: str, version: str, reports_root: str | None = None) -> DataFrame:
+    root = reports_root or work_dir(spark, "reports")
+    return spark.read.parquet(f"{root}/{name}").where(F.col("version") == version)
+
+
+def drift_report(spark: SparkSession, root: str, version: str = "v1") -> DataFrame:
+    """Write the versioned drift and quality report; return its per-feature drift rows."""
+    d = DriftInputs(spark, root)
+    write_drift_report(spark, d, version)
+    return read_report(spark, "drift_by_column", version).select(
+        "version", "feature", "method", "score", "threshold", "drifted"
+    )
