@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 32
+#: Rows one window task may sort; smaller inputs skip the bucketing passes.
+ROWS_PER_TASK = 1_000_000
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -59,6 +61,11 @@ def running_totals(
     """
     order = [order] if isinstance(order, str) else list(order)
     lead_col = order[0]
+    if buckets is None:
+        # One counting pass decides the plan: inputs of at most ROWS_PER_TASK
+        # rows fit one sorted window task; larger ones are bucketed.
+        if df.count() <= ROWS_PER_TASK:
+            return _single_pass(df, by, order, sums, next_value)
     b = with_buckets(df, by, lead_col, buckets)
     keys = [*by, "__bucket"]
 
@@ -94,6 +101,16 @@ def running_totals(
     return out.select(*cols)
 
 
+def _single_pass(df: DataFrame, by: list[str], order: list[str], sums: list[str], next_value: bool) -> DataFrame:
+    w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    cols = [F.col(c) for c in df.columns]
+    cols += [F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"{s}_before") for s in sums]
+    if next_value:
+        cols.append(F.lead(order[0]).over(w).alias(f"next_{order[0]}"))
+    return df.select(*cols)
+
+
 def value_counts(df: DataFrame, by: list[str], value: str, weights: dict[str, F.Column] | None = None) -> DataFrame:
     """Count table: one row per group and distinct non-null value with ``n`` (and weighted sums)."""
     aggs = [F.count(F.lit(1)).alias("n")]

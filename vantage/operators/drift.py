@@ -51,15 +51,20 @@ def _with_totals(counts: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(_totals(counts)), "feature")
 
 
-def ks(counts: DataFrame) -> DataFrame:
-    """``feature, ks_statistic, p_value, drifted`` (p at or below 0.05)."""
-    r = running_totals(counts, ["feature"], "value", ["n_ref", "n_cur"])
+def cdf_table(counts: DataFrame) -> DataFrame:
+    """Per feature and distinct value: both empirical CDFs, their gap, and the next value."""
+    r = running_totals(counts, ["feature"], "value", ["n_ref", "n_cur"], next_value=True)
     j = _with_totals(r)
-    gap = F.abs(
-        (F.col("n_ref_before") + F.col("n_ref")) / F.col("tot_ref") - (F.col("n_cur_before") + F.col("n_cur")) / F.col("tot_cur")
-    )
-    agg = j.groupBy("feature").agg(
-        F.max(gap).alias("ks_statistic"), F.first("tot_ref").alias("n"), F.first("tot_cur").alias("m")
+    f_ref = (F.col("n_ref_before") + F.col("n_ref")) / F.col("tot_ref")
+    f_cur = (F.col("n_cur_before") + F.col("n_cur")) / F.col("tot_cur")
+    return j.select("feature", "value", "next_value", "tot_ref", "tot_cur", F.abs(f_ref - f_cur).alias("gap"))
+
+
+def ks(counts: DataFrame, cdf: DataFrame | None = None) -> DataFrame:
+    """``feature, ks_statistic, p_value, drifted`` (p at or below 0.05)."""
+    cdf = cdf if cdf is not None else cdf_table(counts)
+    agg = cdf.groupBy("feature").agg(
+        F.max("gap").alias("ks_statistic"), F.first("tot_ref").alias("n"), F.first("tot_cur").alias("m")
     )
     x = F.col("ks_statistic") * F.sqrt(F.col("n") * F.col("m") / (F.col("n") + F.col("m")))
     return agg.select("feature", "ks_statistic", kolmogorov_q(x).alias("p_value")).withColumn(
@@ -67,15 +72,12 @@ def ks(counts: DataFrame) -> DataFrame:
     )
 
 
-def wasserstein(counts: DataFrame, reference_sd: DataFrame) -> DataFrame:
+def wasserstein(counts: DataFrame, reference_sd: DataFrame, cdf: DataFrame | None = None) -> DataFrame:
     """``feature, distance, normed, drifted``: area between the CDFs over max(reference sd, 0.001)."""
-    r = running_totals(counts, ["feature"], "value", ["n_ref", "n_cur"], next_value=True)
-    j = _with_totals(r)
-    gap = F.abs(
-        (F.col("n_ref_before") + F.col("n_ref")) / F.col("tot_ref") - (F.col("n_cur_before") + F.col("n_cur")) / F.col("tot_cur")
-    )
-    area = F.when(F.col("next_value").isNotNull(), gap * (F.col("next_value") - F.col("value"))).otherwise(0.0)
-    agg = j.groupBy("feature").agg(F.sum(area).alias("distance"))
+    cdf = cdf if cdf is not None else cdf_table(counts)
+    area = F.when(F.col("next_value").isNotNull(), F.col("gap") * (F.col("next_value") - F.col("value"))).otherwise(0.0)
+    agg = cdf.groupBy("feature").agg(F.sum(area).alias("distance"))
+    # One row per feature.
     out = agg.join(F.broadcast(reference_sd), "feature", "left")
     normed = F.col("distance") / F.greatest(F.coalesce(F.col("ref_sd"), F.lit(0.0)), F.lit(0.001))
     return out.select("feature", "distance", normed.alias("normed")).withColumn("drifted", F.col("normed") >= 0.1)
@@ -188,10 +190,11 @@ THRESHOLDS = {"ks": 0.05, "chisquare": 0.05, "z": 0.05, "wasserstein": 0.1, "jen
 def by_column(counts: DataFrame, ref_sd: DataFrame, small_sample: int = 1000) -> DataFrame:
     """Per feature, the test chosen by reference size and value count, its score, threshold and verdict."""
     t = _totals(counts).select("feature", "tot_ref", "n_values")
-    k = ks(counts).select("feature", F.col("p_value").alias("ks_p"))
+    cdf = cdf_table(counts)
+    k = ks(counts, cdf).select("feature", F.col("p_value").alias("ks_p"))
     c = chi_square(counts).select("feature", F.col("p_value").alias("chi_p"))
     z = z_test(counts).select("feature", F.col("p_value").alias("z_p"))
-    w = wasserstein(counts, ref_sd).select("feature", F.col("normed").alias("w"))
+    w = wasserstein(counts, ref_sd, cdf).select("feature", F.col("normed").alias("w"))
     js = jensen_shannon(counts).select("feature", F.col("distance").alias("js"))
     j = t.join(k, "feature", "left").join(c, "feature", "left").join(z, "feature", "left")
     j = j.join(w, "feature", "left").join(js, "feature", "left")
