@@ -158,3 +158,32 @@ def correlations(frame: DataFrame, features: list[str], row_id: str) -> DataFram
         )
     )
     return j.select("period", rows.alias("r")).select("period", "r.*")
+
+
+def correlation_matrix(frame: DataFrame, features: list[str], periods: list[str]) -> DataFrame:
+    """Pearson and Spearman per period and feature pair with Spark ML's ``Correlation``.
+
+    Pearson is one tree-aggregate of the Gram matrix; Spearman ranks each
+    column with a distributed sort (tied values share their mean rank).  Only
+    the ``k x k`` matrices reach the driver.  NULL where a column is constant
+    or a period has fewer than two rows.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    spark = frame.sparkSession
+    vec = VectorAssembler(inputCols=[f"__c_{f}" for f in features], outputCol="__v", handleInvalid="keep")
+    cast = frame.select("period", *[F.col(f).cast("double").alias(f"__c_{f}") for f in features])
+    rows = []
+    for period in periods:
+        part = vec.transform(cast.where(F.col("period") == period)).select("__v")
+        if part.limit(2).count() < 2:
+            mats = None
+        else:
+            mats = [Correlation.corr(part, "__v", m).first()[0].toArray() for m in ("pearson", "spearman")]
+        for a, b in combinations(range(len(features)), 2):
+            vals = [None, None]
+            if mats is not None:
+                vals = [None if v != v else float(v) for v in (mats[0][a, b], mats[1][a, b])]
+            rows.append((period, features[a], features[b], *vals))
+    return spark.createDataFrame(rows, "period string, feature_a string, feature_b string, pearson double, spearman double")

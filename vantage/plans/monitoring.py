@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vantage import schemas
 from vantage.operators import asof, drift, quality, splits
 from vantage.plans.retrieval import NOW, entity_table
-from vantage.session import materialize, work_dir
+from vantage.session import reuse, work_dir
 from vantage.sources import tables
 
 KEY = schemas.KEY
@@ -30,9 +30,12 @@ def reference_and_current_frame(spark: SparkSession, root: str, now: str = NOW)
         "application_date",
         F.when(F.col("period") == "early", drift.REFERENCE).otherwise(drift.CURRENT).alias("period"),
     )
-    feats = asof.features_at(tables.histories(spark, root), now, periods.select(KEY))
-    rc = feats.join(periods, KEY).select(KEY, "period", "application_date", *FEATURES)
-    return materialize(rc.withColumn("row_id", F.monotonically_increasing_id()))
+    def build():
+        feats = asof.features_at(tables.histories(spark, root), now, periods.select(KEY))
+        rc = feats.join(periods, KEY).select(KEY, "period", "application_date", *FEATURES)
+        return rc.withColumn("row_id", F.monotonically_increasing_id())
+
+    return reuse(spark, ("reference_and_current", root, now), build)
 
 
 def zero_filled(rc: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ class DriftInputs:
     def __init__(self, spark: SparkSession, root: str, now: str = NOW):
         self.raw = reference_and_current_frame(spark, root, now)
         self.filled = zero_filled(self.raw)
-        self.counts = materialize(drift.count_table(self.filled, FEATURES))
+        self.counts = reuse(spark, ("drift_counts", root, now), lambda: drift.count_table(self.filled, FEATURES))
         self.ref_sd = drift.reference_sd(self.filled, FEATURES)
 
 
@@ -136,7 +139,7 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson and Spearman correlation of every feature pair within each period."""
     rc = zero_filled(reference_and_current_frame(spark, root))
-    return quality.correlations(rc, FEATURES, "row_id")
+    return quality.correlation_matrix(rc, FEATURES, [drift.REFERENCE, drift.CURRENT])
 
 
 def monthly_psi_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -223,7 +226,7 @@ def write_drift_report(spark: SparkSession, d: DriftInputs, version: str, report
         "dataset_drift": drift.dataset_drift(per_column),
         "column_profile": quality.column_profile(d.raw, FEATURES),
         "dataset_profile": quality.dataset_profile(d.raw, FEATURES),
-        "feature_correlations": quality.correlations(d.filled, FEATURES, "row_id"),
+        "feature_correlations": quality.correlation_matrix(d.filled, FEATURES, [drift.REFERENCE, drift.CURRENT]),
     }
     for name, df in parts.items():
         (
