@@ -3,7 +3,7 @@
 import pytest
 
 from vantage import testing
-from vantage.plans import profiling, retrieval, scorecard
+from vantage.plans import monitoring, profiling, retrieval, scorecard
 from vantage.sources.tables import INPUT_TABLES
 
 CASES = [
@@ -40,6 +40,16 @@ CASES = [
     (profiling, "monthly_volume"),
     (profiling, "referential_check"),
     (profiling, "store_key_check"),
+    (profiling, "missing_rates"),
+    (profiling, "raw_column_profile"),
+    (profiling, "label_rate_by_month"),
+    (scorecard, "auc_by_period"),
+    (scorecard, "model_comparison"),
+    (monitoring, "reference_and_current"),
+    (monitoring, "column_profile"),
+    (monitoring, "drift_ks"),
+    (monitoring, "drift_wasserstein"),
+    (monitoring, "drift_jensen_shannon"),
 ]
 
 

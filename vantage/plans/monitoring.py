@@ -252,3 +252,85 @@ def drift_report(spark: SparkSession, root: str, version: str = "v1") -> DataFra
     return read_report(spark, "drift_by_column", version).select(
         "version", "feature", "method", "score", "threshold", "drifted"
     )
+
+
+# --------------------------------------------------------------------------- SQL statements of the results
+
+_FEATURE_LIST = ", ".join(FEATURES)
+
+
+def _latest(table: str, bound: str) -> str:
+    return f"""(SELECT f.* FROM {table} f JOIN (SELECT sk_id_curr, max(feature_timestamp) AS t FROM {table}
+       WHERE feature_timestamp <= TIMESTAMP '{bound}' GROUP BY sk_id_curr) m
+       ON f.sk_id_curr = m.sk_id_curr AND f.feature_timestamp = m.t)"""
+
+
+_RC_BASE = f"""
+d AS (SELECT DISTINCT * FROM application_train WHERE SK_ID_CURR IS NOT NULL),
+ent AS (SELECT d.SK_ID_CURR AS sk_id_curr, d.APPLICATION_DATE AS application_date FROM d
+        JOIN (SELECT SK_ID_CURR FROM d GROUP BY 1 HAVING count(*) = 1) o USING (SK_ID_CURR)
+        WHERE d.APPLICATION_DATE IS NOT NULL),
+cut AS (SELECT quantile_cont(epoch(application_date::TIMESTAMP) / 86400.0, 0.7) AS c FROM ent),
+per AS (SELECT sk_id_curr, CASE WHEN epoch(application_date::TIMESTAMP) / 86400.0 <= c THEN 'reference' ELSE 'current' END AS period
+        FROM ent, cut),
+raw AS (SELECT a.sk_id_curr, per.period, {_FEATURE_LIST}
+        FROM {_latest('features_application', NOW)} a JOIN per ON a.sk_id_curr = per.sk_id_curr
+        LEFT JOIN {_latest('features_bureau_history', NOW)} b ON a.sk_id_curr = b.sk_id_curr
+        LEFT JOIN {_latest('features_previous_loans', NOW)} p ON a.sk_id_curr = p.sk_id_curr),
+filled AS (SELECT sk_id_curr, period, {", ".join(f"coalesce({f}, 0) AS {f}" for f in FEATURES)} FROM raw)"""
+
+REFERENCE_AND_CURRENT_SQL = f"WITH {_RC_BASE} SELECT * FROM filled"
+
+
+def _long(src: str) -> str:
+    return " UNION ALL ".join(f"SELECT period, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM {src}" for f in FEATURES)
+
+
+COLUMN_PROFILE_SQL = f"""WITH {_RC_BASE},
+lv AS ({_long('raw')}),
+fin AS (SELECT period, feature, CASE WHEN isfinite(value) THEN value END AS v FROM lv),
+mom AS (SELECT period, feature, count(*) AS n_rows, count(*) FILTER (WHERE value IS NULL) AS n_missing,
+               count(*) FILTER (WHERE isinf(value)) AS n_infinite, count(DISTINCT value) AS n_distinct,
+               count(value) AS nonnull FROM lv GROUP BY 1, 2),
+st AS (SELECT period, feature, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, quantile_cont(v, 0.25) AS p25,
+              quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max FROM fin GROUP BY 1, 2),
+vc AS (SELECT period, feature, value, count(*) AS n,
+              row_number() OVER (PARTITION BY period, feature ORDER BY count(*) DESC, value) AS r
+       FROM lv WHERE value IS NOT NULL GROUP BY 1, 2, 3)
+SELECT m.period, m.feature, m.n_rows, m.n_missing, m.n_infinite, m.n_distinct, s.mean, s.std, s.min, s.p25, s.p50, s.p75,
+       s.max, vc.value AS most_common, vc.n / m.nonnull AS most_common_share
+FROM mom m JOIN st s USING (period, feature) LEFT JOIN vc ON vc.period = m.period AND vc.feature = m.feature AND vc.r = 1
+"""
+
+_CDF = f"""{_RC_BASE},
+lv AS ({_long('filled')}),
+cnt AS (SELECT feature, value, count(*) FILTER (WHERE period = 'reference') AS nr,
+               count(*) FILTER (WHERE period = 'current') AS nc FROM lv GROUP BY 1, 2),
+cdf AS (SELECT feature, value,
+               sum(nr) OVER (PARTITION BY feature ORDER BY value) / sum(nr) OVER (PARTITION BY feature) AS fr,
+               sum(nc) OVER (PARTITION BY feature ORDER BY value) / sum(nc) OVER (PARTITION BY feature) AS fc,
+               lead(value) OVER (PARTITION BY feature ORDER BY value) AS nxt,
+               sum(nr) OVER (PARTITION BY feature) AS n, sum(nc) OVER (PARTITION BY feature) AS m FROM cnt)"""
+
+DRIFT_KS_SQL = f"""WITH {_CDF},
+k AS (SELECT feature, max(abs(fr - fc)) AS d, any_value(n) AS n, any_value(m) AS m FROM cdf GROUP BY 1),
+x AS (SELECT feature, d, d * sqrt(n * m / (n + m)) AS x FROM k)
+SELECT feature, d AS ks_statistic,
+       CASE WHEN x < 0.2 THEN 1.0 ELSE greatest(0.0, least(1.0, (SELECT sum(2 * CASE WHEN i % 2 = 1 THEN 1 ELSE -1 END
+            * exp(-2 * i * i * x * x)) FROM range(1, 101) r(i)))) END AS p_value,
+       CASE WHEN x < 0.2 THEN 1.0 ELSE greatest(0.0, least(1.0, (SELECT sum(2 * CASE WHEN i % 2 = 1 THEN 1 ELSE -1 END
+            * exp(-2 * i * i * x * x)) FROM range(1, 101) r(i)))) END <= 0.05 AS drifted
+FROM x"""
+
+DRIFT_WASSERSTEIN_SQL = f"""WITH {_CDF},
+w AS (SELECT feature, sum(CASE WHEN nxt IS NULL THEN 0 ELSE abs(fr - fc) * (nxt - value) END) AS distance FROM cdf GROUP BY 1),
+sd AS (SELECT feature, stddev_pop(value) AS s FROM lv WHERE period = 'reference' GROUP BY 1)
+SELECT feature, distance, distance / greatest(coalesce(s, 0), 0.001) AS normed,
+       distance / greatest(coalesce(s, 0), 0.001) >= 0.1 AS drifted
+FROM w LEFT JOIN sd USING (feature)"""
+
+DRIFT_JENSEN_SHANNON_SQL = f"""WITH {_CDF},
+sh AS (SELECT feature, nr / sum(nr) OVER (PARTITION BY feature) AS p, nc / sum(nc) OVER (PARTITION BY feature) AS q FROM cnt),
+js AS (SELECT feature, sum(0.5 * CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END
+                          + 0.5 * CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END) AS dv FROM sh GROUP BY 1)
+SELECT feature, sqrt(greatest(dv, 0)) AS distance, sqrt(greatest(dv, 0)) >= 0.1 AS drifted FROM js"""

@@ -89,6 +89,23 @@ def missing_rates(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
+def _raw_columns():
+    from vantage import schemas as sch
+
+    for table, schema in sch.RAW_SCHEMAS.items():
+        for f in schema.fields:
+            yield table, f.name, f.dataType
+
+
+MISSING_RATES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"round_even(100.0 * count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if isinstance(dt, T.DoubleType) else "")
+    + f") / count(*), 2) AS missing_pct FROM {t}"
+    for t, c, dt in _raw_columns()
+)
+
+
 def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Missing, NaN, zero and negative counts, range and mean of every numeric raw column."""
     parts = []
@@ -119,6 +136,22 @@ def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
+def _profile_sql(t: str, c: str, dt: T.DataType) -> str:
+    is_d = isinstance(dt, T.DoubleType)
+    val = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if is_d else f"CAST({c} AS DOUBLE)"
+    nan = f"count(*) FILTER (WHERE isnan({c}))" if is_d else "CAST(0 AS BIGINT)"
+    return (
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+        f"{nan} AS n_nan, count(*) FILTER (WHERE {c} = 0) AS n_zero, count(*) FILTER (WHERE {c} < 0) AS n_negative, "
+        f"CAST(min({val}) AS DOUBLE) AS min_value, CAST(max({val}) AS DOUBLE) AS max_value, avg({val}) AS mean_value FROM {t}"
+    )
+
+
+RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    _profile_sql(t, c, dt) for t, c, dt in _raw_columns() if isinstance(dt, (T.LongType, T.DoubleType))
+)
+
+
 def monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Application rows per calendar month, labelled by month end, empty months as zero."""
     app = tables.application_train(spark, root).where(F.col("APPLICATION_DATE").isNotNull())
@@ -167,6 +200,18 @@ def label_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LABEL_RATE_BY_MONTH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM application_train WHERE SK_ID_CURR IS NOT NULL),
+e AS (SELECT d.* FROM d JOIN (SELECT SK_ID_CURR FROM d GROUP BY 1 HAVING count(*) = 1) o USING (SK_ID_CURR)
+      WHERE APPLICATION_DATE IS NOT NULL),
+c AS (SELECT last_day(APPLICATION_DATE) AS month_end, count(*) AS n, count(*) FILTER (WHERE TARGET = 1) AS p FROM e GROUP BY 1),
+m AS (SELECT last_day(CAST(g AS DATE)) AS month_end FROM (SELECT min(month_end) lo, max(month_end) hi FROM c),
+      generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH) t(g))
+SELECT m.month_end, coalesce(c.n, 0) AS n_applicants, coalesce(c.p, 0) AS n_positive, c.p / c.n AS positive_rate
+FROM m LEFT JOIN c USING (month_end)
+"""
+
+
 def referential_check(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each child table whose applicant id is NULL or unknown to the applications."""
     known = tables.application_train(spark, root).select(F.col("SK_ID_CURR").alias("__id")).distinct()

@@ -295,3 +295,37 @@ def auc_by_period(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_positive") / (F.col("n_positive") + F.col("n_negative"))).alias("positive_rate"),
         "roc_auc",
     )
+
+
+AUC_BY_PERIOD_SQL = f"""WITH {_Z_CTE},
+c AS (SELECT quantile_cont(epoch(application_date::TIMESTAMP) / 86400.0, 0.7) AS cut FROM base WHERE application_date IS NOT NULL),
+s AS (SELECT card.*, CASE WHEN epoch(application_date::TIMESTAMP) / 86400.0 <= cut THEN 'early' ELSE 'late' END AS period
+      FROM card, c WHERE application_date IS NOT NULL AND probability IS NOT NULL),
+agg AS (SELECT period, count(*) AS n_scored, count(*) FILTER (WHERE target = 1) AS npos,
+               count(*) FILTER (WHERE target <> 1) AS nneg FROM s GROUP BY 1),
+w AS (SELECT p.period, sum(CASE WHEN p.probability > n.probability THEN 1.0 WHEN p.probability = n.probability THEN 0.5 ELSE 0 END) AS wins
+      FROM s p JOIN s n ON p.period = n.period AND p.target = 1 AND n.target <> 1 GROUP BY 1)
+SELECT agg.period, n_scored, npos / n_scored AS positive_rate,
+       CASE WHEN npos > 0 AND nneg > 0 THEN w.wins / (npos * nneg) END AS roc_auc
+FROM agg LEFT JOIN w USING (period)"""
+
+
+def _scorer_sql(model: str, score: str) -> str:
+    return f"""SELECT '{model}' AS model, target, {score} AS s FROM card WHERE {score} IS NOT NULL"""
+
+
+MODEL_COMPARISON_SQL = f"""WITH {_Z_CTE},
+l AS ({_scorer_sql('scorecard', 'probability')} UNION ALL {_scorer_sql('credit_ratio', 'credit_income_ratio')}),
+agg AS (SELECT model, count(*) AS n_scored, count(*) FILTER (WHERE target = 1) AS npos, count(*) FILTER (WHERE target <> 1) AS nneg
+        FROM l GROUP BY 1),
+w AS (SELECT p.model, sum(CASE WHEN p.s > n.s THEN 1.0 WHEN p.s = n.s THEN 0.5 ELSE 0 END) AS wins
+      FROM l p JOIN l n ON p.model = n.model AND p.target = 1 AND n.target <> 1 GROUP BY 1),
+t AS (SELECT model, s, count(*) FILTER (WHERE target = 1) AS pos FROM l GROUP BY 1, 2),
+pr AS (SELECT t.model, t.pos, (SELECT count(*) FILTER (WHERE target = 1) FROM l x WHERE x.model = t.model AND x.s >= t.s) AS tp,
+              (SELECT count(*) FROM l x WHERE x.model = t.model AND x.s >= t.s) AS k FROM t),
+ap AS (SELECT pr.model, sum(pr.pos / agg.npos * pr.tp / pr.k) AS average_precision FROM pr JOIN agg USING (model) GROUP BY 1),
+auc AS (SELECT agg.model, n_scored, CASE WHEN npos > 0 AND nneg > 0 THEN w.wins / (npos * nneg) END AS roc_auc
+        FROM agg LEFT JOIN w USING (model))
+SELECT auc.model, n_scored, roc_auc, average_precision,
+       roc_auc - (SELECT roc_auc FROM auc WHERE model = 'credit_ratio') AS auc_gain
+FROM auc JOIN ap USING (model)"""
