@@ -178,38 +178,46 @@ def approx_feature_quartiles(spark: SparkSession, root: str, rank_error: float =
 def approx_drift_ks(spark: SparkSession, root: str, grid: int = 1000) -> DataFrame:
     """KS statistic per feature estimated on a grid of pooled approximate quantiles.
 
-    Both periods are counted into the same ``grid`` buckets per feature
-    (bucket edges from one ``percentile_approx`` sketch of the pooled values);
-    the largest gap between the two bucketed CDFs differs from the exact
-    statistic by at most the share of one bucket, scaled by the period sizes.
+    One ``percentile_approx`` sketch per feature gives at most ``grid`` edges
+    (the only thing that reaches the driver); Spark ML's ``Bucketizer`` then
+    places every value with a binary search, counts per bucket and period are
+    summed, and the largest gap between the two bucketed CDFs at the edges
+    estimates the statistic.  Between two edges each CDF moves by at most one
+    bucket's share of its period, which bounds the error.
     """
+    import math
+
+    from pyspark.ml.feature import Bucketizer
+
     rc = zero_filled(reference_and_current_frame(spark, root))
     long = drift.long_values(rc, FEATURES)
     fr = [i / grid for i in range(1, grid)]
-    edges = long.groupBy("feature").agg(
-        F.array_distinct(F.percentile_approx("value", fr, 20 * grid)).alias("edges")
-    )
-    # One row of at most ``grid`` edges per feature.
-    j = long.join(F.broadcast(edges), "feature")
-    bucket = F.size(F.filter(F.col("edges"), lambda e: e < F.col("value")))
-    counts = j.groupBy("feature", bucket.alias("bucket")).agg(
+    sketches = long.groupBy("feature").agg(F.percentile_approx("value", fr, 20 * grid).alias("edges")).collect()
+    edges = {r["feature"]: sorted(set(r["edges"])) for r in sketches}
+    # Buckets are (e_j, e_j+1]: a split just above each edge puts values equal to it below.
+    splits = [[-math.inf] + [math.nextafter(e, math.inf) for e in edges[f]] + [math.inf] for f in FEATURES]
+    bucketed = Bucketizer(
+        splitsArray=splits, inputCols=list(FEATURES), outputCols=[f"__b_{f}" for f in FEATURES]
+    ).transform(rc.select("period", *[F.col(f).cast("double").alias(f) for f in FEATURES]))
+    kv = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"__b_{f}").alias("bucket")) for f in FEATURES]))
+    counts = bucketed.select("period", kv.alias("kv")).groupBy("kv.feature", "kv.bucket").agg(
         F.count_if(F.col("period") == drift.REFERENCE).alias("n_ref"),
         F.count_if(F.col("period") == drift.CURRENT).alias("n_cur"),
     )
-    # At most ``grid`` rows per feature: a per-feature window is small.
     from pyspark.sql import Window
 
+    # At most ``grid`` buckets per feature: a per-feature window over them is small.
     w = Window.partitionBy("feature").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tot = Window.partitionBy("feature")
     gap = F.abs(F.sum("n_ref").over(w) / F.sum("n_ref").over(tot) - F.sum("n_cur").over(w) / F.sum("n_cur").over(tot))
     est = counts.select("feature", gap.alias("g")).groupBy("feature").agg(F.max("g").alias("ks_estimate"))
     lim = tables.drift_limits(spark, root).select(F.col("feature_name").alias("feature"), "ks_limit")
+    # The limits table has one row per stored feature.
     out = est.join(F.broadcast(lim), "feature", "left")
     return out.select(
         "feature", "ks_estimate", F.coalesce(F.col("ks_estimate") > F.col("ks_limit"), F.lit(False)).alias("drifted_estimate")
     )
 
-
 REPORT_TABLES = ("drift_by_column", "dataset_drift", "column_profile", "dataset_profile", "feature_correlations")
 
 
