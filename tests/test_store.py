@@ -50,7 +50,10 @@ def test_build_then_append_then_compact(spark, scratch):
     s = store.SnapshotStore(spark, root)
     stamped = s.read_group(schemas.APPLICATION)
     assert stamped.select("feature_timestamp").distinct().first()[0] == dt.datetime(2026, 2, 1)
-    assert stamped.schema == schemas.APPLICATION.schema
+    assert [(f.name, f.dataType) for f in stamped.schema.fields] == [
+        (f.name, f.dataType) for f in schemas.APPLICATION.schema.fields
+    ]
+    assert stamped.schema["credit_income_ratio"].metadata["comment"].startswith("Credit asked")
 
     batches = store.feature_batches(app, bureau, prev, "2026-03-15 00:00:00")
     res = {r.table_name: r for r in store.append_snapshot(spark, root, batches).collect()}

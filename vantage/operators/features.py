@@ -100,8 +100,12 @@ def previous_loan_features(
 
 
 def stamp(features: DataFrame, group: schemas.FeatureGroup, run_time) -> DataFrame:
-    """Add the run's snapshot time and cast to the stored schema, in stored column order."""
+    """Add the run's snapshot time and cast to the stored schema, in stored column order.
+
+    Each feature column carries its description as ``metadata["comment"]``,
+    which Parquet keeps, so the stored tables describe themselves.
+    """
     ts = F.lit(run_time).cast("timestamp_ntz")
     cols = [F.col(schemas.KEY).cast("long").alias(schemas.KEY), ts.alias(schemas.TS)]
-    cols += [F.col(f).cast(t).alias(f) for f, t, _ in group.features]
+    cols += [F.col(f).cast(t).alias(f, metadata={"comment": d}) for f, t, d in group.features]
     return features.select(*cols)
