@@ -45,6 +45,7 @@ CASES = [
     (profiling, "label_rate_by_month"),
     (scorecard, "auc_by_period"),
     (scorecard, "model_comparison"),
+    (scorecard, "scorecard_calibration"),
     (monitoring, "reference_and_current"),
     (monitoring, "column_profile"),
     (monitoring, "drift_ks"),

@@ -329,3 +329,44 @@ auc AS (SELECT agg.model, n_scored, CASE WHEN npos > 0 AND nneg > 0 THEN w.wins
 SELECT auc.model, n_scored, roc_auc, average_precision,
        roc_auc - (SELECT roc_auc FROM auc WHERE model = 'credit_ratio') AS auc_gain
 FROM auc JOIN ap USING (model)"""
+
+
+def scorecard_calibration(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Predicted against observed default rate per bin of scorecard probability.
+
+    Bins are cut at the exact interpolated quantiles of the non-null
+    probabilities (``bins`` equal shares; repeated edges merged) and are
+    ``(e_j, e_j+1]``.  Per bin: applicants, mean probability, observed default
+    rate and their gap - a monitoring table for whether the probabilities can
+    be read as default rates.
+    """
+    from vantage.operators.cumulative import exact_quantiles, value_counts
+
+    scored = _scored(spark, root).where(F.col("probability").isNotNull())
+    qs = [i / bins for i in range(1, bins)]
+    edges = exact_quantiles(
+        value_counts(scored.withColumn("__g", F.lit(0)), ["__g"], "probability"), ["__g"], "probability", qs
+    ).agg(F.array_sort(F.array_distinct(F.collect_list("quantile"))).alias("edges"))
+    # A single row of at most ``bins - 1`` edges.
+    j = scored.crossJoin(F.broadcast(edges))
+    b = F.size(F.filter(F.col("edges"), lambda e: e < F.col("probability")))
+    out = j.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_applicants"),
+        F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("target").cast("double")).alias("default_rate"),
+    )
+    return out.withColumn("gap", F.col("mean_probability") - F.col("default_rate")).withColumn(
+        "bin", F.col("bin").cast("int")
+    )
+
+
+SCORECARD_CALIBRATION_SQL = f"""WITH {_Z_CTE},
+s AS (SELECT * FROM card WHERE probability IS NOT NULL),
+e AS (SELECT list_distinct(quantile_cont(probability, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])) AS edges FROM s),
+b AS (SELECT s.*, CAST(len(list_filter(e.edges, lambda x: x < s.probability)) AS INTEGER) AS bin FROM s, e)
+SELECT bin, count(*) AS n_applicants, min(probability) AS min_probability, max(probability) AS max_probability,
+       avg(probability) AS mean_probability, avg(CAST(target AS DOUBLE)) AS default_rate,
+       avg(probability) - avg(CAST(target AS DOUBLE)) AS gap
+FROM b GROUP BY bin"""
