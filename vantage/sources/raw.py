@@ -1,13 +1,13 @@
 """Typed ingest of the raw tables and headed CSV export.
 
 Values must fit their declared types: reads run under ANSI casting, so a value
-that does not fit fails the job instead of becoming NULL.  Row counts are
-taken with ``observe`` while the write runs, so counting costs no second scan.
+that does not fit fails the job instead of becoming NULL.  Rows written are
+counted on the written files, which Parquet answers from its footers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,14 +40,12 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", **options) -> int:
-    """Write ``df`` and return the number of rows written (observed during the write)."""
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode(mode)
+    """Write ``df`` and return the number of rows in the written output."""
+    writer = df.write.mode(mode)
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.format(fmt).save(path)
-    return int(obs.get["rows"])
+    return df.sparkSession.read.format(fmt).load(path).count()
 
 
 def raw_ingest(spark: SparkSession, source_root: str, out_root: str, fmt: str = "parquet") -> DataFrame:

@@ -99,15 +99,15 @@ class SnapshotStore:
 
 
 def _write_partitioned(df: DataFrame, path: str, mode: str) -> int:
-    from pyspark.sql import Observation
-
-    obs = Observation()
+    """Write ``df`` partitioned by snapshot date; returns the rows this write added."""
+    spark = df.sparkSession
+    before = spark.read.parquet(path).count() if mode == "append" else 0
     # Range-partition on (date, key): one run's rows spread over many tasks,
     # each file holds a key range, and Parquet statistics let lookups skip.
-    # Rows are counted after the exchange, so the sampling pass is not counted.
     laid_out = df.repartitionByRange(PARTITION, KEY).sortWithinPartitions(PARTITION, KEY)
-    laid_out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).partitionBy(PARTITION).parquet(path)
-    return int(obs.get["rows"])
+    laid_out.write.mode(mode).partitionBy(PARTITION).parquet(path)
+    # Counts come from the Parquet footers of the written files.
+    return spark.read.parquet(path).count() - before
 
 
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
