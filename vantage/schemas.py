@@ -88,7 +88,7 @@ class FeatureGroup:
     @property
     def schema(self) -> T.StructType:
         fields = [T.StructField(KEY, T.LongType()), T.StructField(TS, T.TimestampNTZType())]
-        fields += [T.StructField(f, t) for f, t, _ in self.features]
+        fields += [T.StructField(f, t, True, {"comment": d}) for f, t, d in self.features]
         return T.StructType(fields)
 
 

@@ -45,7 +45,7 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", fmt: str =
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path).count()
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path).count()
 
 
 def raw_ingest(spark: SparkSession, source_root: str, out_root: str, fmt: str = "parquet") -> DataFrame:

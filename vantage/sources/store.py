@@ -79,7 +79,8 @@ class SnapshotStore:
 
     def read_group(self, group: schemas.FeatureGroup, as_of=None, with_partition: bool = False) -> DataFrame:
         """A feature history; with ``as_of``, only partitions on or before its date are listed."""
-        df = self.spark.read.parquet(self.current_path(group.table))
+        schema = T.StructType([*group.schema.fields, T.StructField(PARTITION, T.DateType())])
+        df = self.spark.read.schema(schema).parquet(self.current_path(group.table))
         if as_of is not None:
             df = df.where(F.col(PARTITION) <= F.to_date(F.lit(as_of).cast("timestamp_ntz")))
         cols = [f.name for f in group.schema.fields] + ([PARTITION] if with_partition else [])
@@ -101,13 +102,13 @@ class SnapshotStore:
 def _write_partitioned(df: DataFrame, path: str, mode: str) -> int:
     """Write ``df`` partitioned by snapshot date; returns the rows this write added."""
     spark = df.sparkSession
-    before = spark.read.parquet(path).count() if mode == "append" else 0
+    before = spark.read.schema(df.schema).parquet(path).count() if mode == "append" else 0
     # Range-partition on (date, key): one run's rows spread over many tasks,
     # each file holds a key range, and Parquet statistics let lookups skip.
     laid_out = df.repartitionByRange(PARTITION, KEY).sortWithinPartitions(PARTITION, KEY)
     laid_out.write.mode(mode).partitionBy(PARTITION).parquet(path)
     # Counts come from the Parquet footers of the written files.
-    return spark.read.parquet(path).count() - before
+    return spark.read.schema(df.schema).parquet(path).count() - before
 
 
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
