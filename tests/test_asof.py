@@ -1,4 +1,7 @@
-"""Point-in-time retrieval: as-of bounds, ties, NULLs, unknown ids and hot keys."""
+"""Point-in-time retrieval: as-of bounds, ties, NULLs, unknown ids and hot keys.
+
+Snapshot and request rows are made up for the tests.
+"""
 
 import datetime as dt
 import random

@@ -1,4 +1,7 @@
-"""Models judged by outcome on a constructed exclusive-or label."""
+"""Models judged by outcome on a constructed exclusive-or label.
+
+Features and labels are random numbers made up for the tests.
+"""
 
 import numpy as np
 from pyspark.ml import PipelineModel

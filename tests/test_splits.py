@@ -1,4 +1,7 @@
-"""Temporal and stratified splits and monthly counts."""
+"""Temporal and stratified splits and monthly counts.
+
+Applicants and dates are made up for the tests.
+"""
 
 import datetime as dt
 import math

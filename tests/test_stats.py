@@ -1,4 +1,7 @@
-"""Drift statistics and ranking metrics against hand-computed values."""
+"""Drift statistics and ranking metrics against hand-computed values.
+
+Values and labels are made up for the tests.
+"""
 
 import math
 

@@ -1,4 +1,7 @@
-"""Typed ingest, CSV round trip and the versioned snapshot store on constructed rows."""
+"""Typed ingest, CSV round trip and the versioned snapshot store on constructed rows.
+
+Applications, bureau loans and earlier applications are made up for the tests.
+"""
 
 import datetime as dt
 
