@@ -87,3 +87,38 @@ def test_dataset_profile_counts(spark, odd):
         assert row.rows_with_missing == int(feats.isna().any(axis=1).sum())
         assert row.duplicated_rows == len(feats) - len(feats.astype(object).where(feats.notna(), None).drop_duplicates())
         assert row.constant_columns == int((feats.nunique(dropna=True) == 1).sum())
+
+
+def test_correlations_match_pandas(spark, odd, rc):
+    got = monitoring.feature_correlations(spark, odd).toPandas()
+    assert len(got) == 2 * 105
+    for period, part in rc.groupby("period"):
+        feats = part[schemas.FEATURES].astype(float)
+        pear = feats.corr(method="pearson")
+        spear = feats.rank(method="average").corr(method="pearson")
+        for r in got[got.period == period].itertuples():
+            for value, ref in ((r.pearson, pear.loc[r.feature_a, r.feature_b]), (r.spearman, spear.loc[r.feature_a, r.feature_b])):
+                if pd.isna(ref):
+                    assert value is None or pd.isna(value)
+                else:
+                    assert value == pytest.approx(ref, abs=1e-9)
+
+
+def test_monthly_psi_matches_numpy(spark, odd):
+    got = monitoring.monthly_psi_trend(spark, odd).toPandas()
+    frame = monitoring.reference_and_current_frame(spark, odd).toPandas()
+    frame[schemas.FEATURES] = frame[schemas.FEATURES].fillna(0)
+    ref = frame[frame.period == "reference"]
+    cur = frame[frame.period == "current"].copy()
+    cur["month_end"] = pd.to_datetime(cur.application_date) + pd.offsets.MonthEnd(0)
+    months = sorted(cur.month_end.unique())
+    assert len(got) == len(months) * 15
+    for r in got.itertuples():
+        part = cur[cur.month_end == pd.Timestamp(r.month_end)]
+        a = ref[r.feature].astype(float).to_numpy()
+        b = part[r.feature].astype(float).to_numpy()
+        edges = np.unique(np.quantile(a, [i / 10 for i in range(1, 10)]))
+        ra = np.maximum(np.bincount(np.searchsorted(edges, a, "left"), minlength=len(edges) + 1) / len(a), 1e-4)
+        rb = np.maximum(np.bincount(np.searchsorted(edges, b, "left"), minlength=len(edges) + 1) / len(b), 1e-4)
+        assert r.n_rows == len(part)
+        assert r.psi == pytest.approx(float(np.sum((rb - ra) * np.log(rb / ra))), abs=1e-9)
