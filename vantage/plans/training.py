@@ -9,6 +9,7 @@ appends its parameters and metrics to a runs table.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import itertools
 import json
 import math
@@ -43,8 +44,8 @@ DEFAULT_TREES = {"max_depth": 6, "learning_rate": 0.3, "n_estimators": 100, "sub
                  "min_child_weight": 1}
 
 
-def _model_path(spark: SparkSession, name: str) -> str:
-    return work_dir(spark, "models", name)
+def _model_path(spark: SparkSession, *name: str) -> str:
+    return work_dir(spark, "models", *name)
 
 
 def split_rows(spark: SparkSession, root: str, as_of: str = "2025-07-01 00:00:00", seed: int = 42):
@@ -235,24 +236,34 @@ def record_run(spark: SparkSession, payload: dict) -> None:
     )
 
 
+CHOSEN = "chosen"
+
+
 def save_current_model(spark: SparkSession, model: PipelineModel) -> str:
-    path = _model_path(spark, "current")
+    """Save the model chosen by a training run where scoring jobs look first."""
+    path = _model_path(spark, CHOSEN)
     model.write().overwrite().save(path)
     return path
 
 
 def current_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The model saved by the last training run.
+    """The model chosen by the last training run.
 
-    Until a training run has saved one, the default boosted-tree model is fitted
-    on the training split and saved in its place.
+    Until a training run has chosen one, scoring uses the default boosted-tree
+    model fitted on the training split of the tables in ``root``, saved once
+    per input folder and loaded from there afterwards.
     """
-    path = _model_path(spark, "current")
+    try:
+        return PipelineModel.load(_model_path(spark, CHOSEN))
+    except Exception:
+        pass
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    path = _model_path(spark, "default_boosted_trees", digest)
     try:
         return PipelineModel.load(path)
     except Exception:
         train, _ = split_rows(spark, root)
-        save_current_model(spark, fit_trees(train, DEFAULT_TREES))
+        fit_trees(train, DEFAULT_TREES).write().overwrite().save(path)
         return PipelineModel.load(path)
 
 
