@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -80,15 +81,18 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table in the shared folder and continue from the written copy.
 
     Used for intermediates that several later steps read (the applicant base,
-    the reference/current frame): it cuts their lineage, so each reader scans
-    the written rows instead of recomputing and re-planning the whole chain,
-    and a lost executor costs a re-read rather than a recomputation.
+    the reference/current frame, count tables): it cuts their lineage, so each
+    reader scans compressed columnar files (with column pruning) instead of
+    recomputing and re-planning the whole chain, and a lost executor costs a
+    re-read rather than a recomputation.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_dir(spark, 'intermediate')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _written: dict[tuple, object] = {}
