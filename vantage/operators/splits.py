@@ -8,9 +8,7 @@ window over a whole class.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.operators.cumulative import running_totals
@@ -76,15 +74,11 @@ def _largest_remainder_quotas(counts: DataFrame, label: str, share: float) -> Da
 
 
 def _whole():
-    from pyspark.sql import Window
-
-    # Over the per-class count table only (one row per class).
+    # Used only over the per-class count table (one row per class).
     return Window.partitionBy(F.lit(0))
 
 
 def _whole_ordered(*cols):
-    from pyspark.sql import Window
-
     return Window.partitionBy(F.lit(0)).orderBy(*cols)
 
 
@@ -100,14 +94,10 @@ def stratified_folds(
     counts = entities.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         label,
-        F.coalesce(F.sum("__n").over(_whole_ordered(F.col(label)).rowsBetween(-(2**31), -1)), F.lit(0)).alias(
+        F.coalesce(F.sum("__n").over(_whole_ordered(F.col(label)).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
             "__offset"
         ),
     )
     ranked = seeded_rank(entities, key, [label], seed)
     j = ranked.join(F.broadcast(offsets), label, "left")
-    return j.select(*entities.columns, F.pmod(F.col("__rank") + F.col("__offset"), F.lit(k)).cast("int").alias("fold"))
-
-
-def valid_count(n: int, share: float = 0.2) -> int:
-    return math.ceil(share * n - 1e-9)
+    return j.select(*entities.columns, F.pmod(F.col("__rank") + F.col("__offset"), F.lit(k)).cast("int").alias("fold"))
\ No newline at end of file

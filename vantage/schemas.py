@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 KEY = "sk_id_curr"
 TS = "feature_timestamp"
-RAW_KEY = "SK_ID_CURR"
 
 APPLICATION_TRAIN = T.StructType(
     [
@@ -64,15 +63,6 @@ SCORE_REQUESTS = T.StructType(
     ]
 )
 
-ENTITIES = T.StructType(
-    [
-        T.StructField(KEY, T.LongType(), False),
-        T.StructField("target", T.ShortType()),
-        T.StructField("application_date", T.DateType()),
-    ]
-)
-
-
 @dataclass(frozen=True)
 class FeatureGroup:
     """One snapshot table of the store: its short name, table name and features."""
@@ -132,6 +122,4 @@ PREVIOUS_LOANS = FeatureGroup(
 )
 
 GROUPS: tuple[FeatureGroup, ...] = (APPLICATION, BUREAU_HISTORY, PREVIOUS_LOANS)
-GROUP_BY_TABLE = {g.table: g for g in GROUPS}
 FEATURES: list[str] = [f for g in GROUPS for f in g.feature_names]
-FEATURE_TYPES: dict[str, T.DataType] = {f: t for g in GROUPS for f, t, _ in g.features}

@@ -75,11 +75,6 @@ def _is_spark_generated(path: str) -> bool:
     return len(last) == 36 and last.count("-") == 4
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Request times are UTC instants; store times are UTC wall clocks."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def materialize(df):
     """Write ``df`` as a Parquet table in the shared folder and continue from the written copy.
 
