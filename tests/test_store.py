@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vantage import schemas
 from vantage.sources import raw, store
@@ -38,6 +39,22 @@ def test_csv_round_trip_keeps_rows_and_types(spark, scratch):
     assert header.split(",") == [f.name for f in schemas.APPLICATION_TRAIN.fields]
 
 
+def test_csv_scan_with_overrides_and_csv_ingest(spark, scratch):
+    app, bureau, prev = raw_tables(spark)
+    for name, df in (("application_train", app), ("bureau", bureau), ("previous_application", prev)):
+        raw.write_csv(df, f"{scratch}/csv/{name}")
+    scanned = raw.read_csv(spark, f"{scratch}/csv/application_train", {"TARGET": T.ShortType()})
+    assert dict(scanned.dtypes)["TARGET"] == "smallint"
+    assert dict(scanned.dtypes)["APPLICATION_DATE"] == "date"
+    with pytest.raises(KeyError):
+        raw.read_csv(spark, f"{scratch}/csv/application_train", {"NOPE": T.LongType()})
+    counts = {r.table_name: r.row_count for r in raw.raw_ingest(spark, f"{scratch}/csv", f"{scratch}/typed", fmt="csv").collect()}
+    assert counts == {"application_train": 5, "bureau": 3, "previous_application": 2}
+    back = spark.read.parquet(f"{scratch}/typed/application_train")
+    assert back.schema == schemas.APPLICATION_TRAIN
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, app.collect()), key=str)
+
+
 def test_ingest_fails_on_values_that_do_not_fit(spark, scratch):
     bad = spark.createDataFrame([("1", "x")], "SK_ID_CURR string, TARGET string")
     bad.write.parquet(f"{scratch}/t")

@@ -39,6 +39,31 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return df.select(*[F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_csv(spark: SparkSession, path: str, overrides: dict[str, T.DataType] | None = None,
+             sampling_ratio: float = 0.1) -> DataFrame:
+    """Read a headed CSV with inferred types, some columns forced to given types.
+
+    Types are inferred once from a sample, the named columns are replaced in
+    that schema, and the files are read again with the patched schema and
+    ``FAILFAST``, so a value that fits neither fails the read.
+    """
+    inferred = (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("samplingRatio", sampling_ratio)
+        .csv(path)
+        .schema
+    )
+    overrides = {k.lower(): v for k, v in (overrides or {}).items()}
+    unknown = set(overrides) - {f.name.lower() for f in inferred.fields}
+    if unknown:
+        raise KeyError(f"override for columns not in the file: {sorted(unknown)}")
+    patched = T.StructType(
+        [T.StructField(f.name, overrides.get(f.name.lower(), f.dataType), True) for f in inferred.fields]
+    )
+    return read_typed(spark, path, patched, "csv")
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", **options) -> int:
     """Write ``df`` and return the number of rows in the written output."""
     writer = df.write.mode(mode)
