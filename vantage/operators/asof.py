@@ -196,13 +196,22 @@ def features_per_row(
     at: str,
     histories: dict[str, DataFrame],
     require_application: bool = False,
+    prefilter: bool = False,
 ) -> DataFrame:
     """For each spine row, each group's snapshot rows as known at ``spine[at]`` (inclusive).
 
     Adds ``feature_timestamp`` (the application snapshot's time) and the 15
     features.  Tied snapshots multiply rows.  With ``require_application`` a
     spine row without an application snapshot in time is dropped.
+
+    With ``prefilter`` the histories are first semi-joined to the spine's
+    distinct keys: for a small spine (a micro-batch of requests) that key set
+    is broadcast and only the requested applicants' snapshots are shuffled,
+    instead of the whole store.
     """
+    if prefilter:
+        keys = spine.select(F.col(key).alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
+        histories = {name: h.join(keys, KEY, "left_semi") for name, h in histories.items()}
     timed = asof_times(spine, key, at, {g.name: histories[g.name] for g in schemas.GROUPS})
     out = timed
     for g in schemas.GROUPS:
