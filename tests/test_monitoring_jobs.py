@@ -122,3 +122,19 @@ def test_monthly_psi_matches_numpy(spark, odd):
         rb = np.maximum(np.bincount(np.searchsorted(edges, b, "left"), minlength=len(edges) + 1) / len(b), 1e-4)
         assert r.n_rows == len(part)
         assert r.psi == pytest.approx(float(np.sum((rb - ra) * np.log(rb / ra))), abs=1e-9)
+
+
+def test_report_versions_replace_only_themselves(spark, odd, scratch):
+    inputs = monitoring.DriftInputs(spark, odd)
+    reports = f"{scratch}/reports"
+    monitoring.write_drift_report(spark, inputs, "v1", reports)
+    monitoring.write_drift_report(spark, inputs, "v2", reports)
+    monitoring.write_drift_report(spark, inputs, "v1", reports)
+    per = spark.read.parquet(f"{reports}/drift_by_column")
+    counts = {r.version: r["count"] for r in per.groupBy("version").count().collect()}
+    assert counts == {"v1": 15, "v2": 15}
+    for name in monitoring.REPORT_TABLES:
+        versions = {r.version for r in spark.read.parquet(f"{reports}/{name}").select("version").distinct().collect()}
+        assert versions == {"v1", "v2"}
+    verdict = monitoring.read_report(spark, "dataset_drift", "v1", reports).first()
+    assert verdict.n_features == 15
