@@ -369,6 +369,7 @@ def top_bureau_applicants(spark: SparkSession, root: str, n: int = 10) -> DataFr
     total = b.agg(F.count(F.lit(1)).alias("__total"))
     counts = b.where(F.col("SK_ID_CURR").isNotNull()).groupBy("SK_ID_CURR").agg(F.count(F.lit(1)).alias("n_rows"))
     top = counts.orderBy(F.col("n_rows").desc(), F.col("SK_ID_CURR").asc()).limit(n)
+    # The rank window runs over the ``n`` rows kept by the top-n limit only.
     w = Window.orderBy(F.col("n_rows").desc(), F.col("SK_ID_CURR").asc())
     return top.crossJoin(F.broadcast(total)).select(
         F.row_number().over(w).cast("int").alias("rank"),
