@@ -1,11 +1,12 @@
 """Exact running sums and exact quantiles that do not put a whole group on one task.
 
 A window partitioned only by a low-cardinality group (a feature, a class, a
-period) would sort all of that group's rows in one task.  Instead each group's
-order values are cut into buckets at approximate quantile edges; the window
-runs within ``(group, bucket)`` and each bucket adds the broadcast sum of the
-buckets before it.  The edges decide only the balance of the work: the result
-is exact.
+period) would sort all of that group's rows in one task.  Inputs above
+``ROWS_PER_TASK`` rows therefore have each group's order values cut into
+buckets at approximate quantile edges; the window runs within
+``(group, bucket)`` and each bucket adds the broadcast sum of the buckets
+before it.  The edges decide only the balance of the work: the result is
+exact.  Smaller inputs (one counting pass decides) use a single window pass.
 
 Inputs are usually *count tables* (one row per distinct value with its
 counts), so a value repeated a billion times is already one row.
