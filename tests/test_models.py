@@ -57,3 +57,21 @@ def test_candidate_draw_is_seeded_and_distinct():
     assert a == training.draw_candidates(30, 42)
     assert len({tuple(sorted(c.items())) for c in a}) == 30
     assert len(training.grid_points()) == 2880
+
+
+def test_score_batch_laws(spark, data_dir):
+    from vantage.operators import asof
+    from vantage.plans.retrieval import NOW
+    from vantage.sources import tables
+
+    root = f"{data_dir}/sf0.001"
+    scored = training.score_batch(spark, root)
+    rows = scored.collect()
+    assert all(0.0 <= r.probability <= 1.0 for r in rows)
+    assert all(r.score == int(r.probability > 0.5) for r in rows)
+    ids = asof.distinct_ids(tables.score_requests(spark, root))
+    expected = asof.features_at(tables.histories(spark, root), NOW, ids).select("sk_id_curr").distinct()
+    assert {r.sk_id_curr for r in rows} == {r.sk_id_curr for r in expected.collect()}
+    # The second run loads the saved model and gives the same rows.
+    again = training.score_batch(spark, root).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
