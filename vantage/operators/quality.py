@@ -171,16 +171,25 @@ def correlation_matrix(frame: DataFrame, features: list[str], periods: list[str]
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
 
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = frame.sparkSession
     vec = VectorAssembler(inputCols=[f"__c_{f}" for f in features], outputCol="__v", handleInvalid="keep")
     cast = frame.select("period", *[F.col(f).cast("double").alias(f"__c_{f}") for f in features])
+    sizes = {r["period"]: r["count"] for r in cast.groupBy("period").count().collect()}
+
+    def matrices(period):
+        if sizes.get(period, 0) < 2:
+            return None
+        part = vec.transform(cast.where(F.col("period") == period)).select("__v")
+        return [Correlation.corr(part, "__v", m).first()[0].toArray() for m in ("pearson", "spearman")]
+
+    # The periods' jobs are independent; submitting them together overlaps their scheduling.
+    with ThreadPoolExecutor(max_workers=max(1, len(periods))) as pool:
+        results = dict(zip(periods, pool.map(matrices, periods)))
     rows = []
     for period in periods:
-        part = vec.transform(cast.where(F.col("period") == period)).select("__v")
-        if part.limit(2).count() < 2:
-            mats = None
-        else:
-            mats = [Correlation.corr(part, "__v", m).first()[0].toArray() for m in ("pearson", "spearman")]
+        mats = results[period]
         for a, b in combinations(range(len(features)), 2):
             vals = [None, None]
             if mats is not None:
