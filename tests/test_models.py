@@ -75,3 +75,17 @@ def test_score_batch_laws(spark, data_dir):
     # The second run loads the saved model and gives the same rows.
     again = training.score_batch(spark, root).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_search_ranks_candidates_by_mean_fold_auc(spark):
+    from vantage.operators import splits
+
+    train = xor_rows(spark, 400, 3)
+    folds = splits.stratified_folds(train.select("sk_id_curr", F.col("target").cast("smallint").alias("target")), k=2, seed=42)
+    weak = dict(training.DEFAULT_TREES, n_estimators=2, max_depth=1)
+    strong = dict(training.DEFAULT_TREES, n_estimators=10, max_depth=3)
+    table = training.search(spark, train, folds, [weak, strong], k=2, parallelism=2)
+    assert [r["candidate"] for r in table] == [1, 2]
+    by_rank = sorted(table, key=lambda r: r["rank"])
+    assert by_rank[0]["candidate"] == 2 and by_rank[0]["mean_auc"] > by_rank[1]["mean_auc"]
+    assert all(0.0 <= r["mean_auc"] <= 1.0 and r["std_auc"] >= 0.0 for r in table)
