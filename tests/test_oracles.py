@@ -24,6 +24,7 @@ CASES = [
     (retrieval, "point_in_time_training_set"),
     (retrieval, "request_dedup"),
     (retrieval, "top_bureau_applicants"),
+    (retrieval, "request_delay_by_channel"),
     (scorecard, "impute_defaults"),
     (scorecard, "zscore"),
     (scorecard, "interaction_flags"),

@@ -385,3 +385,34 @@ SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, sk_id_curr) AS INTEGER) AS
 FROM (SELECT SK_ID_CURR AS sk_id_curr, count(*) AS n_rows FROM bureau WHERE SK_ID_CURR IS NOT NULL GROUP BY 1)
 ORDER BY n_rows DESC, sk_id_curr LIMIT 10
 """
+
+
+def request_delay_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC request date and channel: requests and exact delay quantiles of their first delivery.
+
+    Requests are deduplicated first (retries collapse); the median, 90th and
+    99th percentiles (interpolated) and the maximum of ``delay_seconds`` show
+    late or stuck clients.  A NULL channel is its own group.
+    """
+    from vantage.operators.cumulative import exact_quantiles, value_counts
+
+    keys = ["request_date", "channel"]
+    per = request_dedup(spark, root).withColumn("request_date", F.to_date(utc_wall_clock(F.col("requested_at"))))
+    stats = per.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_requests"), F.max("delay_seconds").alias("max_delay_seconds"))
+    q = exact_quantiles(value_counts(per, keys, "delay_seconds"), keys, "delay_seconds", [0.5, 0.9, 0.99])
+    wide = q.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("q") == v, F.col("quantile"))).alias(n) for v, n in ((0.5, "p50_delay_seconds"), (0.9, "p90_delay_seconds"), (0.99, "p99_delay_seconds"))]
+    ).select(*[F.col(k).alias(f"__q_{k}") for k in keys], "p50_delay_seconds", "p90_delay_seconds", "p99_delay_seconds")
+    cond = (F.col("request_date").eqNullSafe(F.col("__q_request_date"))) & (F.col("channel").eqNullSafe(F.col("__q_channel")))
+    return stats.join(wide, cond, "left").select(
+        *keys, "n_requests", "p50_delay_seconds", "p90_delay_seconds", "p99_delay_seconds", "max_delay_seconds"
+    )
+
+
+REQUEST_DELAY_BY_CHANNEL_SQL = f"""
+WITH d AS ({REQUEST_DEDUP_SQL})
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS request_date, channel, count(*) AS n_requests,
+       quantile_cont(delay_seconds, 0.5) AS p50_delay_seconds, quantile_cont(delay_seconds, 0.9) AS p90_delay_seconds,
+       quantile_cont(delay_seconds, 0.99) AS p99_delay_seconds, max(delay_seconds) AS max_delay_seconds
+FROM d GROUP BY 1, 2
+"""
