@@ -250,21 +250,28 @@ def save_current_model(spark: SparkSession, model: PipelineModel) -> str:
 def current_model(spark: SparkSession, root: str) -> PipelineModel:
     """The model chosen by the last training run.
 
-    Until a training run has chosen one, scoring uses the default boosted-tree
-    model fitted on the training split of the tables in ``root``, saved once
-    per input folder and loaded from there afterwards.
+    Until a training run has chosen one, scoring uses the better, on the
+    held-out fifth, of the logistic baseline and the default boosted trees
+    fitted on the training split of the tables in ``root`` (the choice a
+    training run makes, without its search); it is saved once per input folder
+    and loaded from there afterwards.
     """
     try:
         return PipelineModel.load(_model_path(spark, CHOSEN))
     except Exception:
         pass
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    path = _model_path(spark, "default_boosted_trees", digest)
+    path = _model_path(spark, "default", digest)
     try:
         return PipelineModel.load(path)
     except Exception:
-        train, _ = split_rows(spark, root)
-        fit_trees(train, DEFAULT_TREES).write().overwrite().save(path)
+        train, valid = split_rows(spark, root)
+        base, _ = fit_logistic(train)
+        trees = fit_trees(train, DEFAULT_TREES)
+        b_auc, _ = _held_out_metrics(models.probability(base, valid))
+        t_auc, _ = _held_out_metrics(models.probability(trees, valid))
+        chosen = trees if (t_auc or 0) >= (b_auc or 0) else base
+        chosen.write().overwrite().save(path)
         return PipelineModel.load(path)
 
 
