@@ -2,8 +2,8 @@
 
 Jobs that write (ingest, store builds, models, reports, stream outputs) put
 their output under the folder the cluster names in ``spark.checkpoint.dir``,
-which every executor can reach.  Only when a session has no such folder (a
-laptop or a test) does :func:`work_dir` make a local one and register it.
+which every executor can reach.  Only a session on one machine (a laptop or a
+test) may leave it unset; :func:`work_dir` then makes a local one.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import logging
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import SparkSession
 
@@ -46,13 +47,15 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering a local one only if none is set."""
+    """The session's shared checkpoint folder; a session on one machine gets a local one if none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="vantage-checkpoint-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
     sc.setCheckpointDir(configured)
@@ -87,7 +90,22 @@ def materialize(df):
     spark = df.sparkSession
     path = f"{work_dir(spark, 'intermediate')}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    _made[id(written)] = (weakref.ref(written), path)
+    return written
+
+
+#: Folders that materialize() wrote, by the frame that reads them.
+_made: dict[int, tuple] = {}
+
+
+def discard(df) -> None:
+    """Remove the files of a frame that :func:`materialize` returned and that no later step reads."""
+    frame, path = _made.pop(id(df), (lambda: None, ""))
+    if frame() is df:
+        jvm = df.sparkSession.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 _written: dict[tuple, object] = {}
