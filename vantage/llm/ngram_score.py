@@ -13,17 +13,15 @@ unknown word, as in the add-one-half baseline that the score can be held against
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vantage.session import discard, materialize
+from vantage.session import materialize
 
 #: Counts are stored to this ratio; an exponent is written as tens and units of STRIDE.
 BASE, STRIDE = 1.1, 12
@@ -34,8 +32,8 @@ BITS, HASHES, SEGMENTS = 2**28, 4, 64
 CAPACITY = BITS // 12
 #: Most frequent words, whose exact counts every worker has.
 COMMON_WORDS = 250_000
-#: Different words that a worker counts before it passes them on, and words it looks at in one go.
-REMEMBERED, CHUNK = 800_000, 100_000
+#: N-grams of a segment that are marked in one go.
+CHUNK = 1_000_000
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -45,44 +43,67 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _B
 
 
-def word_hashes(words: Iterable[bytes], count: int) -> np.ndarray:
-    import xxhash
+_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LOWER = np.arange(256, dtype=np.uint64)
+_LOWER[65:91] += np.uint64(32)
 
-    return np.fromiter((xxhash.xxh64_intdigest(w, 6) for w in words), np.uint64, count)
+#: Hash of the end of a text, as a word of no bytes.
+END = np.uint64(0)
 
 
-def pair_hashes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, of the words before them, and of both together; texts begin after an end."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    each = word_hashes(chain.from_iterable(texts), int(lengths.sum()))
-    before = np.roll(each, 1)
-    before[np.cumsum(lengths) - lengths] = word_hashes([b""], 1)[0]
-    return each, before, _mix(before * _A + each)
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word and for the end of each text, and the number of them in each text.
+
+    Words are what stands between blanks, in lower case by ASCII rules.  A
+    word's hash is the sum of hashes of its bytes at their places in it, so all
+    words are done at once.
+    """
+    parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    line = np.frombuffer(b"\n" + b"\n".join(parts) + b"\n", np.uint8)
+    blank = _BLANK[line]
+    starts = np.flatnonzero(~blank[1:] & blank[:-1]) + 1
+    begins = np.cumsum([1, *(len(p) + 1 for p in parts)])
+    counts = np.diff(np.searchsorted(starts, begins)) + 1
+    hashes = np.full(int(counts.sum()), END)
+    if len(starts):
+        inside = np.flatnonzero(~blank)
+        word = np.cumsum(~blank[1:] & blank[:-1])[inside - 1] - 1
+        place = inside - starts[word]
+        bytes_hashed = _mix(_LOWER[line[inside]] + np.uint64(256) * (place.astype(np.uint64) + np.uint64(1)))
+        owner = np.repeat(np.arange(len(parts)), counts - 1)
+        firsts = np.flatnonzero(place == 0)
+        hashes[np.arange(len(starts)) + owner] = np.add.reduceat(bytes_hashed, firsts)
+    return hashes, counts
+
+
+def pair_hashes(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash before each one, and a hash of both together; texts begin after an end."""
+    before = np.roll(hashes, 1)
+    before[np.cumsum(counts) - counts] = END
+    return before, _mix(before * _A + hashes)
 
 
 def exponent(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log(np.maximum(counts, 1)) / math.log(BASE) + 1e-9).astype(np.int64)
 
 
-def _marks(hashes: np.ndarray, kind: int, number: np.ndarray) -> np.ndarray:
-    """Bits of a mark: those of one n-gram all lie in the segment that its hash chooses."""
-    mark = _mix(hashes ^ _mix(number.astype(np.uint64) * np.uint64(2) + np.uint64(kind + 1)))
-    second = _mix(mark) | np.uint64(1)
-    inside = BITS // SEGMENTS
-    start = (hashes % np.uint64(SEGMENTS)).astype(np.int64) * inside
-    return np.stack([start + ((mark + np.uint64(i) * second) >> np.uint64(20)).astype(np.int64) % inside for i in range(HASHES)])
+def _marks(hashes: np.ndarray, kind: int, number: int) -> Iterator[np.ndarray]:
+    """The bits of a mark, one after the other; an n-gram's all lie in the segment that its hash chooses."""
+    inside = np.uint64(BITS // SEGMENTS)
+    mark = _mix(hashes ^ np.uint64((2 * number + kind + 1) * 0x9E3779B9))
+    step = (mark >> np.uint64(32)) | np.uint64(1)
+    start = (hashes & np.uint64(SEGMENTS - 1)) * inside
+    for _ in range(HASHES):
+        yield start + (mark & (inside - np.uint64(1)))
+        mark = mark + step
 
 
-def marked_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def marked_bits(hashes: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
     """All bits that n-grams with these counts set."""
     level = exponent(counts)
-    bits = []
     for kind, most in ((0, level // STRIDE), (1, level % STRIDE)):
-        for number in range(int(most.max(initial=-1)) + 1):
-            if number or not kind:
-                chosen = most >= number
-                bits.append(_marks(hashes[chosen], kind, np.full(int(chosen.sum()), number)).ravel())
-    return np.unique(np.concatenate(bits)) if bits else np.zeros(0, np.int64)
+        for number in range(kind, int(most.max(initial=-1)) + 1):
+            yield from _marks(hashes[most >= number], kind, number)
 
 
 @dataclass
@@ -94,9 +115,13 @@ class Model:
     words: int
     singles: int
 
-    def _has(self, hashes: np.ndarray, kind: int, number: int) -> np.ndarray:
-        at = _marks(hashes, kind, np.full(len(hashes), number))
-        return ((self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(axis=0)
+    def _having(self, hashes: np.ndarray, asked: np.ndarray, kind: int, number: int) -> np.ndarray:
+        """Those of the ``asked`` places whose n-gram has a mark."""
+        mine, left = hashes[asked], np.arange(len(asked))
+        for i in range(HASHES):  # most that lack a mark lack its first bit
+            at = next(x for j, x in enumerate(_marks(mine[left], kind, number)) if j == i)
+            left = left[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+        return asked[left]
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """Count of each n-gram to the nearest stored step, 0 if it is not in the filter."""
@@ -104,12 +129,12 @@ class Model:
         asked = np.arange(len(hashes))
         number = 0
         while len(asked):
-            asked = asked[self._has(hashes[asked], 0, number)]
+            asked = self._having(hashes, asked, 0, number)
             level[asked] = number * STRIDE
             number += 1
         asked = np.flatnonzero(level >= 0)
         for number in range(1, STRIDE):
-            asked = asked[self._has(hashes[asked], 1, number)]
+            asked = self._having(hashes, asked, 1, number)
             level[asked] += 1
         low, high = np.ceil(BASE**level - 1e-6), np.ceil(BASE ** (level + 1.0) - 1e-6) - 1
         return np.where(level >= 0, (low + np.maximum(low, high)) / 2, 0.0)
@@ -119,83 +144,57 @@ class Model:
         new = (self.singles + 0.5) / (self.tokens + 1)
         return np.where(np.asarray(count) > 0, (1 - new) * count / max(1, self.tokens), new)
 
-    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    def score(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each word's probability, and whether the filter lacks the word.
 
         What a lacking word scores, by its count alone, is left to the caller.
         """
-        each, before, pairs = pair_hashes(texts)
-        asked, where = np.unique(each, return_inverse=True)
+        before, pairs = pair_hashes(hashes, counts)
+        asked, where = np.unique(hashes, return_inverse=True)
         own = self.counts(asked)
-        # the word before is a word or an end, so it is among those asked for
-        context = own[np.searchsorted(asked, before)]
-        together = np.minimum(self.counts(pairs), np.minimum(own[where], context))
-        share = np.where(context > 0, together / np.maximum(context, 1), self.single(own[where]))
-        with np.errstate(divide="ignore"):
-            found = np.log10((1 - PAIR_WEIGHT) * self.single(own[where]) + PAIR_WEIGHT * share)
-        lacking = own[where] == 0
-        return np.where(lacking, 0.0, found), lacking
-
-
-def split(text: str | None) -> list[bytes]:
-    """Words in lower case (ASCII rules) and an empty one for the end of the text."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
-
-
-def count_words(docs: DataFrame, text: str) -> DataFrame:
-    """``word`` and ``n`` over all texts; each task sends one row for a word and not one for each place."""
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter = Counter()
-        for pdf in batches:
-            for value in pdf["text"]:
-                found.update(split(value))
-                if len(found) > REMEMBERED:
-                    yield pd.DataFrame({"word": list(found), "n": list(found.values())})
-                    found = Counter()
-        yield pd.DataFrame({"word": list(found), "n": list(found.values())})
-
-    rows = docs.select(F.col(text).alias("text")).mapInPandas(counted, "word binary, n long")
-    return rows.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _chunks(texts: list[str | None], size: int) -> Iterator[tuple[int, int, list[list[bytes]]]]:
-    """Split texts, about ``size`` words at a time, with the numbers of the first and the next text."""
+        mine = own[where]
+        # the word before is a word of the same text or an end, so its count is known
+        context = np.roll(mine, 1)
+        context[np.cumsum(counts) - counts] = own[0]
+        single = self.single(own)[where]
+        together = np.minimum(self.counts(pairs), np.minimum(mine, context))
+        share = np.where(context > 0, together / np.maximum(context, 1), single)
+        found = np.log10((1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * share)
+        return np.where(mine == 0, 0.0, found), mine == 0
+
+
+def _chunks(texts: list[str | None], size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Hashed texts, about ``size`` characters at a time, with the numbers of the first and the next text."""
     at = 0
     while at < len(texts):
-        begin, found, words = at, [], 0
-        while at < len(texts) and words < size:
-            found.append(split(texts[at]))
-            words += len(found[-1])
+        begin, length = at, 0
+        while at < len(texts) and length < size:
+            length += len(texts[at] or "")
             at += 1
-        yield begin, at, found
+        yield begin, at, *word_hashes(texts[begin:at])
 
 
-def count_ngrams(docs: DataFrame, words: DataFrame, text: str) -> DataFrame:
-    """``hash`` and ``n`` of all words and of the pairs that occur more than once."""
+def count_ngrams(docs: DataFrame, text: str) -> DataFrame:
+    """``size``, ``hash`` and ``n`` of all words (size 1) and of the pairs of words that occur more than once."""
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for _, _, texts in _chunks(pdf["text"].tolist(), 10 * CHUNK):
-                each, n = np.unique(pair_hashes(texts)[2], return_counts=True)
-                yield pd.DataFrame({"hash": each.view(np.int64), "n": n})
-
-    def singles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield pd.DataFrame({"hash": word_hashes(pdf["word"], len(pdf)).view(np.int64), "n": pdf["n"]})
+            for _, _, hashes, counts in _chunks(pdf["text"].tolist(), 8 * CHUNK):
+                for size, some in ((1, hashes), (2, pair_hashes(hashes, counts)[1])):
+                    each, n = np.unique(some, return_counts=True)
+                    yield pd.DataFrame({"size": np.int32(size), "hash": each.view(np.int64), "n": n})
 
-    met = docs.select(F.col(text).alias("text")).mapInPandas(pairs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return met.where("n > 1").union(words.mapInPandas(singles, "hash long, n long"))
+    rows = docs.select(F.col(text).alias("text")).mapInPandas(counted, "size int, hash long, n long")
+    return rows.groupBy("size", "hash").agg(F.sum("n").alias("n")).where("size = 1 or n > 1")
 
 
-def learn(docs: DataFrame, words: DataFrame, text: str = "text") -> Model:
-    """The filter for texts and the table of their counted words (``word``, ``n``).
+def learn(grams: DataFrame) -> Model:
+    """The filter for counted n-grams (:func:`count_ngrams`).
 
     Its size is fixed.  If the counts of all n-grams do not fit, the rarest are
     left out, those below the smallest count from which on all fit.
     """
-    about = words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    grams = materialize(count_ngrams(docs, words, text))
+    about = grams.where("size = 1").agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     level = F.floor(F.log("n") / math.log(BASE) + 1e-9)
     sizes = grams.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect()
     marks, lowest = 0, 0
@@ -211,7 +210,8 @@ def learn(docs: DataFrame, words: DataFrame, text: str = "text") -> Model:
         bits = np.zeros(inside, np.uint8)
         for at in range(0, len(pdf), CHUNK):
             part = pdf.iloc[at : at + CHUNK]
-            bits[marked_bits(part["hash"].to_numpy(np.int64).view(np.uint64), part["n"].to_numpy()) - number * inside] = 1
+            for at_bits in marked_bits(part["hash"].to_numpy(np.int64).view(np.uint64), part["n"].to_numpy()):
+                bits[at_bits - np.uint64(number * inside)] = 1
         return pd.DataFrame({"segment": [number], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     segments = (
@@ -226,7 +226,6 @@ def learn(docs: DataFrame, words: DataFrame, text: str = "text") -> Model:
     size = BITS // 8 // SEGMENTS
     for row in segments:
         bits[row["segment"] * size : (row["segment"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    discard(grams)
     return Model(bits, int(about[0] or 0), int(about[1] or 0), int(about[2] or 0))
 
 
@@ -242,45 +241,47 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc
     """
     spark = docs.sparkSession
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    words = materialize(count_words(source.where("not held_out"), "text"))
-    model = learn(source.where("not held_out"), words)
+    grams = materialize(count_ngrams(source.where("not held_out"), "text"))
+    words = grams.where("size = 1").select("hash", "n")
+    model = learn(grams)
     total = model.tokens + 0.5 * (model.words + 1)
-    common = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
-    shared = spark.sparkContext.broadcast((model, {w: math.log10((n + 0.5) / total) for w, n in common.items()}))
+    common = words.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).toPandas().sort_values("hash")
+    base_scores = np.log10((common["n"].to_numpy(np.float64) + 0.5) / total)
+    shared = spark.sparkContext.broadcast((model, common["hash"].to_numpy(np.int64), base_scores))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, base = shared.value
+        model, common, base_scores = shared.value
         for pdf in batches:
-            for begin, end, texts in _chunks(pdf["text"].tolist(), 4 * CHUNK):
-                found, lacking = model.score(texts)
-                ends = np.cumsum([len(ws) for ws in texts])
-                starts = ends - [len(ws) for ws in texts]
-                lacks = lacking.tolist()
-                rare = [
-                    [{"word": w, "lacking": x} for w, x in zip(ws, lacks[a : a + len(ws)]) if x or w not in base]
-                    for ws, a in zip(texts, starts.tolist())
-                ]
+            for begin, end, hashes, counts in _chunks(pdf["text"].tolist(), 2_500_000):
+                found, lacking = model.score(hashes, counts)
+                signed = hashes.view(np.int64)
+                place = np.minimum(np.searchsorted(common, signed), max(0, len(common) - 1))
+                is_common = common[place] == signed if len(common) else np.zeros(len(signed), bool)
+                base = np.where(is_common, base_scores[place], 0.0) if len(common) else np.zeros(len(signed))
+                rest = lacking | ~is_common
+                starts = np.cumsum(counts) - counts
+                cuts = np.cumsum(np.add.reduceat(rest.astype(np.int64), starts))[:-1]
                 yield pd.DataFrame({
                     "key": pdf["key"].iloc[begin:end].to_numpy(), "held_out": pdf["held_out"].iloc[begin:end].to_numpy(),
-                    "n_tokens": ends - starts,
-                    "base": [
-                        math.fsum([base[w] for w in ws if w in base]) - math.fsum([base[r["word"]] for r in rs if r["word"] in base])
-                        for ws, rs in zip(texts, rare)
-                    ],
+                    "n_tokens": counts,
+                    "base": np.add.reduceat(np.where(rest, 0.0, base), starts),
                     "score": np.add.reduceat(found, starts),
-                    "rare": rare,
+                    "rest": np.split(signed[rest], cuts),
+                    "lacking": np.split(lacking[rest], cuts),
                 })
 
     kind = source.schema["key"].dataType.simpleString()
     done = materialize(
-        source.mapInPandas(scored, f"key {kind}, held_out boolean, n_tokens long, base double, score double, rare array<struct<word:binary,lacking:boolean>>")
+        source.mapInPandas(scored, f"key {kind}, held_out boolean, n_tokens long, base double, score double, rest array<long>, lacking array<boolean>")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    each = done.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.lacking")
+    each = done.select("row", F.explode(F.arrays_zip("rest", "lacking")).alias("r")).select(
+        "row", F.col("r.rest").alias("hash"), "r.lacking"
+    )
     new = float(model.single(0.0))
     alone = F.log10(F.coalesce(F.col("n") * ((1 - new) / max(1, model.tokens)), F.lit(new)))
-    looked_up = each.join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total))).alias("rest"),
+    looked_up = each.join(words, "hash", "left").groupBy("row").agg(
+        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total))).alias("others"),
         F.sum(F.when(F.col("lacking"), alone)).alias("more"),
         F.count("n").alias("found"),
     )
@@ -288,8 +289,8 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc
         F.col("key").alias(key),
         "held_out",
         "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        (F.col("n_tokens") - F.size("rest") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
+        (F.col("base") + F.coalesce("others", F.lit(0.0))).alias("base_score"),
         (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
     )
