@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import licenses, mixing, ngram_score, packing, secret_scan, simhash, toxicity, vector_dedup, vector_search
+from vantage.llm import (
+    licenses,
+    mixing,
+    ngram_score,
+    packing,
+    secret_scan,
+    simhash,
+    toxicity,
+    vector_dedup,
+    vector_search,
+)
+from vantage.llm import training_order as training_order_files
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -92,3 +103,8 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return ngram_score.score(docs, F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def training_order(spark: SparkSession, root: str) -> DataFrame:
+    """All documents' tokens written in a shuffled training order, with the place of each 1024-token sequence."""
+    return training_order_files.write(_table(spark, root, "documents").select("doc_id", "text"), length=1024, seed=1).drop("folder")
