@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vantage.session import discard, materialize
+from vantage.session import materialize
 
 #: Labelled documents that the classifier is fitted on, chosen by a hash of their text.
 LEARNING_DOCUMENTS = 10_000
@@ -56,20 +56,25 @@ def learn(docs: DataFrame, domain: str, text: str = "text") -> tuple[list[str],
     return domains, [[round(math.log(t[d] / totals[d]), 4) for d in range(len(domains))] for t in tables]
 
 
-def posteriors(text: Column, likelihoods: list[list[float]]) -> Column:
-    """Share of a text in each domain; equal shares for a text without words."""
-    count = len(likelihoods[0])
-    table = F.from_json(F.lit(json.dumps(likelihoods)), "array<array<double>>")
-    words = _words(text)
-    # how often each bucket occurs matters only through the sum of its row
-    sums = F.aggregate(
-        words,
-        F.array(*[F.lit(0.0)] * count),
-        lambda total, w: F.zip_with(total, F.element_at(table, w.cast("int")), lambda a, b: a + b),
-    )
+def _constant(values: list) -> Column:
+    """A constant array (of arrays) of doubles, folded into the plan once rather than built for each row."""
+    written = json.dumps(values).replace("[", "array(").replace("]", ")")
+    return F.expr(written).cast("array<array<double>>" if isinstance(values[0], list) else "array<double>")
+
+
+def posteriors(words: Column, likelihoods: list[list[float]]) -> Column:
+    """Share in each domain of a text given by its word buckets; equal shares for a text without words."""
     scale = F.lit(float(EVIDENCE_WORDS)) / F.greatest(F.size(words), F.lit(EVIDENCE_WORDS))
-    tempered = F.transform(sums, lambda x: x * scale)
-    risen = F.transform(tempered, lambda x: F.exp(x - F.array_max(tempered)))
+
+    def evidence(domain: int) -> Column:
+        table = _constant([row[domain] for row in likelihoods])
+        return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.element_at(table, w)) * scale
+
+    return F.array(*(evidence(d) for d in range(len(likelihoods[0]))))
+
+
+def _normalised(evidence: Column) -> Column:
+    risen = F.transform(evidence, lambda x: F.exp(x - F.array_max(evidence)))
     return F.transform(risen, lambda x: x / F.aggregate(risen, F.lit(0.0), lambda a, b: a + b))
 
 
@@ -87,7 +92,7 @@ def fit_rates(shares: DataFrame, targets: list[float], least: float = 0.0) -> Co
     moves: list[list[float]] = []
 
     def rates() -> Column:
-        steps = F.from_json(F.lit(json.dumps(moves)), "array<array<double>>")
+        steps = _constant(moves)
         return F.aggregate(
             steps,
             F.lit(1.0),
@@ -141,7 +146,10 @@ def mix(
         none = F.create_map().cast("map<string,double>")
         return docs.withColumns({"tokens": F.size(_words(F.col(text))).cast("long"), "shares": none, "rate": F.lit(1.0), "copies": F.lit(1)})
     marked = materialize(
-        docs.withColumns({"tokens": F.size(_words(F.col(text))).cast("long"), "shares": posteriors(F.col(text), likelihoods)})
+        docs.withColumn("__words", _words(F.col(text)))
+        .withColumns({"tokens": F.size("__words").cast("long"), "shares": posteriors(F.col("__words"), likelihoods)})
+        .drop("__words")
+        .withColumn("shares", _normalised(F.col("shares")))
     )
     row = marked.agg(*(F.sum(F.col("tokens") * F.col("shares")[d]) for d in range(len(domains)))).first()
     sizes = [float(x or 0.0) for x in row]
