@@ -21,6 +21,8 @@ from vantage.session import materialize
 LEARNING_DOCUMENTS = 10_000
 #: Buckets that words are hashed to.
 BUCKETS = 2048
+#: Part of each domain's words that is spread over all buckets.
+SPREAD = 0.01
 #: Words that a document's evidence counts as, so that long documents can keep a share in several domains.
 EVIDENCE_WORDS = 20
 #: The fit ends when every domain is this close to its target, or after so many steps.
@@ -49,11 +51,16 @@ def learn(docs: DataFrame, domain: str, text: str = "text") -> tuple[list[str],
         .collect()  # at most domains x buckets rows
     )
     domains = sorted({r["domain"] for r in counts})
-    tables = [[0.5] * len(domains) for _ in range(BUCKETS)]
+    tables = [[0.0] * len(domains) for _ in range(BUCKETS)]
     for r in counts:
         tables[r["bucket"] - 1][domains.index(r["domain"])] += r["n"]
     totals = [sum(t[d] for t in tables) for d in range(len(domains))]
-    return domains, [[round(math.log(t[d] / totals[d]), 4) for d in range(len(domains))] for t in tables]
+
+    def chance(n: float, total: float) -> float:
+        """A small part is spread evenly, so that an unseen word costs all domains the same."""
+        return (1 - SPREAD) * n / max(1.0, total) + SPREAD / BUCKETS
+
+    return domains, [[round(math.log(chance(n, total)), 4) for n, total in zip(t, totals)] for t in tables]
 
 
 def _constant(values: list) -> Column:
