@@ -106,20 +106,15 @@ def test_exact_quantiles_match_numpy(spark):
         assert got[q] == pytest.approx(float(np.quantile(vals, q)))
 
 
-def test_large_input_path_gives_the_same_values(spark, monkeypatch):
-    # Force the bucketed path that inputs above the per-task row limit take.
-    monkeypatch.setattr(cumulative, "ROWS_PER_TASK", 2)
-    rows = [(0.9, 1), (0.8, 1), (0.8, 0), (0.4, 0), (0.3, 1), (0.1, 0)]
-    counts = metrics.score_counts(spark.createDataFrame(rows, "s double, y int"), "s", "y")
-    assert metrics.roc_auc(counts).first().roc_auc == pytest.approx(0.722222, abs=1e-6)
-    assert metrics.average_precision(counts).first().average_precision == pytest.approx(0.755556, abs=1e-6)
-    f = frame(spark, [1, 2, 2, 3, 5], [2, 3, 4, 6])
-    c = drift.count_table(f, ["x"])
-    assert drift.ks(c).first().ks_statistic == pytest.approx(0.35)
-    assert drift.wasserstein(c, drift.reference_sd(f, ["x"])).first().distance == pytest.approx(1.15)
-    vals = [float(v) for v in range(1, 31)]
-    q = cumulative.exact_quantiles(
-        cumulative.value_counts(spark.createDataFrame([(v,) for v in vals], "v double"), [], "v"), [], "v", [0.3, 0.5]
-    )
-    got = {r.q: r.quantile for r in q.collect()}
-    assert got[0.3] == pytest.approx(float(np.quantile(vals, 0.3))) and got[0.5] == pytest.approx(15.5)
+def test_a_null_group_has_sums_and_quantiles_like_any_other(spark):
+    rows = [(g, float(v), 1) for g in ("a", None) for v in range(20)]
+    counts = spark.createDataFrame(rows, "g string, value double, n long")
+    for buckets in (None, 5):
+        medians = {r["g"]: r["quantile"] for r in cumulative.exact_quantiles(counts, ["g"], "value", [0.5], buckets=buckets).collect()}
+        assert medians == {"a": 9.5, None: 9.5}
+        sums = cumulative.running_totals(counts, ["g"], "value", ["n"], buckets=buckets).collect()
+        assert sorted((str(r["g"]), r["n_before"]) for r in sums) == sorted((str(g), int(v)) for g, v, _ in rows)
+
+
+def test_chi_square_tail_holds_for_very_many_degrees_of_freedom():
+    assert abs(stats.chi2_sf_values(np.array([1e8]), np.array([1e8]))[0] - 0.5) < 1e-3

@@ -45,9 +45,11 @@ def _gamma_q(a: float, x: float) -> float:
     if x <= 0:
         return 1.0
     gln = math.lgamma(a)
+    # near x = a both forms need some eight times the root of a
+    steps = int(10_000 + 20 * math.sqrt(a))
     if x < a + 1.0:
         ap, s, d = a, 1.0 / a, 1.0 / a
-        for _ in range(10000):
+        for _ in range(steps):
             ap += 1.0
             d *= x / ap
             s += d
@@ -58,7 +60,7 @@ def _gamma_q(a: float, x: float) -> float:
     c = 1.0 / 1e-300
     d = 1.0 / b
     h = d
-    for i in range(1, 10000):
+    for i in range(1, steps):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b

@@ -1,12 +1,11 @@
 """Exact running sums and exact quantiles that do not put a whole group on one task.
 
-A window partitioned only by a low-cardinality group (a feature, a class, a
-period) would sort all of that group's rows in one task.  Inputs above
-``ROWS_PER_TASK`` rows therefore have each group's order values cut into
-buckets at approximate quantile edges; the window runs within
-``(group, bucket)`` and each bucket adds the broadcast sum of the buckets
-before it.  The edges decide only the balance of the work: the result is
-exact.  Smaller inputs (one counting pass decides) use a single window pass.
+Rows are dealt out by ranges of (group, order value) and written once with the
+number of their range, so a large group spreads over many tasks and the ranges
+cannot change between readings.  A window then runs within each range, and
+every range adds the sum of its group's earlier ranges.  There are at most as
+many (group, range) pairs as groups and ranges together, so the table of these
+sums stays small.  NULL is a group like any other.
 
 Inputs are usually *count tables* (one row per distinct value with its
 counts), so a value repeated a billion times is already one row.
@@ -14,35 +13,21 @@ counts), so a value repeated a billion times is already one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 32
-#: Rows one window task may sort; smaller inputs skip the bucketing passes.
-ROWS_PER_TASK = 1_000_000
+from vantage.session import materialize
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    try:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except Exception:
-        parts = DEFAULT_BUCKETS
-    return max(4, min(4 * parts, 2048))
-
-
-def with_buckets(df: DataFrame, by: list[str], order: str, buckets: int | None = None) -> DataFrame:
-    """Add ``__bucket``: the number of approximate quantile edges of ``order`` below the row's value."""
-    b = _bucket_count(df, buckets)
-    fractions = [i / b for i in range(1, b)]
-    edges = df.groupBy(*by).agg(
-        F.percentile_approx(F.col(order), fractions, 10 * b).alias("__edges")
-    )
-    # One row of at most ``b - 1`` edges per group: its size is bounded by the groups.
-    joined = df.join(F.broadcast(edges), by, "left") if by else df.crossJoin(F.broadcast(edges))
-    below = F.size(F.filter(F.col("__edges"), lambda e: e < F.col(order)))
-    return joined.withColumn("__bucket", F.coalesce(below, F.lit(0))).drop("__edges")
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on equal keys where NULL equals NULL; the keys come from ``left``."""
+    if not keys:
+        return left.crossJoin(right)  # one group, so ``right`` is a single row
+    renamed = right.select(*(F.col(c).alias(f"__r_{c}" if c in keys else c) for c in right.columns))
+    same = F.lit(True)
+    for c in keys:
+        same = same & left[c].eqNullSafe(renamed[f"__r_{c}"])
+    return left.join(renamed, same).drop(*(f"__r_{c}" for c in keys))
 
 
 def running_totals(
@@ -56,63 +41,39 @@ def running_totals(
     """Add ``<s>_before`` for each column in ``sums``: the sum over rows of the same ``by``
     group that come strictly earlier in ``order``.
 
-    ``order`` is one column or a list whose first column is numeric (it sets
-    the buckets) and whose full tuple is unique within a group.  With
-    ``next_value`` also add ``next_<order[0]>``, the following row's value.
+    ``order`` is one column or a list whose full tuple is unique within a
+    group.  ``buckets`` is the number of ranges, by default that of shuffle
+    partitions.  With ``next_value`` also add ``next_<order[0]>``, the
+    following row's value.
     """
     order = [order] if isinstance(order, str) else list(order)
-    lead_col = order[0]
-    if buckets is None:
-        # One counting pass decides the plan: inputs of at most ROWS_PER_TASK
-        # rows fit one sorted window task; larger ones are bucketed.
-        if df.count() <= ROWS_PER_TASK:
-            return _single_pass(df, by, order, sums, next_value)
-    b = with_buckets(df, by, lead_col, buckets)
-    keys = [*by, "__bucket"]
-
-    totals = b.groupBy(*keys).agg(
-        *[F.sum(s).alias(f"__tot_{s}") for s in sums],
-        F.min(lead_col).alias("__first"),
-    )
-    w_tot = Window.partitionBy(*by).orderBy("__bucket") if by else Window.orderBy("__bucket")
+    ranges = df.repartitionByRange(*([buckets] if buckets else []), *by, *order)
+    dealt = materialize(ranges.withColumn("__range", F.spark_partition_id()))
+    keys = [*by, "__range"]
+    within = Window.partitionBy(*by).orderBy("__range") if by else Window.orderBy("__range")
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    totals = dealt.groupBy(*keys).agg(*(F.sum(s).alias(s) for s in sums), F.min(order[0]).alias("__first"))
     offsets = totals.select(
         *keys,
-        *[
-            F.coalesce(F.sum(f"__tot_{s}").over(w_tot.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-                f"__off_{s}"
-            )
-            for s in sums
-        ],
-        F.lead("__first").over(w_tot).alias("__next_bucket_first"),
+        *(F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"__off_{s}") for s in sums),
+        F.lead("__first").over(within).alias("__next_first"),
     )
-
-    w = Window.partitionBy(*keys).orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    inner = b.select(
+    rows = Window.partitionBy(*keys).orderBy(*order)
+    before = rows.rowsBetween(Window.unboundedPreceding, -1)
+    inner = dealt.select(
         "*",
-        *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"__in_{s}") for s in sums],
-        *([F.lead(lead_col).over(w).alias("__next_in")] if next_value else []),
+        *(F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"__in_{s}") for s in sums),
+        *([F.lead(order[0]).over(rows).alias("__next_in")] if next_value else []),
     )
-    # The offsets table has one row per (group, bucket): bounded by groups x buckets.
-    out = inner.join(F.broadcast(offsets), keys, "left")
+    joined = join_groups(inner, offsets, keys)
     cols = [F.col(c) for c in df.columns]
     cols += [(F.col(f"__off_{s}") + F.col(f"__in_{s}")).alias(f"{s}_before") for s in sums]
     if next_value:
-        cols.append(F.coalesce(F.col("__next_in"), F.col("__next_bucket_first")).alias(f"next_{lead_col}"))
-    return out.select(*cols)
+        cols.append(F.coalesce("__next_in", "__next_first").alias(f"next_{order[0]}"))
+    return joined.select(*cols)
 
 
-def _single_pass(df: DataFrame, by: list[str], order: list[str], sums: list[str], next_value: bool) -> DataFrame:
-    w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    cols = [F.col(c) for c in df.columns]
-    cols += [F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"{s}_before") for s in sums]
-    if next_value:
-        cols.append(F.lead(order[0]).over(w).alias(f"next_{order[0]}"))
-    return df.select(*cols)
-
-
-def value_counts(df: DataFrame, by: list[str], value: str, weights: dict[str, F.Column] | None = None) -> DataFrame:
+def value_counts(df: DataFrame, by: list[str], value: str, weights: dict[str, Column] | None = None) -> DataFrame:
     """Count table: one row per group and distinct non-null value with ``n`` (and weighted sums)."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for name, w in (weights or {}).items():
@@ -133,32 +94,35 @@ def exact_quantiles(
     Returns ``by..., q, quantile``; groups with no values give no rows.
     """
     ranked = running_totals(counts, by, value, [n], buckets)
-    ranked = ranked.withColumn("__lo", F.col(f"{n}_before")).withColumn("__hi", F.col(f"{n}_before") + F.col(n))
     totals = counts.groupBy(*by).agg(F.sum(n).alias("__N"))
-    targets = totals.select(*by, "__N", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
-    targets = targets.withColumn("__h", F.col("q") * (F.col("__N") - 1)).withColumn(
-        "__i", F.floor("__h").cast("long")
-    )
-    # Groups x quantiles rows: bounded, broadcast to the ranked values.
-    t = F.broadcast(targets.select(*[F.col(c).alias(f"__t_{c}") for c in by], "q", "__h", "__i"))
-    lo_hit = (F.col("__i") >= F.col("__lo")) & (F.col("__i") < F.col("__hi"))
-    hi_hit = (F.col("__i") + 1 >= F.col("__lo")) & (F.col("__i") + 1 < F.col("__hi"))
-    cond = lo_hit | hi_hit
-    for c in by:
-        cond = F.col(c).eqNullSafe(F.col(f"__t_{c}")) & cond
-    hit = ranked.join(t, cond, "inner").select(
-        *by,
-        "q",
-        "__h",
-        "__i",
-        F.when(lo_hit, F.col(value)).alias("__vlo"),
-        F.when(hi_hit, F.col(value)).alias("__vhi"),
+    position = F.array(
+        *(
+            F.struct(F.lit(float(q)).alias("q"), (F.lit(float(q)) * (F.col("__N") - 1)).alias("at"))
+            for q in qs
+        )
     )
-    agg = hit.groupBy(*by, "q").agg(
-        F.max("__vlo").alias("__vlo"), F.max("__vhi").alias("__vhi"), F.first("__h").alias("__h"), F.first("__i").alias("__i")
+    low, high = F.col(f"{n}_before"), F.col(f"{n}_before") + F.col(n)
+
+    def holds(place: Column) -> Column:
+        return (place >= low) & (place < high)
+
+    # a row answers only for the positions that it holds itself or just before the next value
+    hit = (
+        join_groups(ranked, totals, by)
+        .withColumn(
+            "__t", F.explode(F.filter(position, lambda t: holds(F.floor(t["at"])) | holds(F.floor(t["at"]) + 1)))
+        )
+        .select(
+            *by,
+            F.col("__t.q").alias("q"),
+            F.col("__t.at").alias("__at"),
+            F.when(holds(F.floor("__t.at")), F.col(value)).alias("__low"),
+            F.when(holds(F.floor("__t.at") + 1), F.col(value)).alias("__high"),
+        )
     )
-    frac = F.col("__h") - F.col("__i")
-    quant = F.when((frac == 0) | F.col("__vhi").isNull(), F.col("__vlo")).otherwise(
-        F.col("__vlo") + frac * (F.col("__vhi") - F.col("__vlo"))
+    found = hit.groupBy(*by, "q").agg(F.max("__low").alias("__low"), F.max("__high").alias("__high"), F.first("__at").alias("__at"))
+    part = F.col("__at") - F.floor("__at")
+    quantile = F.when((part == 0) | F.col("__high").isNull(), F.col("__low")).otherwise(
+        F.col("__low") + part * (F.col("__high") - F.col("__low"))
     )
-    return agg.select(*by, "q", quant.cast("double").alias("quantile"))
+    return found.select(*by, "q", quantile.cast("double").alias("quantile"))

@@ -47,8 +47,9 @@ def _totals(counts: DataFrame) -> DataFrame:
 
 
 def _with_totals(counts: DataFrame) -> DataFrame:
-    # One row per feature.
-    return counts.join(F.broadcast(_totals(counts)), "feature")
+    # One row per feature; an empty period has no shares, so its statistics are NULL.
+    totals = _totals(counts).withColumns({c: F.nullif(F.col(c), F.lit(0)) for c in ("tot_ref", "tot_cur")})
+    return counts.join(F.broadcast(totals), "feature")
 
 
 def cdf_table(counts: DataFrame) -> DataFrame:
@@ -168,7 +169,9 @@ def psi_from_bins(bins: DataFrame, edges: DataFrame, ref_col: str, cur_col: str,
         *extra, "feature", F.size("edges").alias("__k"), F.explode(F.sequence(F.lit(0), F.size("edges"))).alias("bin")
     )
     full = grid.join(bins, [*extra, "feature", "bin"], "left").na.fill(0, [ref_col, cur_col])
-    tot = full.groupBy(*extra, "feature").agg(F.sum(ref_col).alias("__R"), F.sum(cur_col).alias("__C"))
+    tot = full.groupBy(*extra, "feature").agg(
+        F.nullif(F.sum(ref_col), F.lit(0)).alias("__R"), F.nullif(F.sum(cur_col), F.lit(0)).alias("__C")
+    )
     j = full.join(tot, [*extra, "feature"])
     r = F.greatest(F.col(ref_col) / F.col("__R"), F.lit(floor))
     c = F.greatest(F.col(cur_col) / F.col("__C"), F.lit(floor))

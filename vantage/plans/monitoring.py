@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vantage import schemas
 from vantage.operators import asof, drift, quality, splits
 from vantage.plans.retrieval import NOW, entity_table
-from vantage.session import reuse, work_dir
+from vantage.session import materialize, work_dir
 from vantage.sources import tables
 
 KEY = schemas.KEY
@@ -35,7 +35,7 @@ def reference_and_current_frame(spark: SparkSession, root: str, now: str = NOW)
         rc = feats.join(periods, KEY).select(KEY, "period", "application_date", *FEATURES)
         return rc.withColumn("row_id", F.monotonically_increasing_id())
 
-    return reuse(spark, ("reference_and_current", root, now), build)
+    return materialize(build())
 
 
 def zero_filled(rc: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ class DriftInputs:
     def __init__(self, spark: SparkSession, root: str, now: str = NOW):
         self.raw = reference_and_current_frame(spark, root, now)
         self.filled = zero_filled(self.raw)
-        self.counts = reuse(spark, ("drift_counts", root, now), lambda: drift.count_table(self.filled, FEATURES))
+        self.counts = materialize(drift.count_table(self.filled, FEATURES))
         self.ref_sd = drift.reference_sd(self.filled, FEATURES)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vantage import schemas
 from vantage.operators import metrics, splits, transforms
-from vantage.session import reuse
+from vantage.session import materialize
 from vantage.plans.retrieval import ENTITY_TABLE_SQL, entity_table
 from vantage.sources import tables
 
@@ -20,12 +20,10 @@ APP_FEATURES6 = schemas.APPLICATION.feature_names
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
-    return reuse(
-        spark,
-        ("applicant_base", root),
-        lambda: transforms.applicant_base(
+    return materialize(
+        transforms.applicant_base(
             tables.application_train(spark, root), tables.bureau(spark, root), tables.previous_application(spark, root)
-        ),
+        )
     )
 
 
@@ -90,7 +88,7 @@ INTERACTION_FLAGS_SQL = f"WITH {_Z_CTE} SELECT sk_id_curr, xor1, xor2 FROM fl"
 
 
 def _scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return reuse(spark, ("scorecard", root), lambda: transforms.scorecard(_base(spark, root)))
+    return materialize(transforms.scorecard(_base(spark, root)))
 
 
 def risk_scorecard(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vantage import schemas
 from vantage.operators import asof, metrics, models, splits
 from vantage.plans.retrieval import NOW, entity_table, labelled_training_set
-from vantage.session import materialize, reuse, work_dir
+from vantage.session import materialize, work_dir
 from vantage.sources import tables
 
 KEY = schemas.KEY
@@ -55,7 +55,7 @@ def split_rows(spark: SparkSession, root: str, as_of: str = "2025-07-01 00:00:00
         split = splits.stratified_split(entity_table(spark, root).select(KEY, "target"), seed=seed).select(KEY, "split")
         return rows.join(split, KEY).withColumn(models.LABEL, F.col("target").cast("double"))
 
-    both = reuse(spark, ("training_split", root, as_of, seed), build)
+    both = materialize(build())
     return both.where(F.col("split") == "train"), both.where(F.col("split") == "valid")
 
 

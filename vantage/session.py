@@ -106,22 +106,3 @@ def discard(df) -> None:
         jvm = df.sparkSession.sparkContext._jvm
         folder = jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-_written: dict[tuple, object] = {}
-
-
-def reuse(spark: SparkSession, key: tuple, build):
-    """The written result of ``build()`` for ``key``, computed once per application.
-
-    For intermediates that many jobs of one session read (the reference and
-    current frame, the applicant base): the first job writes them with
-    :func:`materialize`, later jobs scan the written copy.  Inputs are
-    read-only, so the copy stays valid for the whole application.
-    """
-    full = (spark.sparkContext.applicationId, *key)
-    df = _written.get(full)
-    if df is None:
-        df = materialize(build())
-        _written[full] = df
-    return df

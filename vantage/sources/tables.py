@@ -16,22 +16,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}.parquet"
 
 
-_readers: dict[tuple[str, str], DataFrame] = {}
-
-
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One Parquet table; column pruning and filters reach the scan from the caller's plan.
-
-    Input tables are read-only, so the reader (schema and file listing) is kept
-    per session and path and reused by later jobs.
-    """
-    path = table_path(root, name)
-    key = (spark.sparkContext.applicationId, path)
-    df = _readers.get(key)
-    if df is None:
-        df = spark.read.parquet(path)
-        _readers[key] = df
-    return df
+    """One Parquet table as it is now; column pruning and filters reach the scan from the caller's plan."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def application_train(spark: SparkSession, root: str) -> DataFrame:
