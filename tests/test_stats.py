@@ -117,4 +117,4 @@ def test_a_null_group_has_sums_and_quantiles_like_any_other(spark):
 
 
 def test_chi_square_tail_holds_for_very_many_degrees_of_freedom():
-    assert abs(stats.chi2_sf_values(np.array([1e8]), np.array([1e8]))[0] - 0.5) < 1e-3
+    assert abs(chi2_sf_values(np.array([1e8]), np.array([1e8]))[0] - 0.5) < 1e-3
