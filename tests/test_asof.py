@@ -16,9 +16,9 @@ APP_SCHEMA = schemas.APPLICATION.schema
 
 def app_history(spark):
     rows = [
-        (1, dt.datetime(2023, 1, 1), 50000.0, 100000.0, 5000.0, -500, 2.0, 0.1),
-        (1, dt.datetime(2023, 6, 1), 55000.0, 100000.0, 5000.0, -650, 1.82, 0.09),
-        (2, dt.datetime(2023, 3, 1), 70000.0, 200000.0, 8000.0, -1000, 2.86, 0.11),
+        (1, dt.datetime(2023, 1, 17), 31000.0, 93000.0, 6200.0, -41, 3.0, 0.2),
+        (1, dt.datetime(2023, 8, 9), 42000.0, 84000.0, 4200.0, -245, 2.0, 0.1),
+        (2, dt.datetime(2023, 4, 22), 12500.0, 50000.0, 2500.0, -3070, 4.0, 0.2),
     ]
     return spark.createDataFrame(rows, APP_SCHEMA)
 
@@ -33,19 +33,19 @@ def incomes(df):
 
 def test_earlier_snapshot_chosen(spark):
     got = asof.latest_at(app_history(spark).join(ids(spark, 1), "sk_id_curr", "left_semi"), "2023-03-01")
-    assert incomes(got) == [50000.0]
+    assert incomes(got) == [31000.0]
 
 
 def test_no_future_rows_and_latest_chosen(spark):
     h = app_history(spark)
     early = asof.latest_at(h, "2023-02-01")
     assert early.where(F.col("feature_timestamp") > F.lit("2023-02-01").cast("timestamp_ntz")).count() == 0
-    assert incomes(asof.latest_at(h.join(ids(spark, 1), "sk_id_curr", "left_semi"), "2023-12-31")) == [55000.0]
+    assert incomes(asof.latest_at(h.join(ids(spark, 1), "sk_id_curr", "left_semi"), "2023-12-31")) == [42000.0]
 
 
 def test_bound_is_inclusive(spark):
-    got = asof.latest_at(app_history(spark).where("sk_id_curr = 1"), "2023-06-01 00:00:00")
-    assert incomes(got) == [55000.0]
+    got = asof.latest_at(app_history(spark).where("sk_id_curr = 1"), "2023-08-09 00:00:00")
+    assert incomes(got) == [42000.0]
 
 
 def test_one_row_per_entity_and_unknown_or_empty_ids(spark):
