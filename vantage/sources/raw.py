@@ -39,18 +39,16 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return df.select(*[F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_csv(spark: SparkSession, path: str, overrides: dict[str, T.DataType] | None = None,
-             sampling_ratio: float = 0.1) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, overrides: dict[str, T.DataType] | None = None) -> DataFrame:
     """Read a headed CSV with inferred types, some columns forced to given types.
 
-    Types are inferred once from a sample, the named columns are replaced in
+    Types are inferred from all rows, the named columns are replaced in
     that schema, and the files are read again with the patched schema and
     ``FAILFAST``, so a value that fits neither fails the read.
     """
     inferred = (
         spark.read.option("header", True)
         .option("inferSchema", True)
-        .option("samplingRatio", sampling_ratio)
         .csv(path)
         .schema
     )
