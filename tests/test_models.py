@@ -4,6 +4,7 @@ Features and labels are random numbers made up for the tests.
 """
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -59,22 +60,23 @@ def test_candidate_draw_is_seeded_and_distinct():
     assert len(training.grid_points()) == 2880
 
 
-def test_score_batch_laws(spark, data_dir):
+def test_score_batch_laws(spark, data_dir, scratch):
     from vantage.operators import asof
     from vantage.plans.retrieval import NOW
     from vantage.sources import tables
 
     root = f"{data_dir}/sf0.001"
-    scored = training.score_batch(spark, root)
+    train, _ = training.split_rows(spark, root)
+    training.fit_logistic(train)[0].write().save(f"{scratch}/model")
+    scored = training.score_batch(spark, root, f"{scratch}/model")
     rows = scored.collect()
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
     assert all(r.score == int(r.probability > 0.5) for r in rows)
     ids = asof.distinct_ids(tables.score_requests(spark, root))
     expected = asof.features_at(tables.histories(spark, root), NOW, ids).select("sk_id_curr").distinct()
     assert {r.sk_id_curr for r in rows} == {r.sk_id_curr for r in expected.collect()}
-    # The second run loads the saved model and gives the same rows.
-    again = training.score_batch(spark, root).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    with pytest.raises(Exception, match="no-such-model"):
+        training.score_batch(spark, root, f"{scratch}/no-such-model")
 
 
 def test_search_ranks_candidates_by_mean_fold_auc(spark):

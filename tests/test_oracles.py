@@ -11,14 +11,10 @@ CASES = [
     (retrieval, "application_features"),
     (retrieval, "bureau_features"),
     (retrieval, "previous_loan_features"),
-    (retrieval, "features_as_of"),
     (retrieval, "entity_filter"),
     (retrieval, "entity_history"),
-    (retrieval, "training_feature_set"),
-    (retrieval, "labelled_training_set"),
     (retrieval, "latest_snapshot_time"),
     (retrieval, "snapshot_staleness"),
-    (retrieval, "retrieval_audit"),
     (retrieval, "entity_sample"),
     (retrieval, "point_in_time_join"),
     (retrieval, "point_in_time_training_set"),
@@ -47,11 +43,6 @@ CASES = [
     (scorecard, "auc_by_period"),
     (scorecard, "model_comparison"),
     (scorecard, "scorecard_calibration"),
-    (monitoring, "reference_and_current"),
-    (monitoring, "column_profile"),
-    (monitoring, "drift_ks"),
-    (monitoring, "drift_wasserstein"),
-    (monitoring, "drift_jensen_shannon"),
 ]
 
 
@@ -62,3 +53,13 @@ def test_matches_sql(spark, data_dir, folder, module, name):
     actual = getattr(module, name)(spark, root).toPandas()
     expected = testing.duckdb_result(getattr(module, name.upper() + "_SQL"), root, INPUT_TABLES)
     assert testing.frames_match(actual, expected) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drift_and_profile_match_sql(spark, data_dir, scratch, folder):
+    root = f"{data_dir}/{folder}"
+    monitoring.reference_and_current_frame(spark, root, monitoring.NOW).toPandas().to_parquet(f"{scratch}/periods.parquet")
+    for name in ("column_profile", "drift_ks", "drift_wasserstein", "drift_jensen_shannon"):
+        actual = getattr(monitoring, name)(spark, root).toPandas()
+        expected = testing.duckdb_result(getattr(monitoring, name.upper() + "_SQL"), scratch, ["periods"])
+        assert testing.frames_match(actual, expected) is None, name

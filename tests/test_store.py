@@ -58,8 +58,18 @@ def test_csv_scan_with_overrides_and_csv_ingest(spark, scratch):
 def test_ingest_fails_on_values_that_do_not_fit(spark, scratch):
     bad = spark.createDataFrame([("1", "x")], "SK_ID_CURR string, TARGET string")
     bad.write.parquet(f"{scratch}/t")
-    with pytest.raises(Exception):
-        raw.read_typed(spark, f"{scratch}/t", schemas.APPLICATION_TRAIN).collect()
+    with pytest.raises(KeyError):
+        raw.read_typed(spark, f"{scratch}/t", schemas.APPLICATION_TRAIN)
+    for number, (value, stored, fits) in enumerate(
+        [(1.5, "double", False), (2.0, "double", True), (1e30, "double", False), ("x", "string", False), (None, "double", True)]
+    ):
+        spark.createDataFrame([(value,)], f"n {stored}").write.parquet(f"{scratch}/{number}")
+        read = raw.read_typed(spark, f"{scratch}/{number}", T.StructType([T.StructField("n", T.LongType())]))
+        if fits:
+            assert read.first().n == value
+        else:
+            with pytest.raises(Exception, match="does not fit"):
+                read.collect()
 
 
 def test_build_then_append_then_compact(spark, scratch):

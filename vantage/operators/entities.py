@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,26 +21,24 @@ _VALUE_COLUMNS = (
 
 
 def _versions(app: DataFrame) -> DataFrame:
-    """Per applicant id, the smallest and largest full row.
+    """Per applicant id, its values and whether all its rows ``agree`` on them.
 
-    Equal bounds mean every row of the id is the same row (exact repeats
-    collapse); different bounds mean a resubmission with other values.  Min and
-    max combine map-side, so a heavily repeated id never lands whole on one task.
+    Rows agree if each column has one value or is NULL throughout; anything else
+    is a resubmission with other values.  Minimum, maximum and count of each
+    column hash-aggregate and combine map-side, so nothing is sorted and a
+    heavily repeated id never lands whole on one task.
     """
-    row = F.struct(*[F.col(c) for c in _VALUE_COLUMNS])
-    return (
-        app.where(F.col("SK_ID_CURR").isNotNull())
-        .groupBy("SK_ID_CURR")
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    bounds = [f(c).alias(f"{name}_{c}") for c in _VALUE_COLUMNS for name, f in (("lo", F.min), ("hi", F.max), ("n", F.count))]
+    seen = app.where(F.col("SK_ID_CURR").isNotNull()).groupBy("SK_ID_CURR").agg(F.count("*").alias("n_rows"), *bounds)
+    same = [F.col(f"lo_{c}").eqNullSafe(F.col(f"hi_{c}")) & F.col(f"n_{c}").isin(0, F.col("n_rows")) for c in _VALUE_COLUMNS]
+    return seen.select(
+        "SK_ID_CURR", *[F.col(f"lo_{c}").alias(c) for c in _VALUE_COLUMNS], reduce(and_, same).alias("agree")
     )
 
 
 def accepted_applications(app: DataFrame) -> DataFrame:
     """The single distinct application row of each applicant whose rows agree."""
-    v = _versions(app)
-    return v.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-        "SK_ID_CURR", *[F.col(f"_lo.{c}").alias(c) for c in _VALUE_COLUMNS]
-    )
+    return _versions(app).where("agree").drop("agree")
 
 
 def entity_table(app: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def entity_table(app: DataFrame) -> DataFrame:
 def quarantined_applicants(app: DataFrame) -> DataFrame:
     """Applicants refused because their application rows disagree, with their version count."""
     row = F.struct(*[F.col(c) for c in _VALUE_COLUMNS])
-    refused = _versions(app).where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select("SK_ID_CURR")
+    refused = _versions(app).where("NOT agree").select("SK_ID_CURR")
     return (
         app.join(refused, "SK_ID_CURR", "left_semi")
         .groupBy(F.col("SK_ID_CURR").alias(schemas.KEY))

@@ -264,38 +264,16 @@ def drift_report(spark: SparkSession, root: str, version: str = "v1") -> DataFra
 
 # --------------------------------------------------------------------------- SQL statements of the results
 
-_FEATURE_LIST = ", ".join(FEATURES)
-
-
-def _latest(table: str, bound: str) -> str:
-    return f"""(SELECT f.* FROM {table} f JOIN (SELECT sk_id_curr, max(feature_timestamp) AS t FROM {table}
-       WHERE feature_timestamp <= TIMESTAMP '{bound}' GROUP BY sk_id_curr) m
-       ON f.sk_id_curr = m.sk_id_curr AND f.feature_timestamp = m.t)"""
-
-
-_RC_BASE = f"""
-d AS (SELECT DISTINCT * FROM application_train WHERE SK_ID_CURR IS NOT NULL),
-ent AS (SELECT d.SK_ID_CURR AS sk_id_curr, d.APPLICATION_DATE AS application_date FROM d
-        JOIN (SELECT SK_ID_CURR FROM d GROUP BY 1 HAVING count(*) = 1) o USING (SK_ID_CURR)
-        WHERE d.APPLICATION_DATE IS NOT NULL),
-cut AS (SELECT quantile_cont(epoch(application_date::TIMESTAMP) / 86400.0, 0.7) AS c FROM ent),
-per AS (SELECT sk_id_curr, CASE WHEN epoch(application_date::TIMESTAMP) / 86400.0 <= c THEN 'reference' ELSE 'current' END AS period
-        FROM ent, cut),
-raw AS (SELECT a.sk_id_curr, per.period, {_FEATURE_LIST}
-        FROM {_latest('features_application', NOW)} a JOIN per ON a.sk_id_curr = per.sk_id_curr
-        LEFT JOIN {_latest('features_bureau_history', NOW)} b ON a.sk_id_curr = b.sk_id_curr
-        LEFT JOIN {_latest('features_previous_loans', NOW)} p ON a.sk_id_curr = p.sk_id_curr),
-filled AS (SELECT sk_id_curr, period, {", ".join(f"coalesce({f}, 0) AS {f}" for f in FEATURES)} FROM raw)"""
-
-REFERENCE_AND_CURRENT_SQL = f"WITH {_RC_BASE} SELECT * FROM filled"
+#: The drift and profile statements read a view ``periods``: the frame of
+#: :func:`reference_and_current_frame`, before its gaps are filled.
+_FILLED = f"""filled AS (SELECT sk_id_curr, period, {", ".join(f"coalesce({f}, 0) AS {f}" for f in FEATURES)} FROM periods)"""
 
 
 def _long(src: str) -> str:
     return " UNION ALL ".join(f"SELECT period, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM {src}" for f in FEATURES)
 
 
-COLUMN_PROFILE_SQL = f"""WITH {_RC_BASE},
-lv AS ({_long('raw')}),
+COLUMN_PROFILE_SQL = f"""WITH lv AS ({_long('periods')}),
 fin AS (SELECT period, feature, CASE WHEN isfinite(value) THEN value END AS v FROM lv),
 mom AS (SELECT period, feature, count(*) AS n_rows, count(*) FILTER (WHERE value IS NULL) AS n_missing,
                count(*) FILTER (WHERE isinf(value)) AS n_infinite, count(DISTINCT value) AS n_distinct,
@@ -310,7 +288,7 @@ SELECT m.period, m.feature, m.n_rows, m.n_missing, m.n_infinite, m.n_distinct, s
 FROM mom m JOIN st s USING (period, feature) LEFT JOIN vc ON vc.period = m.period AND vc.feature = m.feature AND vc.r = 1
 """
 
-_CDF = f"""{_RC_BASE},
+_CDF = f"""{_FILLED},
 lv AS ({_long('filled')}),
 cnt AS (SELECT feature, value, count(*) FILTER (WHERE period = 'reference') AS nr,
                count(*) FILTER (WHERE period = 'current') AS nc FROM lv GROUP BY 1, 2),

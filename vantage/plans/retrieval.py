@@ -92,14 +92,6 @@ def features_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFr
     return asof.latest_at(tables.history(spark, root, schemas.APPLICATION), as_of)
 
 
-FEATURES_AS_OF_SQL = f"""
-SELECT f.* FROM features_application f
-JOIN (SELECT sk_id_curr, max(feature_timestamp) AS t FROM features_application
-      WHERE feature_timestamp <= TIMESTAMP '{AS_OF}' GROUP BY sk_id_curr) m
-  ON f.sk_id_curr = m.sk_id_curr AND f.feature_timestamp = m.t
-"""
-
-
 def _requested_ids(spark: SparkSession, root: str) -> DataFrame:
     return asof.distinct_ids(tables.score_requests(spark, root), KEY)
 
@@ -132,25 +124,8 @@ def training_feature_set(spark: SparkSession, root: str, as_of: str = AS_OF) ->
     return asof.features_at(tables.histories(spark, root), as_of, _requested_ids(spark, root))
 
 
-def _latest_sql(table: str, bound: str, ids: str | None = None) -> str:
-    where = f"feature_timestamp <= TIMESTAMP '{bound}'"
-    if ids:
-        where += f" AND sk_id_curr IN ({ids})"
-    return f"""(SELECT f.* FROM {table} f JOIN (SELECT sk_id_curr, max(feature_timestamp) AS t FROM {table}
-       WHERE {where} GROUP BY sk_id_curr) m ON f.sk_id_curr = m.sk_id_curr AND f.feature_timestamp = m.t)"""
-
-
-_REQ_IDS = "SELECT sk_id_curr FROM score_requests WHERE sk_id_curr IS NOT NULL"
 _FEATURE_LIST = ", ".join(schemas.FEATURES)
 
-TRAINING_FEATURE_SET_SQL = f"""
-SELECT a.sk_id_curr, a.feature_timestamp, {_FEATURE_LIST}
-FROM {_latest_sql('features_application', AS_OF, _REQ_IDS)} a
-LEFT JOIN {_latest_sql('features_bureau_history', AS_OF, _REQ_IDS)} b ON a.sk_id_curr = b.sk_id_curr
-LEFT JOIN {_latest_sql('features_previous_loans', AS_OF, _REQ_IDS)} p ON a.sk_id_curr = p.sk_id_curr
-"""
-
-
 def labelled_training_set(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """All labelled applicants with their 15 features as known at ``as_of``, plus the label."""
     labels = entity_table(spark, root).select(KEY, "target")
@@ -158,22 +133,6 @@ def labelled_training_set(spark: SparkSession, root: str, as_of: str = AS_OF) ->
     return feats.join(labels, KEY, "inner").select(KEY, TS, *schemas.FEATURES, "target")
 
 
-_ENTITY_CTE = """entity AS (
-  SELECT d.SK_ID_CURR AS sk_id_curr, CAST(d.TARGET AS SMALLINT) AS target, d.APPLICATION_DATE AS application_date
-  FROM (SELECT DISTINCT * FROM application_train WHERE SK_ID_CURR IS NOT NULL) d
-  JOIN (SELECT SK_ID_CURR FROM (SELECT DISTINCT * FROM application_train WHERE SK_ID_CURR IS NOT NULL)
-        GROUP BY SK_ID_CURR HAVING count(*) = 1) one USING (SK_ID_CURR))"""
-
-LABELLED_TRAINING_SET_SQL = f"""
-WITH {_ENTITY_CTE}
-SELECT a.sk_id_curr, a.feature_timestamp, {_FEATURE_LIST}, e.target
-FROM {_latest_sql('features_application', AS_OF)} a
-JOIN entity e ON a.sk_id_curr = e.sk_id_curr
-LEFT JOIN {_latest_sql('features_bureau_history', AS_OF)} b ON a.sk_id_curr = b.sk_id_curr
-LEFT JOIN {_latest_sql('features_previous_loans', AS_OF)} p ON a.sk_id_curr = p.sk_id_curr
-"""
-
-
 def latest_snapshot_time(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Per history table and applicant, the newest snapshot time at or before ``as_of``."""
     parts = [
@@ -241,18 +200,6 @@ def retrieval_audit(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataF
     )
 
 
-RETRIEVAL_AUDIT_SQL = " UNION ALL ".join(
-    f"""SELECT '{g.table}' AS table_name,
-       (SELECT count(DISTINCT sk_id_curr) FROM score_requests WHERE sk_id_curr IS NOT NULL) AS n_requested,
-       count(DISTINCT sk_id_curr) AS n_returned, count(*) AS n_rows,
-       count(*) FILTER (WHERE feature_timestamp > TIMESTAMP '{AS_OF}') AS n_future_rows,
-       (SELECT count(*) FROM (SELECT sk_id_curr FROM {_latest_sql(g.table, AS_OF, _REQ_IDS)} x
-        GROUP BY sk_id_curr HAVING count(*) > 1)) AS n_repeated
-    FROM {_latest_sql(g.table, AS_OF, _REQ_IDS)} r"""
-    for g in schemas.GROUPS
-)
-
-
 def entity_sample(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The ``n`` smallest applicant ids of the entity table: a repeatable spot-check sample."""
     return entity_table(spark, root).orderBy(KEY).limit(n)

@@ -9,7 +9,6 @@ appends its parameters and metrics to a runs table.
 from __future__ import annotations
 
 import datetime
-import hashlib
 import itertools
 import json
 import math
@@ -64,7 +63,7 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return models.feature_matrix(labelled_training_set(spark, root))
 
 
-def _held_out_metrics(scored: DataFrame) -> tuple[float | None, float | None]:
+def held_out_metrics(scored: DataFrame) -> tuple[float | None, float | None]:
     counts = metrics.score_counts(scored, "probability", models.LABEL)
     auc = metrics.roc_auc(counts).first()["roc_auc"]
     ap = metrics.average_precision(counts).first()["average_precision"]
@@ -105,7 +104,7 @@ def logistic_baseline(spark: SparkSession, root: str) -> DataFrame:
     model, n_train = fit_logistic(train)
     model.write().overwrite().save(_model_path(spark, "logistic_baseline"))
     lr = model.stages[-1]
-    auc, _ = _held_out_metrics(models.probability(model, valid))
+    auc, _ = held_out_metrics(models.probability(model, valid))
     n_valid = valid.count()
     row = (n_train, n_valid, len(FEATURES), float(lr.intercept), [float(c) for c in lr.coefficients], auc)
     return spark.createDataFrame(
@@ -119,7 +118,7 @@ def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     train, valid = split_rows(spark, root)
     model = fit_trees(train, DEFAULT_TREES)
     model.write().overwrite().save(_model_path(spark, "boosted_trees"))
-    auc, ap = _held_out_metrics(models.probability(model, valid))
+    auc, ap = held_out_metrics(models.probability(model, valid))
     return spark.createDataFrame(
         [(DEFAULT_TREES["n_estimators"], DEFAULT_TREES["max_depth"], auc, ap)],
         "n_trees int, max_depth int, roc_auc_valid double, average_precision_valid double",
@@ -153,7 +152,7 @@ def search(
         fit_rows = with_fold.where(F.col("fold") != fold)
         held = with_fold.where(F.col("fold") == fold)
         model = fit_trees(fit_rows, candidates[ci])
-        auc, _ = _held_out_metrics(models.probability(model, held))
+        auc, _ = held_out_metrics(models.probability(model, held))
         return ci, fold, auc
 
     jobs = [(ci, f) for ci in range(len(candidates)) for f in range(k)]
@@ -210,14 +209,14 @@ def train_models(
     train, valid = split_rows(spark, root, as_of, seed)
     n_train, n_valid = train.count(), valid.count()
     base, _ = fit_logistic(train)
-    b_auc, b_ap = _held_out_metrics(models.probability(base, valid))
+    b_auc, b_ap = held_out_metrics(models.probability(base, valid))
     folds = splits.stratified_folds(entity_table(spark, root).select(KEY, "target"), k=k, seed=seed)
     table = search(spark, train, folds, draw_candidates(n_candidates, seed), k, parallelism)
     best = min(table, key=lambda r: r["rank"])
     boosted = fit_trees(train, best)
-    t_auc, t_ap = _held_out_metrics(models.probability(boosted, valid))
+    t_auc, t_ap = held_out_metrics(models.probability(boosted, valid))
     chosen = boosted if (t_auc or 0) >= (b_auc or 0) else base
-    save_current_model(spark, chosen)
+    chosen.write().overwrite().save(chosen_model_path(spark))
     rows = [
         ("baseline", b_auc, b_ap, 0.0, n_train, n_valid),
         ("boosted", t_auc, t_ap, (t_auc - b_auc) if t_auc is not None and b_auc is not None else None, n_train, n_valid),
@@ -237,62 +236,33 @@ def record_run(spark: SparkSession, payload: dict) -> None:
     )
 
 
-CHOSEN = "chosen"
-
-
-def save_current_model(spark: SparkSession, model: PipelineModel) -> str:
-    """Save the model chosen by a training run where scoring jobs look first."""
-    path = _model_path(spark, CHOSEN)
-    model.write().overwrite().save(path)
-    return path
-
-
-def current_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The model chosen by the last training run.
-
-    Until a training run has chosen one, scoring uses the better, on the
-    held-out fifth, of the logistic baseline and the default boosted trees
-    fitted on the training split of the tables in ``root`` (the choice a
-    training run makes, without its search); it is saved once per input folder
-    and loaded from there afterwards.
-    """
-    try:
-        return PipelineModel.load(_model_path(spark, CHOSEN))
-    except Exception:
-        pass
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    path = _model_path(spark, "default", digest)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        train, valid = split_rows(spark, root)
-        base, _ = fit_logistic(train)
-        trees = fit_trees(train, DEFAULT_TREES)
-        b_auc, _ = _held_out_metrics(models.probability(base, valid))
-        t_auc, _ = _held_out_metrics(models.probability(trees, valid))
-        chosen = trees if (t_auc or 0) >= (b_auc or 0) else base
-        chosen.write().overwrite().save(path)
-        return PipelineModel.load(path)
+def chosen_model_path(spark: SparkSession) -> str:
+    """Where a training run saves the model that it chose."""
+    return _model_path(spark, "chosen")
 
 
 def features_now(spark: SparkSession, root: str, ids: DataFrame, now: str = NOW) -> DataFrame:
     return asof.features_at(tables.histories(spark, root), now, ids)
 
 
-def score_batch(spark: SparkSession, root: str, now: str = NOW) -> DataFrame:
-    """Probability of default and 0/1 score for requested applicants, from features as of ``now``."""
-    model = current_model(spark, root)
+def score_batch(spark: SparkSession, root: str, model_path: str, now: str = NOW) -> DataFrame:
+    """Probability of default and 0/1 score for requested applicants, from features as of ``now``.
+
+    ``model_path`` holds a saved model, such as :func:`train_models` leaves at
+    :func:`chosen_model_path`; a missing one fails the job.
+    """
+    model = PipelineModel.load(model_path)
     ids = asof.distinct_ids(tables.score_requests(spark, root))
     feats = features_now(spark, root, ids, now)
     return models.probability(model, feats).select(KEY, "probability", "score")
 
 
-def score_drift(spark: SparkSession, root: str) -> DataFrame:
+def score_drift(spark: SparkSession, root: str, model_path: str) -> DataFrame:
     """Mean scores per period and the KS statistic between the periods' probabilities."""
     from vantage.operators import drift
     from vantage.plans.monitoring import reference_and_current
 
-    model = current_model(spark, root)
+    model = PipelineModel.load(model_path)
     scored = models.probability(model, reference_and_current(spark, root)).select("period", "probability")
     scored = materialize(scored)
     counts = scored.groupBy(F.lit("probability").alias("feature"), F.col("probability").alias("value")).agg(
@@ -321,12 +291,12 @@ def retrain_when_drifted(spark: SparkSession, root: str, now: str = NOW, **searc
     return spark.createDataFrame([(int(n), n > 0, auc)], "n_triggered int, retrained boolean, roc_auc double")
 
 
-def monitor_batch(spark: SparkSession, root: str, now: str = NOW, version: str = "latest_batch") -> DataFrame:
+def monitor_batch(spark: SparkSession, root: str, model_path: str, now: str = NOW, version: str = "latest_batch") -> DataFrame:
     """Score the late slice, write its scores, rewrite the drift report as ``version``, summarise."""
     from vantage.plans.monitoring import DriftInputs, write_drift_report
     from vantage.operators import drift
 
-    model = current_model(spark, root)
+    model = PipelineModel.load(model_path)
     d = DriftInputs(spark, root, now)
     current = d.filled.where(F.col("period") == drift.CURRENT)
     scored = models.probability(model, current).select(KEY, "probability", "score")

@@ -1,13 +1,13 @@
 """Typed ingest of the raw tables and headed CSV export.
 
-Values must fit their declared types: reads run under ANSI casting, so a value
-that does not fit fails the job instead of becoming NULL.  Rows written are
+Values must fit their declared types: one that does not fails the job instead
+of being rounded or becoming NULL, whatever the session's casting rules.  Rows written are
 counted on the written files, which Parquet answers from its footers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,12 +15,24 @@ from vantage import schemas
 from vantage.sources import tables
 
 
+def _fitting(column: Column, stored: T.DataType, declared: T.DataType) -> Column:
+    """``column`` in its declared type; a value that would be lost or rounded to an integer fails the job."""
+    if stored == declared:
+        return column
+    value = column.try_cast(declared)
+    fits = value.isNotNull() | column.isNull()
+    if isinstance(declared, T.IntegralType) and isinstance(stored, T.FractionalType):
+        fits = column.isNull() | F.coalesce(value.cast(stored) == column, F.lit(False))
+    refusal = F.concat(column.cast("string"), F.lit(f" does not fit type {declared.simpleString()}"))
+    return F.when(fits, value).otherwise(F.raise_error(refusal).cast(declared))
+
+
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema``; fail on missing columns or values that do not fit.
 
     CSV is parsed with ``mode=FAILFAST`` against the schema.  Parquet is read as
-    stored and cast column by column under ANSI rules, which raise on overflow
-    or unparsable values.
+    stored and cast column by column; overflow, fractions in an integer column
+    and unparsable values fail.
     """
     if fmt == "csv":
         return (
@@ -36,7 +48,8 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise KeyError(f"{path}: missing columns {missing}")
-    return df.select(*[F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
+    columns = [(present[f.name.lower()], f) for f in schema.fields]
+    return df.select(*[_fitting(F.col(c), df.schema[c].dataType, f.dataType).alias(f.name) for c, f in columns])
 
 
 def read_csv(spark: SparkSession, path: str, overrides: dict[str, T.DataType] | None = None) -> DataFrame:
