@@ -85,11 +85,35 @@ def test_mixing_meets_target_shares(spark):
 def test_counts_come_back_from_the_filter(spark):
     hashes = np.random.default_rng(1).integers(0, 2**63, 4000, dtype=np.uint64)
     counts = np.random.default_rng(2).integers(1, 100_000, 4000)
-    model = ngram_score.Model(np.zeros(ngram_score.BITS // 8, np.uint8), 1, 1, 1)
-    for at in ngram_score.marked_bits(hashes, counts):
-        np.bitwise_or.at(model.bits, at >> np.uint64(3), (1 << (at & np.uint64(7))).astype(np.uint8))
-    assert np.abs(model.counts(hashes) / counts - 1).max() < 0.11
-    assert (model.counts(hashes + np.uint64(1)) > 0).mean() < 0.01
+    bits = ngram_score.make_filter(hashes, counts)
+    found = lambda some: ngram_score.level_counts(ngram_score.stored_levels(bits, some))
+    assert np.abs(found(hashes) / counts - 1).max() < 0.11
+    assert (found(hashes + np.uint64(1)) > 0).mean() < 0.01
+
+
+def test_the_filter_grows_with_its_marks():
+    hashes = np.random.default_rng(1).integers(0, 2**63, 3_000_000, dtype=np.uint64)
+    counts = np.where(np.arange(len(hashes)) < 100_000, 1, 3000)
+    bits = ngram_score.make_filter(hashes, counts)  # 23 million marks
+    assert (ngram_score.stored_levels(bits, hashes[:200_000]) >= 0).all()
+    assert (ngram_score.stored_levels(bits, hashes[:200_000] + np.uint64(1)) >= 0).mean() < 0.01
+
+
+def test_scores_do_not_depend_on_the_number_of_segments_or_pieces(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    chance = random.Random(6)
+    rows = [(i, " ".join(f"w{int(chance.paretovariate(0.6)) % 900}" for _ in range(50))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    scores = lambda: {r["doc_id"]: r["score"] for r in ngram_score.score(docs, F.col("doc_id") % 5 == 1).collect()}
+    few = scores()
+    monkeypatch.setattr(ngram_score, "SEGMENT_CHARACTERS", 600)
+    monkeypatch.setattr(ngram_score, "COUNTED", 9000)
+    monkeypatch.setattr(ngram_score, "SCORED", 7000)
+    many = scores()
+    # the filter's few wrong answers differ
+    assert len(few) == 200 and sum(abs(few[k] - many[k]) < 1e-6 for k in few) > 150
+    assert all(abs(few[k] / many[k] - 1) < 0.02 for k in few)
 
 
 def test_base_scores_match_their_formula_and_the_model_beats_them(spark):

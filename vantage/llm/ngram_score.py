@@ -1,10 +1,15 @@
 """Language-model scores from n-gram counts in a log-frequency Bloom filter.
 
-Word and word-pair counts sit in one Bloom filter of fixed size: a count is
-rounded down to a power of :data:`BASE`, and its exponent is stored as a series
-of marks.  Asking for one mark after the other until one is missing gives the
-count back.  A word's probability mixes its share of all words with its share
-of those that followed the word before it.
+Word and word-pair counts sit in a Bloom filter: a count is rounded down to a
+power of :data:`BASE`, and its exponent is stored as a series of marks.  Asking
+for one mark after the other until one is missing gives the count back.  A
+word's probability mixes its share of all words with its share of those that
+followed the word before it.
+
+The filter is cut into segments by the n-grams' hashes.  Each is as large as its
+n-grams need, so none is left out, and no task holds more than one segment:
+texts send their n-grams to the segments and get the counts back, packed as one
+block of numbers for each piece of text and segment.
 
 Probabilities are over the words of the learning texts and one more outcome, an
 unknown word, as in the add-one-half baseline that the score can be held against.
@@ -18,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +33,14 @@ from vantage.session import materialize
 BASE, STRIDE = 1.1, 12
 #: Weight of the word before in a word's probability.
 PAIR_WEIGHT = 0.4
-#: Bits of the filter (32 MB), bits set for each mark, and marks that keep wrong answers under one in a hundred.
-BITS, HASHES, SEGMENTS = 2**28, 4, 64
-CAPACITY = BITS // 12
-#: Most frequent words, whose exact counts every worker has.
-COMMON_WORDS = 250_000
-#: N-grams of a segment that are marked in one go.
-CHUNK = 1_000_000
+#: Bits of the filter for each mark at least, and bits set for each; they keep wrong answers under one in a hundred.
+MARK_BITS, HASHES = 12, 4
+#: Bits of a segment's filter at least; with few n-grams wrong answers are rarer still.
+LEAST_BITS = 2**22
+#: Segments at least, and characters of text for each segment at most.
+SEGMENTS, SEGMENT_CHARACTERS = 64, 2**25
+#: Characters of text worked on at once when counting and when scoring.
+COUNTED, SCORED = 8_000_000, 2_500_000
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -77,90 +84,94 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pair_hashes(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash before each one, and a hash of both together; texts begin after an end."""
+    """The hash before each one, and a 48-bit hash of both together; texts begin after an end."""
     before = np.roll(hashes, 1)
     before[np.cumsum(counts) - counts] = END
-    return before, _mix(before * _A + hashes)
+    return before, _mix(before * _A + hashes) & ~np.uint64(0xFFFF)
 
 
 def exponent(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log(np.maximum(counts, 1)) / math.log(BASE) + 1e-9).astype(np.int64)
 
 
-def _marks(hashes: np.ndarray, kind: int, number: int) -> Iterator[np.ndarray]:
-    """The bits of a mark, one after the other; an n-gram's all lie in the segment that its hash chooses."""
-    inside = np.uint64(BITS // SEGMENTS)
+def _marks(hashes: np.ndarray, kind: int, number: int, size: int) -> Iterator[np.ndarray]:
+    """The bits of a mark in a filter of ``size`` bits, one after the other."""
+    inside = np.uint64(size - 1)
     mark = _mix(hashes ^ np.uint64((2 * number + kind + 1) * 0x9E3779B9))
     step = (mark >> np.uint64(32)) | np.uint64(1)
-    start = (hashes & np.uint64(SEGMENTS - 1)) * inside
     for _ in range(HASHES):
-        yield start + (mark & (inside - np.uint64(1)))
+        yield mark & inside
         mark = mark + step
 
 
-def marked_bits(hashes: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
-    """All bits that n-grams with these counts set."""
+def make_filter(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The packed bits of a filter that holds all n-grams with these counts."""
     level = exponent(counts)
+    marks = int((level // STRIDE + level % STRIDE + 1).sum())
+    size = 1 << math.ceil(math.log2(max(LEAST_BITS, MARK_BITS * marks)))
+    bits = np.zeros(size, bool)
     for kind, most in ((0, level // STRIDE), (1, level % STRIDE)):
         for number in range(kind, int(most.max(initial=-1)) + 1):
-            yield from _marks(hashes[most >= number], kind, number)
+            for at in _marks(hashes[most >= number], kind, number, size):
+                bits[at] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def _having(bits: np.ndarray, hashes: np.ndarray, asked: np.ndarray, kind: int, number: int) -> np.ndarray:
+    """Those of the ``asked`` places whose n-gram has a mark."""
+    mine, left = hashes[asked], np.arange(len(asked))
+    for i in range(HASHES):  # most that lack a mark lack its first bit
+        at = next(x for j, x in enumerate(_marks(mine[left], kind, number, 8 * len(bits))) if j == i)
+        left = left[(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+    return asked[left]
+
+
+def stored_levels(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Exponent of each n-gram's count, -1 if it is not in the filter."""
+    level = np.full(len(hashes), -1, np.int16)
+    asked = np.arange(len(hashes))
+    number = 0
+    while len(asked):
+        asked = _having(bits, hashes, asked, 0, number)
+        level[asked] = number * STRIDE
+        number += 1
+    asked = np.flatnonzero(level >= 0)
+    for number in range(1, STRIDE):
+        asked = _having(bits, hashes, asked, 1, number)
+        level[asked] += 1
+    return level
+
+
+def level_counts(level: np.ndarray) -> np.ndarray:
+    """The middle of the counts that are stored as each exponent, 0 for -1."""
+    level = level.astype(np.float64)
+    low, high = np.ceil(BASE**level - 1e-6), np.ceil(BASE ** (level + 1.0) - 1e-6) - 1
+    return np.where(level >= 0, (low + np.maximum(low, high)) / 2, 0.0)
 
 
 @dataclass
-class Model:
-    """The filter with the few totals that smoothing needs."""
+class Totals:
+    """What smoothing needs to know of the learning texts: words, distinct words, and words seen once."""
 
-    bits: np.ndarray
     tokens: int
     words: int
     singles: int
 
-    def _having(self, hashes: np.ndarray, asked: np.ndarray, kind: int, number: int) -> np.ndarray:
-        """Those of the ``asked`` places whose n-gram has a mark."""
-        mine, left = hashes[asked], np.arange(len(asked))
-        for i in range(HASHES):  # most that lack a mark lack its first bit
-            at = next(x for j, x in enumerate(_marks(mine[left], kind, number)) if j == i)
-            left = left[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0]
-        return asked[left]
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Count of each n-gram to the nearest stored step, 0 if it is not in the filter."""
-        level = np.full(len(hashes), -1, np.int64)
-        asked = np.arange(len(hashes))
-        number = 0
-        while len(asked):
-            asked = self._having(hashes, asked, 0, number)
-            level[asked] = number * STRIDE
-            number += 1
-        asked = np.flatnonzero(level >= 0)
-        for number in range(1, STRIDE):
-            asked = self._having(hashes, asked, 1, number)
-            level[asked] += 1
-        low, high = np.ceil(BASE**level - 1e-6), np.ceil(BASE ** (level + 1.0) - 1e-6) - 1
-        return np.where(level >= 0, (low + np.maximum(low, high)) / 2, 0.0)
-
-    def single(self, count: float | np.ndarray) -> float | np.ndarray:
+    def single(self, count: np.ndarray) -> np.ndarray:
         """Probability of a word by its count alone; words seen once tell how often new ones come."""
         new = (self.singles + 0.5) / (self.tokens + 1)
-        return np.where(np.asarray(count) > 0, (1 - new) * count / max(1, self.tokens), new)
-
-    def score(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each word's probability, and whether the filter lacks the word.
-
-        What a lacking word scores, by its count alone, is left to the caller.
-        """
-        before, pairs = pair_hashes(hashes, counts)
-        asked, where = np.unique(hashes, return_inverse=True)
-        own = self.counts(asked)
-        mine = own[where]
-        # the word before is a word of the same text or an end, so its count is known
-        context = np.roll(mine, 1)
-        context[np.cumsum(counts) - counts] = own[0]
-        single = self.single(own)[where]
-        together = np.minimum(self.counts(pairs), np.minimum(mine, context))
+        return np.where(count > 0, (1 - new) * count / max(1, self.tokens), new)
+
+    def score(self, mine: np.ndarray, context: np.ndarray, together: np.ndarray) -> np.ndarray:
+        """log10 of words' probabilities by the counts of each, of the one before, and of both together."""
+        single = self.single(mine)
+        together = np.minimum(together, np.minimum(mine, context))
         share = np.where(context > 0, together / np.maximum(context, 1), single)
-        found = np.log10((1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * share)
-        return np.where(mine == 0, 0.0, found), mine == 0
+        return np.log10(np.where(mine > 0, (1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * share, single))
+
+    def base(self, count: np.ndarray) -> np.ndarray:
+        """log10 of words' probabilities by exact counts with one half added."""
+        return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
 
 
 def _chunks(texts: list[str | None], size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -174,59 +185,143 @@ def _chunks(texts: list[str | None], size: int) -> Iterator[tuple[int, int, np.n
         yield begin, at, *word_hashes(texts[begin:at])
 
 
-def count_ngrams(docs: DataFrame, text: str) -> DataFrame:
-    """``size``, ``hash`` and ``n`` of all words (size 1) and of the pairs of words that occur more than once."""
+def _cuts(hashes: np.ndarray, segments: int) -> np.ndarray:
+    """Where each segment begins in sorted hashes; their first bits choose it."""
+    firsts = np.arange(1, segments, dtype=np.uint64) << np.uint64(65 - segments.bit_length())
+    return np.concatenate([[0], np.searchsorted(hashes, firsts), [len(hashes)]])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers with all their first bytes before all second ones, which compresses far better."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(block: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(block, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _packed_hashes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes by their distances."""
+    return _packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _dealt(values: np.ndarray, cuts: np.ndarray, pack=_packed) -> list[bytes]:
+    return [pack(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _joined(blocks: pd.Series, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(b, kind) for b in blocks)])
+
+
+def _joined_hashes(blocks: pd.Series | list[bytes]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(_unpacked(b, np.uint64)) for b in blocks)])
+
+
+def _added(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash once, with the sum of its counts."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    firsts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)])
+    return hashes[firsts], np.add.reduceat(counts[order].astype(np.int64), firsts) if len(firsts) else np.zeros(0, np.int64)
+
+
+def learn(docs: DataFrame, text: str, segments: int) -> DataFrame:
+    """The filter of all words and repeated word pairs of ``docs``, a row for each segment that has any.
+
+    ``bits`` is the segment's part of the filter; ``words`` and ``counts`` are
+    its words' hashes and exact counts, with their sums ``tokens`` and
+    ``singles``.
+    """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for _, _, hashes, counts in _chunks(pdf["text"].tolist(), 8 * CHUNK):
-                for size, some in ((1, hashes), (2, pair_hashes(hashes, counts)[1])):
+            for _, _, hashes, counts in _chunks(pdf["text"].tolist(), COUNTED):
+                found: dict[str, object] = {"segment": np.arange(segments)}
+                for name, some in (("words", hashes), ("pairs", pair_hashes(hashes, counts)[1])):
                     each, n = np.unique(some, return_counts=True)
-                    yield pd.DataFrame({"size": np.int32(size), "hash": each.view(np.int64), "n": n})
+                    cuts = _cuts(each, segments)
+                    found |= {name: _dealt(each, cuts, _packed_hashes), f"n_{name}": _dealt(n.astype(np.uint32), cuts)}
+                rows = pd.DataFrame(found)
+                yield rows[(rows["words"].str.len() > 0) | (rows["pairs"].str.len() > 0)]
+
+    def built(pdf: pd.DataFrame) -> pd.DataFrame:
+        words, n = _added(_joined_hashes(pdf["words"]), _joined(pdf["n_words"], np.uint32))
+        pairs, m = _added(_joined_hashes(pdf["pairs"]), _joined(pdf["n_pairs"], np.uint32))
+        pairs, m = pairs[m > 1], m[m > 1]
+        bits = make_filter(np.concatenate([words, pairs]), np.concatenate([n, m]))
+        return pd.DataFrame({
+            "segment": pdf["segment"].iloc[:1], "bits": [bits.tobytes()], "words": [_packed_hashes(words)], "counts": [_packed(n)],
+            "tokens": [int(n.sum())], "n_words": [len(n)], "singles": [int((n == 1).sum())],
+        })
+
+    return (
+        docs.select(F.col(text).alias("text"))
+        .mapInPandas(counted, "segment int, words binary, n_words binary, pairs binary, n_pairs binary")
+        .groupBy("segment")
+        .applyInPandas(built, "segment int, bits binary, words binary, counts binary, tokens long, n_words long, singles long")
+    )
+
 
-    rows = docs.select(F.col(text).alias("text")).mapInPandas(counted, "size int, hash long, n long")
-    return rows.groupBy("size", "hash").agg(F.sum("n").alias("n")).where("size = 1 or n > 1")
+#: Columns of what pieces of text send to the segments and get back.
+PIECES = (
+    "segment int, words binary, pairs binary, piece long, place binary, "
+    "keys array<string>, held_out array<boolean>, n_tokens array<long>"
+)
 
 
-def learn(grams: DataFrame) -> Model:
-    """The filter for counted n-grams (:func:`count_ngrams`).
+def _ask(docs: DataFrame, segments: int) -> DataFrame:
+    """The n-grams of each piece of ``docs``, a row for each segment, and a row with the piece's layout.
 
-    Its size is fixed.  If the counts of all n-grams do not fit, the rarest are
-    left out, those below the smallest count from which on all fit.
+    Layouts have segments below 0, a few for all pieces, and no ``pairs``.
     """
-    about = grams.where("size = 1").agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    level = F.floor(F.log("n") / math.log(BASE) + 1e-9)
-    sizes = grams.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect()
-    marks, lowest = 0, 0
-    for row in sizes:
-        marks += row["n"] * (row["level"] // STRIDE + row["level"] % STRIDE + 1)
-        if marks > CAPACITY:
-            lowest = row["level"] + 1
-            break
-
-    def segment(pdf: pd.DataFrame) -> pd.DataFrame:
-        inside = BITS // SEGMENTS
-        number = int(pdf["segment"].iloc[0])
-        bits = np.zeros(inside, np.uint8)
-        for at in range(0, len(pdf), CHUNK):
-            part = pdf.iloc[at : at + CHUNK]
-            for at_bits in marked_bits(part["hash"].to_numpy(np.int64).view(np.uint64), part["n"].to_numpy()):
-                bits[at_bits - np.uint64(number * inside)] = 1
-        return pd.DataFrame({"segment": [number], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    segments = (
-        grams.where(level >= lowest)
-        # the remainder of the unsigned hash, which is that of its low bits
-        .withColumn("segment", F.col("hash").bitwiseAND(F.lit(SEGMENTS - 1)))
-        .groupBy("segment")
-        .applyInPandas(segment, "segment long, bits binary")
-        .collect()  # the filter's fixed size
-    )
-    bits = np.zeros(BITS // 8, np.uint8)
-    size = BITS // 8 // SEGMENTS
-    for row in segments:
-        bits[row["segment"] * size : (row["segment"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    return Model(bits, int(about[0] or 0), int(about[1] or 0), int(about[2] or 0))
+
+    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        piece = TaskContext.get().partitionId() << 32
+        for pdf in batches:
+            for begin, end, hashes, counts in _chunks(pdf["text"].tolist(), SCORED):
+                words, place = np.unique(hashes, return_inverse=True)
+                pairs = np.unique(pair_hashes(hashes, counts)[1])
+                rows = pd.DataFrame({
+                    "segment": np.arange(segments),
+                    "words": _dealt(words, _cuts(words, segments), _packed_hashes),
+                    "pairs": _dealt(pairs, _cuts(pairs, segments), _packed_hashes),
+                })
+                rows = rows[(rows["words"].str.len() > 0) | (rows["pairs"].str.len() > 0)]
+                yield rows.assign(piece=piece, place=None, keys=None, held_out=None, n_tokens=None)
+                yield pd.DataFrame({
+                    "segment": [-1 - (piece + (piece >> 32)) % segments], "words": [_packed_hashes(words)], "pairs": [None], "piece": [piece],
+                    "place": [_packed(place.astype(np.uint32))], "keys": [pdf["key"].iloc[begin:end].tolist()],
+                    "held_out": [pdf["held_out"].iloc[begin:end].tolist()], "n_tokens": [counts],
+                })
+                piece += 1
+
+    return docs.mapInPandas(asked, PIECES)
+
+
+def _answer(asked: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """Stored exponents of the n-grams that the texts ask one segment for, and exact counts of the words.
+
+    Layouts pass as they are.
+    """
+    if asked.empty or asked["segment"].iloc[0] < 0:
+        return asked.assign(exact=None)
+    found = asked.copy()
+    for name in ("words", "pairs"):
+        hashes = _joined_hashes(asked[name])
+        ends = np.cumsum([0, *(asked[name].str.len() // 8)])
+        levels = np.full(len(hashes), -1, np.int16)
+        if len(model):
+            levels = stored_levels(np.frombuffer(model["bits"].iloc[0], np.uint8), hashes)
+        found[name] = _dealt(levels, ends)
+        if name == "words":
+            exact = np.zeros(len(hashes), np.int64)
+            known = _joined_hashes(model["words"])
+            if len(known):
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                exact = np.where(known[at] == hashes, _joined(model["counts"], np.int64)[at], 0)
+            found["exact"] = _dealt(exact, ends)
+    return found
 
 
 def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -239,58 +334,48 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc
     Rows may repeat and keys may be null.  If nothing is left to learn from, all
     tokens are unknown.
     """
-    spark = docs.sparkSession
-    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    grams = materialize(count_ngrams(source.where("not held_out"), "text"))
-    words = grams.where("size = 1").select("hash", "n")
-    model = learn(grams)
-    total = model.tokens + 0.5 * (model.words + 1)
-    common = words.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).toPandas().sort_values("hash")
-    base_scores = np.log10((common["n"].to_numpy(np.float64) + 0.5) / total)
-    shared = spark.sparkContext.broadcast((model, common["hash"].to_numpy(np.int64), base_scores))
-
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, common, base_scores = shared.value
-        for pdf in batches:
-            for begin, end, hashes, counts in _chunks(pdf["text"].tolist(), 2_500_000):
-                found, lacking = model.score(hashes, counts)
-                signed = hashes.view(np.int64)
-                place = np.minimum(np.searchsorted(common, signed), max(0, len(common) - 1))
-                is_common = common[place] == signed if len(common) else np.zeros(len(signed), bool)
-                base = np.where(is_common, base_scores[place], 0.0) if len(common) else np.zeros(len(signed))
-                rest = lacking | ~is_common
-                starts = np.cumsum(counts) - counts
-                cuts = np.cumsum(np.add.reduceat(rest.astype(np.int64), starts))[:-1]
-                yield pd.DataFrame({
-                    "key": pdf["key"].iloc[begin:end].to_numpy(), "held_out": pdf["held_out"].iloc[begin:end].to_numpy(),
-                    "n_tokens": counts,
-                    "base": np.add.reduceat(np.where(rest, 0.0, base), starts),
-                    "score": np.add.reduceat(found, starts),
-                    "rest": np.split(signed[rest], cuts),
-                    "lacking": np.split(lacking[rest], cuts),
-                })
-
-    kind = source.schema["key"].dataType.simpleString()
-    done = materialize(
-        source.mapInPandas(scored, f"key {kind}, held_out boolean, n_tokens long, base double, score double, rest array<long>, lacking array<boolean>")
-        .withColumn("row", F.monotonically_increasing_id())
+    source = docs.select(
+        F.col(key).cast("string").alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")
     )
-    each = done.select("row", F.explode(F.arrays_zip("rest", "lacking")).alias("r")).select(
-        "row", F.col("r.rest").alias("hash"), "r.lacking"
-    )
-    new = float(model.single(0.0))
-    alone = F.log10(F.coalesce(F.col("n") * ((1 - new) / max(1, model.tokens)), F.lit(new)))
-    looked_up = each.join(words, "hash", "left").groupBy("row").agg(
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total))).alias("others"),
-        F.sum(F.when(F.col("lacking"), alone)).alias("more"),
-        F.count("n").alias("found"),
+    characters = source.agg(F.sum(F.length("text"))).first()[0] or 0
+    segments = max(SEGMENTS, 1 << math.ceil(math.log2(max(1, characters / SEGMENT_CHARACTERS))))
+    model = materialize(learn(source.where("not held_out"), "text", segments))
+    totals = Totals(*(int(x or 0) for x in model.agg(F.sum("tokens"), F.sum("n_words"), F.sum("singles")).first()))
+
+    def scored(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("segment")  # the layout, then the answers in the order of the sorted hashes
+        piece, answers = rows.iloc[0], rows.iloc[1:]
+        place, counts = _unpacked(piece["place"], np.uint32), np.asarray(piece["n_tokens"], np.int64)
+        hashes = _joined_hashes([piece["words"]])[place]
+        starts = np.cumsum(counts) - counts
+        own = level_counts(_joined(answers["words"], np.int16))
+        exact = _joined(answers["exact"], np.int64)[place]
+        mine = own[place]
+        # the word before is a word of the same text or an end, whose hash is the smallest
+        context = np.roll(mine, 1)
+        context[starts] = own[0]
+        pair = np.unique(pair_hashes(hashes, counts)[1], return_inverse=True)[1]
+        together = level_counts(_joined(answers["pairs"], np.int16))[pair]
+        return pd.DataFrame({
+            "key": piece["keys"], "held_out": piece["held_out"], "n_tokens": counts,
+            "n_known": np.add.reduceat((exact > 0).astype(np.int64), starts),
+            "base_score": np.add.reduceat(totals.base(exact), starts),
+            "score": np.add.reduceat(totals.score(mine, context, together), starts),
+        })
+
+    found = (
+        _ask(source, segments).groupBy("segment")
+        .cogroup(model.select("segment", "bits", "words", "counts").groupBy("segment"))
+        .applyInPandas(_answer, f"{PIECES}, exact binary")
+        .groupBy("piece")
+        .applyInPandas(scored, "key string, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     )
-    return done.join(looked_up, "row", "left").select(
-        F.col("key").alias(key),
+    return found.select(
+        F.col("key").cast(docs.select(key).schema[0].dataType).alias(key),
         "held_out",
         "n_tokens",
-        (F.col("n_tokens") - F.size("rest") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("others", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
+        "n_known",
+        F.lit(totals.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
     )
