@@ -116,6 +116,16 @@ def test_scores_do_not_depend_on_the_number_of_segments_or_pieces(spark, monkeyp
     assert all(abs(few[k] / many[k] - 1) < 0.02 for k in few)
 
 
+def test_pairs_seen_once_count(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(i, f"a{i} b{i} c{i} d{i}") for i in range(40)]
+    rows += [(100 + i, f"a{i} b{i} c{i} d{i}") for i in range(20)] + [(200 + i, f"d{i} c{i} b{i} a{i}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in ngram_score.score(docs, F.col("doc_id") >= 100).collect()}
+    assert sum(found[100 + i] > found[200 + i] + 3 for i in range(20)) >= 18
+
+
 def test_base_scores_match_their_formula_and_the_model_beats_them(spark):
     chance = random.Random(5)
     names = ["lake", "hill", "Wood", "stone", "été", "rain", "wind", "bird"]

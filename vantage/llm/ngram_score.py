@@ -227,7 +227,7 @@ def _added(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def learn(docs: DataFrame, text: str, segments: int) -> DataFrame:
-    """The filter of all words and repeated word pairs of ``docs``, a row for each segment that has any.
+    """The filter of all words and word pairs of ``docs``, a row for each segment that has any.
 
     ``bits`` is the segment's part of the filter; ``words`` and ``counts`` are
     its words' hashes and exact counts, with their sums ``tokens`` and
@@ -248,7 +248,6 @@ def learn(docs: DataFrame, text: str, segments: int) -> DataFrame:
     def built(pdf: pd.DataFrame) -> pd.DataFrame:
         words, n = _added(_joined_hashes(pdf["words"]), _joined(pdf["n_words"], np.uint32))
         pairs, m = _added(_joined_hashes(pdf["pairs"]), _joined(pdf["n_pairs"], np.uint32))
-        pairs, m = pairs[m > 1], m[m > 1]
         bits = make_filter(np.concatenate([words, pairs]), np.concatenate([n, m]))
         return pd.DataFrame({
             "segment": pdf["segment"].iloc[:1], "bits": [bits.tobytes()], "words": [_packed_hashes(words)], "counts": [_packed(n)],
