@@ -82,6 +82,22 @@ def test_mixing_meets_target_shares(spark):
     assert mixing.mix(docs.where("false")).count() == 0
 
 
+def test_rare_domains_get_their_weight(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LEARNING_DOCUMENTS", 20)
+    chance = random.Random(8)
+    words = {d: [f"{d}{c}" for c in "abcdefghij"] for d in ("north", "south", "islet")}
+    rows = [(" ".join(chance.choices(words[d], k=30)), d) for d in ["north"] * 1500 + ["south"] * 500 + ["islet"] * 2]
+    rows += [("same words each time", "copied")] * 60 + [("", "wordless")]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    weights = {"north": 0.5, "south": 0.3, "islet": 0.1, "copied": 0.1}
+    mixed = mixing.mix(docs, weights=weights).collect()
+    totals = {d: sum(r["rate"] * r["tokens"] * r["shares"][d] for r in mixed) for d in weights}
+    assert set(mixed[0]["shares"]) == set(weights)
+    assert totals == pytest.approx({d: w * sum(totals.values()) for d, w in weights.items()}, rel=0.01)
+    with pytest.raises(ValueError, match="nowhere"):
+        mixing.mix(docs, weights={"north": 0.5, "nowhere": 0.5})
+
+
 def test_counts_come_back_from_the_filter(spark):
     hashes = np.random.default_rng(1).integers(0, 2**63, 4000, dtype=np.uint64)
     counts = np.random.default_rng(2).integers(1, 100_000, 4000)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vantage.session import materialize
 
-#: Labelled documents that the classifier is fitted on, chosen by a hash of their text.
+#: Labelled documents of each domain that the classifier is fitted on at most, about; chosen by a hash of their text.
 LEARNING_DOCUMENTS = 10_000
 #: Buckets that words are hashed to.
 BUCKETS = 2048
@@ -38,12 +38,18 @@ def _words(text: Column) -> Column:
 def learn(docs: DataFrame, domain: str, text: str = "text") -> tuple[list[str], list[list[float]]]:
     """Domains, and for every word bucket the log-likelihood of each domain.
 
-    Fitted on about :data:`LEARNING_DOCUMENTS` of the documents whose ``domain``
-    is not null.  Domains count alike, whatever their size.
+    The domains are all those of documents with words.  Each is fitted on up to
+    about :data:`LEARNING_DOCUMENTS` of its different texts, at least on one,
+    and counts alike, whatever its size.
     """
-    labelled = docs.where(F.col(domain).isNotNull()).select(F.col(domain).cast("string").alias("domain"), F.col(text).alias("text"))
-    share = min(1.0, LEARNING_DOCUMENTS / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = docs.where(F.col(domain).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(domain).cast("string").alias("domain"),
+        F.col(text).alias("text"),
+        F.pmod(F.xxhash64(text, F.lit(7)), F.lit(2**40)).alias("place"),
+    )
+    reach = F.greatest(F.min("place"), (F.lit(2.0**40) * LEARNING_DOCUMENTS / F.count("*")).cast("long"))
+    sizes = labelled.groupBy("domain").agg(reach.alias("reach"))
+    chosen = labelled.join(F.broadcast(sizes), "domain").where("place <= reach").select("domain", "text").distinct()
     counts = (
         chosen.select("domain", F.explode(_words(F.col("text"))).alias("bucket"))
         .groupBy("domain", "bucket")
@@ -140,8 +146,9 @@ def mix(
 ) -> DataFrame:
     """``docs`` with ``tokens`` (words), ``shares`` (by domain), ``rate`` and ``copies``.
 
-    ``weights`` are the wanted shares of the domains' tokens; without them the
-    small domains are raised gently.  The total is chosen so that the largest
+    ``weights`` are the wanted shares of the domains' tokens, and may only name
+    domains that have documents with words; without them the small domains are
+    raised gently.  The total is chosen so that the largest
     shortfall is filled by repeating documents rather than by leaving others
     out; ``least`` is the smallest rate.  ``copies`` is the rate rounded up or
     down by a hash of the text, so that it is met on average and repeated rows
@@ -152,6 +159,8 @@ def mix(
     if not domains:
         none = F.create_map().cast("map<string,double>")
         return docs.withColumns({"tokens": F.size(_words(F.col(text))).cast("long"), "shares": none, "rate": F.lit(1.0), "copies": F.lit(1)})
+    if missing := sorted(d for d, w in (weights or {}).items() if w and d not in domains):
+        raise ValueError(f"no documents with words in domains {missing}")
     marked = materialize(
         docs.withColumn("__words", _words(F.col(text)))
         .withColumns({"tokens": F.size("__words").cast("long"), "shares": posteriors(F.col("__words"), likelihoods)})
