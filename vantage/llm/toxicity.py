@@ -23,7 +23,7 @@ from vantage.session import discard, materialize
 
 #: Labelled documents that the lexicon is learned from, chosen by a hash of the id.
 LEARNING_DOCUMENTS = 12_000
-#: Terms in the lexicon at most; they are the strongest ones.
+#: Terms in the lexicon at most, without the words that its stems begin; they are the strongest ones.
 LEXICON_TERMS = 300
 #: Lengths of word beginnings that can be terms.
 STEM_LENGTHS = (4, 5, 6)
@@ -214,7 +214,8 @@ def learn_terms(texts: DataFrame) -> list[Term]:
     """The lexicon of labelled texts (columns ``text``, ``toxic``), by a bound on chance.
 
     A term is taken if the share of toxic documents among those that hold it
-    could not come about by chance even once among all terms.
+    could not come about by chance even once among all terms.  A stem is joined
+    by the toxic words that it begins, as only whole words are found misspelled.
     """
     total = texts.agg(F.count("*"), F.sum("toxic")).first()
     if not total[1] or total[1] == total[0]:
@@ -249,7 +250,6 @@ def learn_terms(texts: DataFrame) -> list[Term]:
         .limit(20 * LEXICON_TERMS)
         .collect()
     )
-    discard(counted)
     chosen: dict[str, Term] = {}
     # of words and beginnings that explain the same documents, the longest beginning is the most exact
     strong.sort(key=lambda r: (-round(r.strength, 1), -len(r.term), r.term))
@@ -259,7 +259,13 @@ def learn_terms(texts: DataFrame) -> list[Term]:
             text.startswith(t) if chosen[t].stem else stem and t.startswith(text) for t in chosen
         ):
             chosen[text] = Term(text, stem, (row.toxic + 0.5) / (row.n + 1))
-    return list(chosen.values())
+    stems = [t for t, term in chosen.items() if term.stem]
+    begun = F.lit(False)
+    for n in STEM_LENGTHS:  # a term's first character is its mark
+        begun |= F.substring("term", 2, n).isin([s for s in stems if len(s) == n])
+    whole = counted.where(F.col("term").startswith("0") & (F.length("term") > FUZZY_LENGTH) & (share > 0.5) & begun).collect()
+    discard(counted)
+    return [*chosen.values(), *(Term(r.term[1:], False, (r.toxic + 0.5) / (r.n + 1)) for r in whole)]
 
 
 def _without_copies(texts: DataFrame) -> DataFrame:
