@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vantage.llm.ngram_score import pair_hashes, word_hashes
 from vantage.session import discard, materialize
 
 #: Labelled documents that the lexicon is learned from, chosen by a hash of the id.
@@ -29,6 +30,8 @@ LEXICON_TERMS = 300
 STEM_LENGTHS = (4, 5, 6)
 #: Words from this length on are also found with one character changed, added or missing.
 FUZZY_LENGTH = 5
+#: Signatures by which near copies among the learning texts are found.
+SIGNATURES = 6
 #: Characters looked at on either side of a hit.
 WINDOW = 60
 #: What remains of a hit's weight inside quotation marks, and after a word that reports speech.
@@ -271,19 +274,29 @@ def learn_terms(texts: DataFrame) -> list[Term]:
 def _without_copies(texts: DataFrame) -> DataFrame:
     """One of each group of near copies, as copies of one text would make all its words look telling.
 
-    Texts are the same if the smallest hash of their longer words agrees, which
-    near copies do with the share of words they have in common; three such
-    hashes leave few of them.
+    Each of a text's :data:`SIGNATURES` condenses the smallest of its word pairs
+    by four hashes.  Near copies agree in one of them at least; texts that share
+    a few words or phrases hardly ever do.
     """
-    longer = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 7)
 
-    def smallest(seed: int):
-        return F.array_min(F.transform(longer, lambda w: F.xxhash64(w, F.lit(seed))))
-
-    hashed = [smallest(i) for i in range(3)]
-    marked = texts.withColumns({f"__{i}": F.coalesce(h, F.xxhash64("text")) for i, h in enumerate(hashed)})
-    for i in range(3):
-        marked = marked.dropDuplicates([f"__{i}", "toxic"])
+    @F.pandas_udf("array<long>")
+    def signed(some: pd.Series) -> pd.Series:
+        found = []
+        for at in range(0, len(some), 500):
+            hashes, counts = word_hashes(some.iloc[at : at + 500].tolist())
+            pairs, starts = pair_hashes(hashes, counts)[1], np.cumsum(counts) - counts
+            chance = np.random.default_rng(0)
+            signatures = np.zeros((len(counts), SIGNATURES), np.uint64)
+            for i in range(4 * SIGNATURES):
+                factor = chance.integers(2**63, dtype=np.uint64) | np.uint64(1)
+                smallest = np.minimum.reduceat((pairs ^ (pairs >> np.uint64(29))) * factor, starts)
+                signatures[:, i // 4] = signatures[:, i // 4] * np.uint64(0x9E3779B97F4A7C15) + smallest
+            found += list(signatures.view(np.int64))
+        return pd.Series(found, dtype=object)
+
+    marked = texts.withColumn("__signatures", signed("text"))
+    for i in range(SIGNATURES):
+        marked = marked.withColumn("__one", F.col("__signatures")[i]).dropDuplicates(["__one", "toxic"])
     return marked.select(*texts.columns)
 
 
