@@ -221,3 +221,18 @@ def test_nearest_vectors_are_found_with_exact_scores(spark):
             total += 4
     assert hits / total >= 0.9
     assert vector_search.nearest(frame.where("false"), F.lit(True)).count() == 0
+
+
+def test_copies_of_one_vector_are_found_from_both_sides(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(vector_search, "CURVES", 1)
+    chance = np.random.default_rng(9)
+    hot = chance.normal(size=8)
+    unit = lambda v: (v / np.linalg.norm(v)).tolist()
+    rows = [(i, unit(v)) for i, v in enumerate(chance.normal(size=(400, 8)))]
+    rows += [(1000 + i, unit(hot)) for i in range(200)]
+    rows += [(2000 + i, unit(hot + 0.003 * chance.normal(size=8))) for i in range(40)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = vector_search.nearest(frame, F.col("vec_id") >= 2000, k=60).where("vec_id between 1000 and 1999")
+    assert found.select("query_id").distinct().count() >= 36

@@ -87,7 +87,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
     )
     cuts = [i / RANGES for i in range(1, RANGES)]
     edges = placed.agg(*(F.percentile_approx(F.col("at")[c], cuts, 2000) for c in range(CURVES))).first()
-    edges = [sorted(e) if e else [0] * len(cuts) for e in edges]
+    # each edge once, so that the next number is always the next range with rows
+    edges = [sorted(set(e or [0])) for e in edges]
     row_parts = max(1, -(-total // (RANGES * TASK_ROWS)))
     query_parts = max(1, -(-asked * (2 * REACH + 1) // (RANGES * TASK_QUERIES)))
 
