@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage.llm import (
+    collocations,
     licenses,
     mixing,
     ngram_score,
     packing,
+    resampling,
     secret_scan,
+    sharding,
     simhash,
     toxicity,
     vector_dedup,
@@ -108,3 +111,23 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
 def training_order(spark: SparkSession, root: str) -> DataFrame:
     """All documents' tokens written in a shuffled training order, with the place of each 1024-token sequence."""
     return training_order_files.write(_table(spark, root, "documents").select("doc_id", "text"), length=1024, seed=1).drop("folder")
+
+
+def frequent_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of two to four words in each language, each seen 30 times or more."""
+    return collocations.collocations(_table(spark, root, "documents"), least=30, top=2000)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the tenth drawn by it."""
+    docs = _table(spark, root, "documents")
+    return resampling.draw(resampling.weigh(docs, _table(spark, root, "benchmark")), percent=10, least_words=20, seed=2024)
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document among 16 shards, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law")
+    )
+    return sharding.place(docs, "doc_id", shards=16).withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), 17))
