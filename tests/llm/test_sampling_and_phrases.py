@@ -179,6 +179,12 @@ def test_collocations_match_plain_counts(spark, monkeypatch, dense, block, row):
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 8, 80, 50)
 
 
+def test_packed_numbers_come_back():
+    for values in ([], [-1], [0, -1, 254, 255, 256], [2**40, 3], [-1, 2**62]):
+        block = collocations.pack(np.array(values, np.int64))
+        assert collocations.unpack(block).tolist() == values and collocations.packed_length(block) == len(values)
+
+
 def test_collocations_of_an_empty_table(spark):
     assert collocations.collocations(odd_documents(spark, ["a b"]).limit(0)).count() == 0
     assert collocations.collocations(odd_documents(spark, [None, "a b"])).count() == 0

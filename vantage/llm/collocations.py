@@ -32,7 +32,7 @@ from vantage.llm.wordstream import byte_table, pieces
 from vantage.session import discard, materialize
 
 #: Words of a block, over all its languages.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 #: Tiles in a row at least, and pairs in a tile on average at most.
 ROW, TILE = 16, 1 << 24
 #: Ids within a tile that are counted by direct address, on either side.
@@ -46,12 +46,20 @@ END = b"."
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers with all their first bytes before all second ones, which compresses far better."""
-    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers from -1 in as many bytes as the largest needs, all first bytes before all second ones."""
+    above = values.astype(np.int64) + 1
+    width = max(1, -(-int(above.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + above.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def packed_length(block: bytes) -> int:
+    return (len(block) - 1) // block[0]
 
 
 def unpack(block: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    values = np.zeros((packed_length(block), 8), np.uint8)
+    values[:, : block[0]] = np.frombuffer(block, np.uint8, offset=1).reshape(block[0], -1).T
+    return values.view(np.int64).ravel() - 1
 
 
 def _joined(column: pa.ChunkedArray) -> np.ndarray:
@@ -204,7 +212,7 @@ def _counted(sent: DataFrame, row: int, least: int) -> DataFrame:
             codes = often[0] * width + often[1]
             order = np.argsort(codes)
             sorted_codes = codes[order]
-            ends = np.cumsum([len(x.as_py()) // 8 for x in found["n"]])
+            ends = np.cumsum([packed_length(x.as_py()) for x in found["n"]])
             for block, l, r in zip(found["block"], np.split(left, ends[:-1]), np.split(right, ends[:-1])):
                 mine = l * width + r
                 at = np.minimum(np.searchsorted(sorted_codes, mine), len(codes) - 1)
