@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vantage import schemas
-from vantage.sources import raw, store
+from vantage.sources import csv_files, raw, store
+from vantage.sources.batches import BatchTable
 
 APP = "SK_ID_CURR long, TARGET long, AMT_INCOME_TOTAL double, AMT_CREDIT double, AMT_ANNUITY double, DAYS_EMPLOYED long, APPLICATION_DATE date"
 BUREAU = "SK_ID_CURR long, SK_ID_BUREAU long, CREDIT_ACTIVE string, DAYS_CREDIT_OVERDUE double, AMT_CREDIT_SUM double, AMT_CREDIT_SUM_DEBT double"
@@ -42,7 +43,7 @@ def test_csv_round_trip_keeps_rows_and_types(spark, scratch):
 def test_csv_scan_with_overrides_and_csv_ingest(spark, scratch):
     app, bureau, prev = raw_tables(spark)
     for name, df in (("application_train", app), ("bureau", bureau), ("previous_application", prev)):
-        raw.write_csv(df, f"{scratch}/csv/{name}")
+        csv_files.write(df, f"{scratch}/csv/{name}")
     scanned = raw.read_csv(spark, f"{scratch}/csv/application_train", {"TARGET": T.ShortType()})
     assert dict(scanned.dtypes)["TARGET"] == "smallint"
     assert dict(scanned.dtypes)["APPLICATION_DATE"] == "date"
@@ -124,3 +125,85 @@ def test_key_violations_found(spark):
     rows = [(1, dt.datetime(2024, 1, 1)), (1, dt.datetime(2024, 1, 1)), (None, dt.datetime(2024, 1, 1))]
     df = spark.createDataFrame(rows, "sk_id_curr long, feature_timestamp timestamp_ntz")
     assert store.key_problems(df).count() == 2
+
+
+ODD_TEXTS = [None, "", " a ", "a,b", 'a "quoted" word', '"', '""', "two\nlines", "a\rb", "c\r\nd", "\\", 'x\\"y', "#", " ", "\t", "NULL", "nan", "\n"]
+
+
+def test_csv_keeps_every_text(spark, scratch):
+    rows = list(enumerate(ODD_TEXTS))
+    csv_files.write(spark.createDataFrame(rows, "n long, t string").repartition(3), f"{scratch}/csv")
+    back = raw.read_csv(spark, f"{scratch}/csv")
+    assert back.dtypes == [("n", "bigint"), ("t", "string")]
+    assert sorted(map(tuple, back.collect())) == rows
+    with pytest.raises(ValueError):
+        csv_files.write(back.select("t"), f"{scratch}/one")
+
+
+@pytest.mark.parametrize(
+    "values, kind",
+    [
+        (["1", "+2", None, "-9223372036854775808"], "bigint"),
+        (["1", "2", "9223372036854775808"], "double"),
+        (["1"] * 50 + ["0.5"], "double"),
+        (["1e3", ".5", "7.", "NaN", "-Infinity"], "double"),
+        ([None, None], "double"),
+        (["1", ""], "string"),
+        (["1", " 2"], "string"),
+        (["1d"], "string"),
+        (["2024-02-29", None], "date"),
+        (["2024-02-30"], "string"),
+    ],
+)
+def test_column_types_come_from_all_values(spark, values, kind):
+    text = spark.createDataFrame([(v,) for v in values], "`a.b` string").repartition(4)
+    assert csv_files.find_types(text)["a.b"].simpleString() == kind
+
+
+def test_csv_ingest_counts_values_and_replaces_only_when_all_fit(spark, scratch):
+    d = dt.date(2024, 5, 1)
+    rows = [(1, 0.0, "a", d), (1, -0.0, "", None), (2, float("nan"), None, d), (2, float("nan"), "a", d)]
+    df = spark.createDataFrame(rows, "ID long, X double, T string, D date")
+    csv_files.write(df, f"{scratch}/good")
+    csv_files.write(df.withColumn("ID", F.lit("1.5")), f"{scratch}/bad")
+    overrides = {"id": T.LongType(), "D": T.DateType(), "ELSEWHERE": T.LongType()}
+    got = raw.ingest_csv(spark, {"t": f"{scratch}/good"}, f"{scratch}/typed", overrides)
+    assert [tuple(r) for r in got.collect()] == [
+        ("t", "ID", "bigint", 4, 0, 2), ("t", "X", "double", 4, 0, 2), ("t", "T", "string", 4, 1, 2), ("t", "D", "date", 4, 1, 1),
+    ]
+    with pytest.raises(Exception, match="does not fit"):
+        raw.ingest_csv(spark, {"t": f"{scratch}/bad"}, f"{scratch}/typed", overrides)
+    table = BatchTable(spark, f"{scratch}/typed/t")
+    assert table.read().count() == 4
+    raw.ingest_csv(spark, {"t": f"{scratch}/good"}, f"{scratch}/typed", overrides)
+    assert table.read().count() == 4 and table.latest().number == 2
+
+
+def test_a_write_that_stops_half_way_changes_nothing(spark, scratch):
+    table = BatchTable(spark, f"{scratch}/t")
+    rows = spark.range(10).withColumn("part", F.col("id") % 2)
+    assert table.append(rows, ("part",)) == 10
+    failing = spark.range(0, 4000, 1, 8).select(
+        "id", F.when(F.col("id") < 3900, F.col("id") % 2).otherwise(F.raise_error(F.lit("lost")).cast("long")).alias("part")
+    )
+    for write in (table.append, table.replace):
+        with pytest.raises(Exception, match="lost"):
+            write(failing, ("part",))
+        assert table.read().count() == 10 and table.latest().number == 1
+    assert table.append(rows.where("id > 100")) == 0 and table.latest().number == 1
+    assert table.append(rows.where("id > 7"), ("part",)) == 2 and table.read().where("part = 1").count() == 6
+    with pytest.raises(ValueError):
+        table.append(rows.select("id"))
+    assert table.replace(table.read().where("id = 3")) == 1 and [tuple(r) for r in table.read().collect()] == [(3, 1)]
+    table.replace(rows.where("id > 100"))
+    assert table.read().count() == 0 and table.latest().rows == 0
+
+
+def test_two_writers_cannot_make_the_same_commit(spark, scratch):
+    table = BatchTable(spark, f"{scratch}/t")
+    table.append(spark.range(3))
+    seen = table.latest()
+    table.append(spark.range(3))
+    with pytest.raises(RuntimeError):
+        table._commit(seen, seen.batches, spark.range(1).schema, None)
+    assert table.read().count() == 6

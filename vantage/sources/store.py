@@ -1,14 +1,14 @@
 """The snapshot store: one Parquet table per feature group, keyed on (entity, snapshot time).
 
-Layout: ``<root>/<table>/v00001/snapshot_date=.../part-*.parquet``.  Each
-table is a series of versions; readers use the newest committed one.  Appends
-add files to the current version (a new ``snapshot_date`` partition, nothing
-rewritten); a rewrite such as compaction writes the next version, so no plan
-ever overwrites a path it reads and readers never see a half-written table.
-Old versions stay until an operator removes them.
-
-Parquet has no keys or transactions, so keys are checked before every write
-and one writer per table is assumed.
+Layout: ``<root>/<table>/v00001/``, a series of versions, each a table of
+committed batches (:mod:`vantage.sources.batches`) partitioned by
+``snapshot_date``; readers use the newest committed version.  Appends add a
+batch to the current version; a rewrite such as compaction writes the next one,
+so no plan ever overwrites a path it reads and a write that fails half-way
+leaves the table as it was.  Old versions stay until an operator removes them.
+
+Parquet has no keys, so keys are checked before every write and one writer per
+table is assumed.
 """
 
 from __future__ import annotations
@@ -21,29 +21,18 @@ from pyspark.sql import types as T
 
 from vantage import schemas
 from vantage.operators import entities, features
-from vantage.sources.raw import write_counted
+from vantage.sources.batches import BatchTable
 
 KEY, TS = schemas.KEY, schemas.TS
 PARTITION = "snapshot_date"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _committed_versions(spark: SparkSession, table_root: str) -> list[str]:
-    fs, p = _fs(spark, table_root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(name)
-    return sorted(out)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    numbered = sorted((n for n in names if n.startswith("v") and n[1:].isdigit()), reverse=True)
+    return [n for n in numbered if BatchTable(spark, f"{table_root}/{n}").latest()]
 
 
 @dataclass
@@ -58,7 +47,7 @@ class SnapshotStore:
 
     def current_version(self, table: str) -> str | None:
         versions = _committed_versions(self.spark, self.table_root(table))
-        return versions[-1] if versions else None
+        return versions[0] if versions else None
 
     def next_version_path(self, table: str) -> str:
         cur = self.current_version(table)
@@ -71,16 +60,16 @@ class SnapshotStore:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
         return f"{self.table_root(table)}/{cur}"
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+    def current(self, table: str) -> BatchTable:
+        return BatchTable(self.spark, self.current_path(table))
+
+    def read(self, table: str) -> DataFrame:
         """The current version's rows, without the partition column."""
-        df = self.spark.read.parquet(self.current_path(table))
-        cols = [f.name for f in schema.fields] if schema is not None else [c for c in df.columns if c != PARTITION]
-        return df.select(*cols)
+        return self.current(table).read().drop(PARTITION)
 
     def read_group(self, group: schemas.FeatureGroup, as_of=None, with_partition: bool = False) -> DataFrame:
         """A feature history; with ``as_of``, only partitions on or before its date are listed."""
-        schema = T.StructType([*group.schema.fields, T.StructField(PARTITION, T.DateType())])
-        df = self.spark.read.schema(schema).parquet(self.current_path(group.table))
+        df = self.current(group.table).read()
         if as_of is not None:
             df = df.where(F.col(PARTITION) <= F.to_date(F.lit(as_of).cast("timestamp_ntz")))
         cols = [f.name for f in group.schema.fields] + ([PARTITION] if with_partition else [])
@@ -88,27 +77,22 @@ class SnapshotStore:
 
     def write_new_version(self, table: str, df: DataFrame, partitioned: bool = True) -> int:
         """Write ``df`` as the table's next version; returns rows written."""
-        path = self.next_version_path(table)
-        if partitioned:
-            return _write_partitioned(df.withColumn(PARTITION, F.to_date(F.col(TS))), path, "errorifexists")
-        return write_counted(df, path, mode="errorifexists")
+        version = BatchTable(self.spark, self.next_version_path(table))
+        return version.replace(_laid_out(df), (PARTITION,)) if partitioned else version.replace(df)
 
     def append(self, table: str, df: DataFrame) -> int:
         """Add ``df``'s rows to the current version as new files; stored files are untouched."""
-        path = self.current_path(table)
-        return _write_partitioned(df.withColumn(PARTITION, F.to_date(F.col(TS))), path, "append")
+        return self.current(table).append(_laid_out(df), (PARTITION,))
+
 
+def _laid_out(df: DataFrame) -> DataFrame:
+    """``df`` with its partition column, dealt out by ranges of (date, key).
 
-def _write_partitioned(df: DataFrame, path: str, mode: str) -> int:
-    """Write ``df`` partitioned by snapshot date; returns the rows this write added."""
-    spark = df.sparkSession
-    before = spark.read.schema(df.schema).parquet(path).count() if mode == "append" else 0
-    # Range-partition on (date, key): one run's rows spread over many tasks,
-    # each file holds a key range, and Parquet statistics let lookups skip.
-    laid_out = df.repartitionByRange(PARTITION, KEY).sortWithinPartitions(PARTITION, KEY)
-    laid_out.write.mode(mode).partitionBy(PARTITION).parquet(path)
-    # Counts come from the Parquet footers of the written files.
-    return spark.read.schema(df.schema).parquet(path).count() - before
+    One run's rows spread over many tasks, each file holds a range of keys, and
+    Parquet statistics let lookups skip the others.
+    """
+    dated = df.withColumn(PARTITION, F.to_date(F.col(TS)))
+    return dated.repartitionByRange(PARTITION, KEY).sortWithinPartitions(PARTITION, KEY)
 
 
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -194,7 +178,7 @@ def append_snapshot(spark: SparkSession, store_root: str, batches: dict[str, Dat
         if g.table not in batches:
             continue
         stored = store.read_group(g, with_partition=True)
-        rows_before = stored.count()
+        rows_before = store.current(g.table).latest().rows
         new = align_to_schema(batches[g.table], g.schema)
         bad = key_problems(new, stored).limit(1).count()
         if bad:
