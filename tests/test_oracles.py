@@ -18,6 +18,7 @@ CASES = [
     (retrieval, "entity_sample"),
     (retrieval, "point_in_time_join"),
     (retrieval, "point_in_time_training_set"),
+    (retrieval, "feature_group_history_as_of"),
     (retrieval, "request_dedup"),
     (retrieval, "top_bureau_applicants"),
     (retrieval, "request_delay_by_channel"),

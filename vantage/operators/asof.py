@@ -6,16 +6,18 @@ Two shapes:
   ``partitionBy(key).orderBy(desc(ts))``; Spark plans a partial
   ``WindowGroupLimit`` before the shuffle, so each task forwards only its
   newest rows per key (ties kept) and a key with many snapshots stays cheap.
+* :func:`states` - many moments for every key, such as monthly run dates: each
+  snapshot row holds from the first moment at or after it to the one where a
+  newer snapshot takes over, so it is written once, not once for each moment.
 * :func:`asof_times` - a separate moment on every spine row.  Spark has no
   as-of join and an inequality join pairs every spine row with every snapshot
-  of its key.  Instead spine rows and snapshot times are unioned and a running
-  ``max`` carries the newest snapshot time forward.  To keep a hot key (one
-  applicant asked for millions of times) off a single task, the window is
-  partitioned by ``(key, day)`` and each day is seeded with the newest
-  snapshot time before it, computed on the small table of distinct
-  ``(key, day)`` pairs.  Whole snapshot rows are then attached with an equi-join
-  on ``(key, time)``, so tied snapshots all come back and a NULL in the chosen
-  row is never filled from an older one.
+  of its key.  Instead snapshot times are gathered by key and day, each day
+  gets the newest time before it, and spine rows meet their day in an
+  equi-join.  Only one row for each key and day is ever put in order, and a hot
+  key's spine rows can be split over tasks like those of any join.  Whole
+  snapshot rows are then attached with an equi-join on ``(key, time)``, so tied
+  snapshots all come back and a NULL in the chosen row is never filled from an
+  older one.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from vantage import schemas
 KEY = schemas.KEY
 TS = schemas.TS
 
-_K, _T, _B, _SIDE = "__asof_key", "__asof_time", "__asof_day", "__asof_side"
+_K, _T, _B, _SPREAD = "__asof_key", "__asof_time", "__asof_day", "__asof_spread"
 
 
 def moment(value) -> F.Column:
@@ -106,64 +108,91 @@ def asof_times(
     is NULL or no snapshot is old enough.  Spine rows are neither dropped nor
     multiplied.
     """
-    names = list(sources)
     day = F.date_trunc(unit, F.col(_T)).cast("timestamp_ntz")
-
+    times, newest = (lambda name: f"__times_{name}"), (lambda name: f"asof_{name}")
     snaps = reduce(
-        lambda a, b: a.unionByName(b),
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
         [
-            df.select(
-                F.col(source_key).alias(_K),
-                F.col(source_ts).cast("timestamp_ntz").alias(_T),
-                F.lit(i).alias("__asof_group"),
-            ).where(F.col(_K).isNotNull() & F.col(_T).isNotNull())
-            for i, df in enumerate(sources.values())
+            df.select(F.col(source_key).alias(_K), F.col(source_ts).cast("timestamp_ntz").alias(_T))
+            .where(F.col(_K).isNotNull() & F.col(_T).isNotNull())
+            .select(_K, day.alias(_B), F.col(_T).alias(times(name)))
+            for name, df in sources.items()
         ],
     )
-
+    known = F.col(_K).isNotNull() & F.col(_T).isNotNull()
+    hashed = [c for c, kind in spine.dtypes if "map<" not in kind and kind != "variant"]
     body = spine.withColumn(_K, F.col(key)).withColumn(_T, F.col(at)).withColumn(_B, day)
+    # rows without a key or moment match nothing; the join must not gather them in one task
+    body = body.withColumn(_SPREAD, F.when(known, F.lit(0)).otherwise(F.xxhash64(*hashed)))
+
+    asked = body.where(known).select(_K, _B, F.lit(True).alias("__asked")).distinct()
+    days = (
+        snaps.unionByName(asked, allowMissingColumns=True)
+        .groupBy(_K, _B)
+        .agg(F.bool_or("__asked").alias("__asked"), *[F.collect_set(times(n)).alias(times(n)) for n in sources])
+    )
+    earlier = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.max(F.array_max(times(n))).over(earlier).alias(newest(n)) for n in sources]
+    days = days.select("*", *before).where("__asked").withColumn(_SPREAD, F.lit(0).cast("bigint"))
 
-    # Newest snapshot strictly before each demanded (key, day), from the
-    # distinct (key, day) pairs: a key contributes one row per day it is asked on.
-    demand = body.where(F.col(_K).isNotNull() & F.col(_T).isNotNull()).select(_K, _B).distinct()
-    marks = demand.select(_K, F.col(_B).alias(_T), F.lit(0).alias(_SIDE), F.lit(None).cast("int").alias("__asof_group"), _B)
-    seen = snaps.select(_K, _T, F.lit(1).alias(_SIDE), "__asof_group", F.lit(None).cast("timestamp_ntz").alias(_B))
-    by_key = Window.partitionBy(_K).orderBy(_T, _SIDE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = (
-        marks.unionByName(seen)
-        .select(
-            _K,
-            _B,
-            _SIDE,
-            *[
-                F.max(F.when(F.col("__asof_group") == i, F.col(_T))).over(by_key).alias(f"__asof_v{i}")
-                for i in range(len(names))
-            ],
-        )
-        .where(F.col(_SIDE) == 0)
-        .withColumn(_T, F.col(_B))
-        .withColumn(_SIDE, F.lit(-1))
+    def latest(name: str) -> F.Column:
+        return F.coalesce(F.array_max(F.filter(times(name), lambda t: t <= F.col(_T))), newest(name)).alias(newest(name))
+
+    joined = body.join(days, [_K, _B, _SPREAD], "left")
+    return joined.select(*[F.col(f"`{c}`") for c in spine.columns], *[latest(n) for n in sources])
+
+
+def states(history: DataFrame, moments: list[str], columns: list[str], gaps: bool = False) -> DataFrame:
+    """Snapshot rows with the moments at which they are the key's newest: ``first`` up to, not with, ``end``.
+
+    Both are places in ``moments``, which must be in order.  Tied rows each come
+    back; snapshots that no moment sees do not.  With ``gaps`` a key's moments
+    before its first snapshot get a row of NULLs, so all of them are covered.
+    """
+    due = F.size(F.filter(F.array(*map(moment, moments)), lambda m: m < F.col(TS)))
+    seen = history.where(F.col(KEY).isNotNull() & (F.col(TS) <= moment(moments[-1]))).select(KEY, TS, *columns, due.alias("first"))
+    newest = Window.partitionBy(KEY, "first").orderBy(F.col(TS).desc())
+    later = Window.partitionBy(KEY).orderBy("first").rangeBetween(1, Window.unboundedFollowing)
+    held = (
+        seen.withColumn("__rank", F.rank().over(newest)).where("__rank = 1").drop("__rank")
+        .withColumn("end", F.coalesce(F.min("first").over(later), F.lit(len(moments))))
+    )
+    if not gaps:
+        return held
+    opening = F.row_number().over(Window.partitionBy(KEY).orderBy("first")) == 1
+    row = F.struct(TS, *columns, "first", "end")
+    empty = F.struct(
+        *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in (TS, *columns)], F.lit(0).alias("first"), F.col("first").alias("end")
     )
+    rows = F.when(opening & (F.col("first") > 0), F.array(row, empty)).otherwise(F.array(row))
+    return held.select(KEY, rows.alias("rows")).select(KEY, F.inline("rows"))
+
+
+def features_at_each(histories: dict[str, DataFrame], moments: list[str], ids: DataFrame) -> DataFrame:
+    """The three groups as of each of ``moments`` for the rows of ``ids``, tied snapshots in every combination.
 
-    # Snapshots inside the day, then the spine rows, in one running max per (key, day).
-    in_day = snaps.withColumn(_B, day).select(
-        _K,
-        _B,
-        _T,
-        F.lit(1).alias(_SIDE),
-        *[F.when(F.col("__asof_group") == i, F.col(_T)).alias(f"__asof_v{i}") for i in range(len(names))],
+    Returns ``as_of``, the columns of ``ids`` and those of :func:`features_at`.
+    Groups meet by applicant while a row still stands for all its moments; only
+    the result has a row for each.
+    """
+    keys = ids.select(KEY)
+    out = states(histories[schemas.APPLICATION.name].join(keys, KEY, "left_semi"), moments, schemas.APPLICATION.feature_names)
+    for g in (schemas.BUREAU_HISTORY, schemas.PREVIOUS_LOANS):
+        other = states(histories[g.name].join(keys, KEY, "left_semi"), moments, g.feature_names, gaps=True).select(
+            F.col(KEY).alias(_K), F.col("first").alias("__first"), F.col("end").alias("__end"), *g.feature_names
+        )
+        together = (F.col(KEY) == F.col(_K)) & (F.col("first") < F.col("__end")) & (F.col("__first") < F.col("end"))
+        out = (
+            out.join(other, together, "left")
+            .withColumn("first", F.greatest("first", "__first"))
+            .withColumn("end", F.least("end", "__end"))
+            .drop(_K, "__first", "__end")
+        )
+    place = F.explode(F.sequence(F.col("first") + 1, F.col("end")))
+    out = out.join(ids, KEY).select("*", place.alias("__at"))
+    return out.select(
+        F.element_at(F.array(*map(moment, moments)), F.col("__at")).alias("as_of"), *ids.columns, TS, *schemas.FEATURES
     )
-    rows = body.withColumn(_SIDE, F.lit(2))
-    for i in range(len(names)):
-        rows = rows.withColumn(f"__asof_v{i}", F.lit(None).cast("timestamp_ntz"))
-    unioned = rows.unionByName(carry, allowMissingColumns=True).unionByName(in_day, allowMissingColumns=True)
-    by_day = Window.partitionBy(_K, _B).orderBy(_T, _SIDE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = unioned.select(
-        *[F.col(c) for c in spine.columns],
-        F.col(_SIDE),
-        *[F.max(f"__asof_v{i}").over(by_day).alias(f"asof_{n}") for i, n in enumerate(names)],
-    ).where(F.col(_SIDE) == 2)
-    return out.drop(_SIDE)
 
 
 def attach(

@@ -133,6 +133,34 @@ def labelled_training_set(spark: SparkSession, root: str, as_of: str = AS_OF) ->
     return feats.join(labels, KEY, "inner").select(KEY, TS, *schemas.FEATURES, "target")
 
 
+#: The first day of each month in which the stored runs happened, and of the month after.
+RUN_DATES = [f"{month // 12}-{month % 12 + 1:02d}-01 00:00:00" for month in range(2023 * 12 + 1, 2026 * 12 + 3)]
+
+
+def feature_group_history_as_of(spark: SparkSession, root: str, run_dates: list[str] = RUN_DATES) -> DataFrame:
+    """Labelled applicants with their 15 features as known at each run date, to train on many snapshots at once.
+
+    An applicant appears from its first application snapshot on; a snapshot
+    comes back at every later date until a newer one replaces it.
+    """
+    labels = entity_table(spark, root).select(KEY, "target")
+    rows = asof.features_at_each(tables.histories(spark, root), run_dates, labels)
+    return rows.select("as_of", KEY, TS, *schemas.FEATURES, "target")
+
+
+FEATURE_GROUP_HISTORY_AS_OF_SQL = f"""
+WITH runs AS (SELECT unnest([{", ".join(f"TIMESTAMP '{d}'" for d in RUN_DATES)}]) AS as_of),
+{", ".join(f"""{g.name} AS (
+    SELECT as_of, h.* FROM runs JOIN {g.table} h ON feature_timestamp <= as_of WHERE sk_id_curr IS NOT NULL
+    QUALIFY rank() OVER (PARTITION BY as_of, sk_id_curr ORDER BY feature_timestamp DESC) = 1)""" for g in schemas.GROUPS)},
+entities AS ({ENTITY_TABLE_SQL})
+SELECT a.as_of, a.sk_id_curr, a.feature_timestamp, {", ".join(schemas.FEATURES)}, target
+FROM application a JOIN entities USING (sk_id_curr)
+LEFT JOIN bureau_history b ON b.as_of = a.as_of AND b.sk_id_curr = a.sk_id_curr
+LEFT JOIN previous_loans p ON p.as_of = a.as_of AND p.sk_id_curr = a.sk_id_curr
+"""
+
+
 def latest_snapshot_time(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Per history table and applicant, the newest snapshot time at or before ``as_of``."""
     parts = [
