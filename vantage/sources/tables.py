@@ -37,6 +37,10 @@ def score_requests(spark: SparkSession, root: str) -> DataFrame:
     return read(spark, root, "score_requests")
 
 
+def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return read(spark, root, "request_outcomes")
+
+
 def drift_limits(spark: SparkSession, root: str) -> DataFrame:
     return read(spark, root, "drift_limits")
 
