@@ -91,3 +91,30 @@ def test_search_ranks_candidates_by_mean_fold_auc(spark):
     by_rank = sorted(table, key=lambda r: r["rank"])
     assert by_rank[0]["candidate"] == 2 and by_rank[0]["mean_auc"] > by_rank[1]["mean_auc"]
     assert all(0.0 <= r["mean_auc"] <= 1.0 and r["std_auc"] >= 0.0 for r in table)
+
+
+def test_training_run_is_recorded_and_its_trees_are_used(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    with pytest.raises(LookupError):
+        training.model_in_use(spark, "/no/such/tables")
+    small = dict(training.DEFAULT_TREES, n_estimators=3, max_depth=2)
+    before = training.training_runs(spark).count()
+    found = {r.model: r for r in training.train_models(spark, root, candidates=[small, dict(small, max_depth=1)], k=2).collect()}
+    assert set(found) == {"baseline", "boosted"} and found["baseline"].auc_gain == 0.0
+    assert found["boosted"].auc_gain == pytest.approx(found["boosted"].roc_auc - found["baseline"].roc_auc)
+    runs = training.training_runs(spark)
+    assert runs.count() == before + 2
+    path = training.model_in_use(spark, root)
+    assert len(PipelineModel.load(path).stages[-1].trees) == 3
+
+    # a drift signal trains anew, and its trees take over; without one nothing happens
+    from vantage.plans import monitoring
+
+    signal = lambda *flags: lambda *_: spark.createDataFrame([(f,) for f in flags], "retrain boolean")
+    monkeypatch.setattr(monitoring, "retrain_trigger", signal(False, False))
+    assert tuple(training.retrain_when_drifted(spark, root).first()) == (0, False, None)
+    assert training.model_in_use(spark, root) == path
+    monkeypatch.setattr(monitoring, "retrain_trigger", signal(True, False))
+    row = training.retrain_when_drifted(spark, root, candidates=[small]).first()
+    assert row.n_triggered == 1 and row.retrained and 0 <= row.roc_auc <= 1
+    assert training.model_in_use(spark, root) != path

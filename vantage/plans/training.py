@@ -13,6 +13,7 @@ import itertools
 import json
 import math
 import random
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -24,6 +25,7 @@ from vantage.operators import asof, metrics, models, splits
 from vantage.plans.retrieval import NOW, entity_table, labelled_training_set
 from vantage.session import materialize, work_dir
 from vantage.sources import tables
+from vantage.sources.batches import BatchTable
 
 KEY = schemas.KEY
 FEATURES = schemas.FEATURES
@@ -98,6 +100,13 @@ def fit_trees(train: DataFrame, params: dict, seed: int = 42):
     return pipe.fit(weighted)
 
 
+def save_baseline(spark: SparkSession, root: str) -> str:
+    """Fit the baseline on the training part and save it in a folder of its own, which is returned."""
+    path = f"{_model_path(spark, 'baselines')}/{uuid.uuid4().hex}"
+    fit_logistic(split_rows(spark, root)[0])[0].write().save(path)
+    return path
+
+
 def logistic_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Class-weighted L2 logistic baseline on standardised features, with held-out ROC AUC."""
     train, valid = split_rows(spark, root)
@@ -200,45 +209,59 @@ def train_models(
     spark: SparkSession,
     root: str,
     as_of: str = "2025-07-01 00:00:00",
-    n_candidates: int = 30,
+    candidates: list[dict] | None = None,
     k: int = 5,
     seed: int = 42,
     parallelism: int = 4,
 ) -> DataFrame:
-    """Baseline and searched boosted trees, evaluated on the held-out fifth; the better one is saved."""
+    """Baseline and boosted trees on the labelled rows as of a moment, evaluated on the held-out fifth.
+
+    The trees' settings are the best of ``candidates`` (by default 30 drawn from
+    the grid) over ``k`` folds of the training part; a single candidate needs no
+    search.  Both models are saved in folders of their own and recorded in the
+    table of runs, where :func:`model_in_use` finds the trees for scoring.
+    """
     train, valid = split_rows(spark, root, as_of, seed)
     n_train, n_valid = train.count(), valid.count()
-    base, _ = fit_logistic(train)
-    b_auc, b_ap = held_out_metrics(models.probability(base, valid))
-    folds = splits.stratified_folds(entity_table(spark, root).select(KEY, "target"), k=k, seed=seed)
-    table = search(spark, train, folds, draw_candidates(n_candidates, seed), k, parallelism)
-    best = min(table, key=lambda r: r["rank"])
-    boosted = fit_trees(train, best)
-    t_auc, t_ap = held_out_metrics(models.probability(boosted, valid))
-    chosen = boosted if (t_auc or 0) >= (b_auc or 0) else base
-    chosen.write().overwrite().save(chosen_model_path(spark))
-    rows = [
-        ("baseline", b_auc, b_ap, 0.0, n_train, n_valid),
-        ("boosted", t_auc, t_ap, (t_auc - b_auc) if t_auc is not None and b_auc is not None else None, n_train, n_valid),
-    ]
-    out = spark.createDataFrame(
-        rows, "model string, roc_auc double, average_precision double, auc_gain double, n_train bigint, n_valid bigint"
-    )
-    record_run(spark, {"as_of": as_of, "seed": seed, "best": best, "models": [list(r) for r in rows]})
-    return out
+    candidates = candidates or draw_candidates(seed=seed)
+    settings = candidates[0]
+    if len(candidates) > 1:
+        folds = splits.stratified_folds(entity_table(spark, root).select(KEY, "target"), k=k, seed=seed)
+        settings = candidates[min(search(spark, train, folds, candidates, k, parallelism), key=lambda r: r["rank"])["candidate"] - 1]
+    run, recorded = uuid.uuid4().hex, datetime.datetime.now(datetime.timezone.utc)
+    rows, first = [], None
+    for name, model in (("baseline", fit_logistic(train)[0]), ("boosted", fit_trees(train, settings, seed))):
+        auc, ap = held_out_metrics(models.probability(model, valid))
+        first = auc if name == "baseline" else first
+        gain = auc - first if auc is not None and first is not None else None
+        path = f"{_model_path(spark, 'runs')}/{run}/{name}"
+        model.write().save(path)
+        used = json.dumps({"as_of": as_of, "seed": seed, "folds": k, "candidates": len(candidates), **(settings if name == "boosted" else {})})
+        rows.append((run, recorded, root, name, path, used, auc, ap, gain, n_train, n_valid))
+    _runs(spark).append(spark.createDataFrame(rows, RUN_SCHEMA))
+    return spark.createDataFrame([(r[3], *r[6:]) for r in rows], RESULT_SCHEMA)
 
 
-def record_run(spark: SparkSession, payload: dict) -> None:
-    """Append one row of run parameters and metrics to the runs table."""
-    row = (datetime.datetime.now(datetime.timezone.utc).isoformat(), json.dumps(payload, default=str))
-    spark.createDataFrame([row], "recorded_at string, run string").write.mode("append").parquet(
-        work_dir(spark, "runs", "training_runs")
-    )
+RESULT_SCHEMA = "model string, roc_auc double, average_precision double, auc_gain double, n_train bigint, n_valid bigint"
+RUN_SCHEMA = "run string, recorded_at timestamp, source string, model string, path string, settings string, " + RESULT_SCHEMA.split(", ", 1)[1]
+
+
+def _runs(spark: SparkSession) -> BatchTable:
+    return BatchTable(spark, work_dir(spark, "runs", "training"))
+
 
+def training_runs(spark: SparkSession) -> DataFrame:
+    """Every recorded training run: a row for each model with its folder, settings and held-out metrics."""
+    return _runs(spark).read() if _runs(spark).latest() else spark.createDataFrame([], RUN_SCHEMA)
 
-def chosen_model_path(spark: SparkSession) -> str:
-    """Where a training run saves the model that it chose."""
-    return _model_path(spark, "chosen")
+
+def model_in_use(spark: SparkSession, root: str) -> str:
+    """The folder of the boosted trees that the newest training run over ``root`` saved."""
+    mine = training_runs(spark).where((F.col("source") == root) & (F.col("model") == "boosted"))
+    newest = mine.orderBy(F.col("recorded_at").desc()).first()
+    if newest is None:
+        raise LookupError(f"no training run over {root} is recorded")
+    return newest["path"]
 
 
 def features_now(spark: SparkSession, root: str, ids: DataFrame, now: str = NOW) -> DataFrame:
@@ -248,8 +271,8 @@ def features_now(spark: SparkSession, root: str, ids: DataFrame, now: str = NOW)
 def score_batch(spark: SparkSession, root: str, model_path: str, now: str = NOW) -> DataFrame:
     """Probability of default and 0/1 score for requested applicants, from features as of ``now``.
 
-    ``model_path`` holds a saved model, such as :func:`train_models` leaves at
-    :func:`chosen_model_path`; a missing one fails the job.
+    ``model_path`` holds a saved model, such as the one of :func:`model_in_use`;
+    a missing one fails the job.
     """
     model = PipelineModel.load(model_path)
     ids = asof.distinct_ids(tables.score_requests(spark, root))
@@ -280,7 +303,10 @@ def score_drift(spark: SparkSession, root: str, model_path: str) -> DataFrame:
 
 
 def retrain_when_drifted(spark: SparkSession, root: str, now: str = NOW, **search_args) -> DataFrame:
-    """Run the training job only when the drift trigger flags a feature; report what happened."""
+    """Run the training job only when the drift trigger flags a feature; report what happened.
+
+    The new model is then the one that :func:`model_in_use` finds.
+    """
     from vantage.plans.monitoring import retrain_trigger
 
     n = retrain_trigger(spark, root).agg(F.count_if("retrain").alias("n")).first()["n"]
