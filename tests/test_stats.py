@@ -53,6 +53,29 @@ def test_psi_hand_value(spark):
     assert r.psi == pytest.approx(0.549774, abs=1e-6) and r.n_bins == 3
 
 
+@pytest.mark.parametrize("size", [1000, 1001])
+def test_each_column_gets_the_score_of_its_test(spark, size):
+    rng = np.random.default_rng(6)
+    draw = lambda n, shift: [(float(rng.normal(shift)), float(rng.integers(0, 4 + shift) > 2) * 2 + float(rng.integers(2)), float(rng.random() < 0.3 + shift / 9)) for _ in range(n)]
+    rows = [("reference", *r) for r in draw(size, 0)] + [("current", *r) for r in draw(300, 1)]
+    f = spark.createDataFrame(rows, "period string, many double, few double, two double")
+    names = ["many", "few", "two"]
+    counts, sd = drift.count_table(f, names), drift.reference_sd(f, names)
+    got = {r.feature: r for r in drift.by_column(counts, sd).collect()}
+    of = lambda table, column: {r.feature: (r[column], r.drifted) for r in table.collect()}
+    if size <= 1000:
+        expected = {
+            "many": ("ks", of(drift.ks(counts), "p_value")), "few": ("chisquare", of(drift.chi_square(counts), "p_value")),
+            "two": ("z", of(drift.z_test(counts), "p_value")),
+        }
+    else:
+        js = of(drift.jensen_shannon(counts), "distance")
+        expected = {"many": ("wasserstein", of(drift.wasserstein(counts, sd), "normed")), "few": ("jensenshannon", js), "two": ("jensenshannon", js)}
+    for name, (method, found) in expected.items():
+        assert (got[name].method, got[name].drifted) == (method, found[name][1])
+        assert got[name].score == pytest.approx(found[name][0], rel=1e-12)
+
+
 def test_unseen_current_value_gives_zero_p(spark):
     counts = counts_from_shares(spark, [10, 10, 0], [5, 5, 1])
     assert drift.chi_square(counts).first().p_value == 0.0

@@ -52,36 +52,74 @@ def _with_totals(counts: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(totals), "feature")
 
 
-def cdf_table(counts: DataFrame) -> DataFrame:
-    """Per feature and distinct value: both empirical CDFs, their gap, and the next value."""
-    r = running_totals(counts, ["feature"], "value", ["n_ref", "n_cur"], next_value=True)
-    j = _with_totals(r)
-    f_ref = (F.col("n_ref_before") + F.col("n_ref")) / F.col("tot_ref")
-    f_cur = (F.col("n_cur_before") + F.col("n_cur")) / F.col("tot_cur")
-    return j.select("feature", "value", "next_value", "tot_ref", "tot_cur", F.abs(f_ref - f_cur).alias("gap"))
+def _xlogx_ratio(a: F.Column, b: F.Column) -> F.Column:
+    return F.when(a > 0, a * F.log(a / b)).otherwise(F.lit(0.0))
 
 
-def ks(counts: DataFrame, cdf: DataFrame | None = None) -> DataFrame:
-    """``feature, ks_statistic, p_value, drifted`` (p at or below 0.05)."""
-    cdf = cdf if cdf is not None else cdf_table(counts)
-    agg = cdf.groupBy("feature").agg(
-        F.max("gap").alias("ks_statistic"), F.first("tot_ref").alias("n"), F.first("tot_cur").alias("m")
-    )
-    x = F.col("ks_statistic") * F.sqrt(F.col("n") * F.col("m") / (F.col("n") + F.col("m")))
-    return agg.select("feature", "ks_statistic", kolmogorov_q(x).alias("p_value")).withColumn(
-        "drifted", F.col("p_value") <= 0.05
+def statistics(counts: DataFrame, ordered: bool = True) -> DataFrame:
+    """What all tests need of each feature, in one aggregation over the count table.
+
+    ``ordered`` adds the two that need the values in order: the largest gap
+    between the empirical distribution functions, and the area between them.
+    """
+    p, q = F.col("n_ref") / F.col("tot_ref"), F.col("n_cur") / F.col("tot_cur")
+    middle, expected = (p + q) / 2, p * F.col("tot_cur")
+    found = {
+        **{c: F.first(c) for c in ("tot_ref", "tot_cur", "n_values", "k_ref")},
+        "divergence": F.sum(0.5 * _xlogx_ratio(p, middle) + 0.5 * _xlogx_ratio(q, middle)),
+        "chi_statistic": F.sum(F.when(F.col("n_ref") > 0, (F.col("n_cur") - expected) ** 2 / expected).otherwise(F.lit(0.0))),
+        "unseen": F.count_if((F.col("n_ref") == 0) & (F.col("n_cur") > 0)),
+        "lowest": F.min_by(F.struct("n_ref", "n_cur"), F.col("value")),
+    }
+    if ordered:
+        counts = running_totals(counts, ["feature"], "value", ["n_ref", "n_cur"], next_value=True)
+        up_to = lambda name: (F.col(f"n_{name}_before") + F.col(f"n_{name}")) / F.col(f"tot_{name}")
+        gap = F.abs(up_to("ref") - up_to("cur"))
+        step = F.when(F.col("next_value").isNotNull(), gap * (F.col("next_value") - F.col("value"))).otherwise(0.0)
+        found |= {"ks_statistic": F.max(gap), "area": F.sum(step)}
+    return _with_totals(counts).groupBy("feature").agg(*[value.alias(name) for name, value in found.items()])
+
+
+def _ks_p() -> F.Column:
+    n, m = F.col("tot_ref"), F.col("tot_cur")
+    return kolmogorov_q(F.col("ks_statistic") * F.sqrt(n * m / (n + m)))
+
+
+def _chi_square_p() -> F.Column:
+    return F.when(F.col("unseen") > 0, F.lit(0.0)).when(F.col("k_ref") <= 1, F.lit(1.0)).otherwise(
+        chi2_sf(F.col("chi_statistic"), (F.col("k_ref") - 1).cast("double"))
     )
 
 
-def wasserstein(counts: DataFrame, reference_sd: DataFrame, cdf: DataFrame | None = None) -> DataFrame:
+def _z() -> F.Column:
+    n, m = F.col("tot_ref"), F.col("tot_cur")
+    p1, p2 = F.col("lowest.n_ref") / n, F.col("lowest.n_cur") / m
+    pooled = (p1 * n + p2 * m) / (n + m)
+    deviation = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
+    return F.when((pooled <= 0) | (pooled >= 1), F.lit(0.0)).otherwise((p1 - p2) / deviation)
+
+
+def _normed() -> F.Column:
+    return F.col("area") / F.greatest(F.coalesce(F.col("ref_sd"), F.lit(0.0)), F.lit(0.001))
+
+
+def _js_distance() -> F.Column:
+    return F.sqrt(F.greatest(F.col("divergence"), F.lit(0.0)))
+
+
+def ks(counts: DataFrame) -> DataFrame:
+    """``feature, ks_statistic, p_value, drifted`` (p at or below 0.05)."""
+    out = statistics(counts).select("feature", "ks_statistic", _ks_p().alias("p_value"))
+    return out.withColumn("drifted", F.col("p_value") <= 0.05)
+
+
+def wasserstein(counts: DataFrame, reference_sd: DataFrame) -> DataFrame:
     """``feature, distance, normed, drifted``: area between the CDFs over max(reference sd, 0.001)."""
-    cdf = cdf if cdf is not None else cdf_table(counts)
-    area = F.when(F.col("next_value").isNotNull(), F.col("gap") * (F.col("next_value") - F.col("value"))).otherwise(0.0)
-    agg = cdf.groupBy("feature").agg(F.sum(area).alias("distance"))
     # One row per feature.
-    out = agg.join(F.broadcast(reference_sd), "feature", "left")
-    normed = F.col("distance") / F.greatest(F.coalesce(F.col("ref_sd"), F.lit(0.0)), F.lit(0.001))
-    return out.select("feature", "distance", normed.alias("normed")).withColumn("drifted", F.col("normed") >= 0.1)
+    out = statistics(counts).join(F.broadcast(reference_sd), "feature", "left")
+    return out.select("feature", F.col("area").alias("distance"), _normed().alias("normed")).withColumn(
+        "drifted", F.col("normed") >= 0.1
+    )
 
 
 def reference_sd(frame: DataFrame, features: list[str]) -> DataFrame:
@@ -90,53 +128,22 @@ def reference_sd(frame: DataFrame, features: list[str]) -> DataFrame:
     return long.groupBy("feature").agg(F.stddev_pop("value").alias("ref_sd"))
 
 
-def _xlogx_ratio(a: F.Column, b: F.Column) -> F.Column:
-    return F.when(a > 0, a * F.log(a / b)).otherwise(F.lit(0.0))
-
-
 def jensen_shannon(counts: DataFrame) -> DataFrame:
     """``feature, distance, drifted``: sqrt of the JS divergence (natural log) of value shares."""
-    j = _with_totals(counts)
-    p = F.col("n_ref") / F.col("tot_ref")
-    q = F.col("n_cur") / F.col("tot_cur")
-    m = (p + q) / 2
-    term = 0.5 * _xlogx_ratio(p, m) + 0.5 * _xlogx_ratio(q, m)
-    agg = j.groupBy("feature").agg(F.sum(term).alias("__div"))
-    return agg.select("feature", F.sqrt(F.greatest(F.col("__div"), F.lit(0.0))).alias("distance")).withColumn(
-        "drifted", F.col("distance") >= 0.1
-    )
+    out = statistics(counts, ordered=False).select("feature", _js_distance().alias("distance"))
+    return out.withColumn("drifted", F.col("distance") >= 0.1)
 
 
 def chi_square(counts: DataFrame) -> DataFrame:
     """``feature, statistic, p_value, drifted``: current counts against scaled reference shares."""
-    j = _with_totals(counts)
-    expected = F.col("n_ref") / F.col("tot_ref") * F.col("tot_cur")
-    term = F.when(F.col("n_ref") > 0, (F.col("n_cur") - expected) ** 2 / expected).otherwise(F.lit(0.0))
-    agg = j.groupBy("feature").agg(
-        F.sum(term).alias("statistic"),
-        F.first("k_ref").alias("__k"),
-        F.count_if((F.col("n_ref") == 0) & (F.col("n_cur") > 0)).alias("__unseen"),
-    )
-    p = F.when(F.col("__unseen") > 0, F.lit(0.0)).when(F.col("__k") <= 1, F.lit(1.0)).otherwise(
-        chi2_sf(F.col("statistic"), (F.col("__k") - 1).cast("double"))
-    )
-    return agg.select("feature", "statistic", p.alias("p_value")).withColumn("drifted", F.col("p_value") < 0.05)
+    found = statistics(counts, ordered=False)
+    out = found.select("feature", F.col("chi_statistic").alias("statistic"), _chi_square_p().alias("p_value"))
+    return out.withColumn("drifted", F.col("p_value") < 0.05)
 
 
 def z_test(counts: DataFrame) -> DataFrame:
     """``feature, z, p_value, drifted`` for features with at most two distinct values."""
-    j = _with_totals(counts).where(F.col("n_values") <= 2)
-    agg = j.groupBy("feature").agg(
-        F.min_by(F.struct("n_ref", "n_cur"), F.col("value")).alias("__v"),
-        F.first("tot_ref").alias("n1"),
-        F.first("tot_cur").alias("n2"),
-    )
-    p1 = F.col("__v.n_ref") / F.col("n1")
-    p2 = F.col("__v.n_cur") / F.col("n2")
-    pooled = (p1 * F.col("n1") + p2 * F.col("n2")) / (F.col("n1") + F.col("n2"))
-    se = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n1") + 1 / F.col("n2")))
-    z = F.when((pooled <= 0) | (pooled >= 1), F.lit(0.0)).otherwise((p1 - p2) / se)
-    out = agg.select("feature", z.alias("z"))
+    out = statistics(counts, ordered=False).where(F.col("n_values") <= 2).select("feature", _z().alias("z"))
     return out.withColumn("p_value", normal_two_sided_p(F.col("z"))).withColumn("drifted", F.col("p_value") < 0.05)
 
 
@@ -192,15 +199,13 @@ THRESHOLDS = {"ks": 0.05, "chisquare": 0.05, "z": 0.05, "wasserstein": 0.1, "jen
 
 def by_column(counts: DataFrame, ref_sd: DataFrame, small_sample: int = 1000) -> DataFrame:
     """Per feature, the test chosen by reference size and value count, its score, threshold and verdict."""
-    t = _totals(counts).select("feature", "tot_ref", "n_values")
-    cdf = cdf_table(counts)
-    k = ks(counts, cdf).select("feature", F.col("p_value").alias("ks_p"))
-    c = chi_square(counts).select("feature", F.col("p_value").alias("chi_p"))
-    z = z_test(counts).select("feature", F.col("p_value").alias("z_p"))
-    w = wasserstein(counts, ref_sd, cdf).select("feature", F.col("normed").alias("w"))
-    js = jensen_shannon(counts).select("feature", F.col("distance").alias("js"))
-    j = t.join(k, "feature", "left").join(c, "feature", "left").join(z, "feature", "left")
-    j = j.join(w, "feature", "left").join(js, "feature", "left")
+    # One row per feature.
+    j = statistics(counts).join(F.broadcast(ref_sd), "feature", "left")
+    j = j.select(
+        "feature", F.coalesce("tot_ref", F.lit(0)).alias("tot_ref"), "n_values",
+        _ks_p().alias("ks_p"), _chi_square_p().alias("chi_p"), normal_two_sided_p(_z()).alias("z_p"),
+        _normed().alias("w"), _js_distance().alias("js"),
+    )
     small = F.col("tot_ref") <= small_sample
     v = F.col("n_values")
     method = (

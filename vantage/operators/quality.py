@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vantage.operators.cumulative import exact_quantiles, running_totals
 from vantage.operators.drift import long_values
+from vantage.session import discard, materialize
 
 
 def column_profile(frame: DataFrame, features: list[str]) -> DataFrame:
@@ -118,55 +119,28 @@ def dataset_profile(frame: DataFrame, features: list[str], almost: float = 0.95)
     )
 
 
-def correlations(frame: DataFrame, features: list[str], row_id: str) -> DataFrame:
-    """Pearson and Spearman (average ranks for ties) per period and feature pair, in feature order.
+def ranks(frame: DataFrame, features: list[str], row_id: str) -> DataFrame:
+    """Each value replaced by its mean rank within its period and feature; equal values share one.
 
-    ``row_id`` must identify rows stably (the frame should be materialised):
-    ranks are computed per value on the count table, joined back to the
-    unpivoted rows and pivoted by row before the pairwise aggregates.
+    ``row_id`` must identify rows stably (the frame should be materialised).
+    Ranks come from the count table, so a value that a billion rows share is
+    ranked once; they then find their rows by value.
     """
     long = long_values(frame, features, [row_id])
-    counts = long.groupBy("period", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(long.groupBy("period", "feature", "value").agg(F.count(F.lit(1)).alias("n")))
     ranked = running_totals(counts, ["period", "feature"], "value", ["n"])
-    ranks = ranked.select("period", "feature", "value", (F.col("n_before") + (F.col("n") + 1) / 2.0).alias("rank"))
-    with_rank = long.join(ranks, ["period", "feature", "value"], "left")
-    wide_rank = with_rank.groupBy("period", row_id).agg(
-        *[F.max(F.when(F.col("feature") == f, F.col("rank"))).alias(f"__r{i}") for i, f in enumerate(features)]
+    found = ranked.select("period", "feature", "value", (F.col("n_before") + (F.col("n") + 1) / 2.0).alias("rank"))
+    return long.join(found, ["period", "feature", "value"]).groupBy("period", row_id).agg(
+        *[F.max(F.when(F.col("feature") == f, F.col("rank"))).alias(f) for f in features]
     )
-    pairs = list(combinations(range(len(features)), 2))
-
-    def _corr(a: str, b: str) -> F.Column:
-        c = F.corr(a, b)
-        return F.when(~F.isnan(c), c)
-
-    pear = frame.groupBy("period").agg(
-        *[_corr(F.col(features[a]).cast("double"), F.col(features[b]).cast("double")).alias(f"__p{a}_{b}") for a, b in pairs]
-    )
-    spear = wide_rank.groupBy("period").agg(*[_corr(f"__r{a}", f"__r{b}").alias(f"__s{a}_{b}") for a, b in pairs])
-    j = pear.join(spear, "period")
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(features[a]).alias("feature_a"),
-                    F.lit(features[b]).alias("feature_b"),
-                    F.col(f"__p{a}_{b}").alias("pearson"),
-                    F.col(f"__s{a}_{b}").alias("spearman"),
-                )
-                for a, b in pairs
-            ]
-        )
-    )
-    return j.select("period", rows.alias("r")).select("period", "r.*")
 
 
-def correlation_matrix(frame: DataFrame, features: list[str], periods: list[str]) -> DataFrame:
-    """Pearson and Spearman per period and feature pair with Spark ML's ``Correlation``.
+def correlation_matrix(frame: DataFrame, features: list[str], periods: list[str], row_id: str = "row_id") -> DataFrame:
+    """Pearson and Spearman per period and feature pair; Spearman is Pearson over :func:`ranks`.
 
-    Pearson is one tree-aggregate of the Gram matrix; Spearman ranks each
-    column with a distributed sort (tied values share their mean rank).  Only
-    the ``k x k`` matrices reach the driver.  NULL where a column is constant
-    or a period has fewer than two rows.
+    Each matrix is one aggregation of products over the rows; only the
+    ``k x k`` matrices reach the driver.  NULL where a column is constant or a
+    period has fewer than two rows.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
@@ -175,18 +149,20 @@ def correlation_matrix(frame: DataFrame, features: list[str], periods: list[str]
 
     spark = frame.sparkSession
     vec = VectorAssembler(inputCols=[f"__c_{f}" for f in features], outputCol="__v", handleInvalid="keep")
-    cast = frame.select("period", *[F.col(f).cast("double").alias(f"__c_{f}") for f in features])
-    sizes = {r["period"]: r["count"] for r in cast.groupBy("period").count().collect()}
+    sizes = {r["period"]: r["count"] for r in frame.groupBy("period").count().collect()}
+    ranked = materialize(ranks(frame, features, row_id))
+    sources = [df.select("period", *[F.col(f).cast("double").alias(f"__c_{f}") for f in features]) for df in (frame, ranked)]
 
     def matrices(period):
         if sizes.get(period, 0) < 2:
             return None
-        part = vec.transform(cast.where(F.col("period") == period)).select("__v")
-        return [Correlation.corr(part, "__v", m).first()[0].toArray() for m in ("pearson", "spearman")]
+        parts = [vec.transform(s.where(F.col("period") == period)).select("__v") for s in sources]
+        return [Correlation.corr(part, "__v").first()[0].toArray() for part in parts]
 
     # The periods' jobs are independent; submitting them together overlaps their scheduling.
     with ThreadPoolExecutor(max_workers=max(1, len(periods))) as pool:
         results = dict(zip(periods, pool.map(matrices, periods)))
+    discard(ranked)
     rows = []
     for period in periods:
         mats = results[period]
