@@ -236,3 +236,24 @@ def test_copies_of_one_vector_are_found_from_both_sides(spark, monkeypatch):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
     found = vector_search.nearest(frame, F.col("vec_id") >= 2000, k=60).where("vec_id between 1000 and 1999")
     assert found.select("query_id").distinct().count() >= 36
+
+
+def test_equal_vectors_come_back_by_their_smallest_ids(spark):
+    from pyspark.sql import functions as F
+
+    chance = np.random.default_rng(12)
+    hot = chance.normal(size=8)
+    rows = [(i, chance.normal(size=8).tolist()) for i in range(300)] + [(1199 - i, (4 * hot).tolist()) for i in range(200)] + [(5000, hot.tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
+    found = vector_search.nearest(frame, F.col("vec_id") == 5000, k=20).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1000, 1020))
+
+
+@pytest.mark.parametrize("size", [1, 5, 21, 45, 60])
+def test_small_tables_return_all_that_is_asked_for(spark, size):
+    from pyspark.sql import functions as F
+
+    chance = np.random.default_rng(size)
+    frame = spark.createDataFrame([(i, chance.normal(size=6).tolist()) for i in range(size)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(frame, F.lit(True), k=20).groupBy("query_id").count().collect()
+    assert len(found) == (size if size > 1 else 0) and all(r["count"] == min(20, size - 1) for r in found)

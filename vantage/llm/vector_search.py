@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from vantage.llm.hilbert import positions
 from vantage.session import materialize
 
-#: Curves, dimensions of a projection, bits of a coordinate, ranges of a curve, ranges beside a query's own.
+#: Curves, dimensions of a projection, bits of a coordinate, ranges of a curve (fewer in small
+#: tables), ranges beside a query's own.
 CURVES, DIMENSIONS, BITS, RANGES, REACH = 12, 4, 10, 16, 1
 #: Rows and queries that meet in one task at most, on average.
 TASK_ROWS, TASK_QUERIES = 16_384, 8_192
+#: Pairs of a query and a row whose exact score is computed at once.
+PAIRS = 200_000
 SEED = 20
 
 
@@ -53,6 +56,31 @@ def _keys(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
     return np.column_stack(places)
 
 
+def best_pairs(scores: np.ndarray, q: np.ndarray, x: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``k`` best columns of each row of ``scores``, with exact scores; of equal ones the first columns.
+
+    ``scores`` holds the products of ``q`` and ``x`` up to rounding, so all that
+    come close to the k-th best are computed again before they are ranked.
+    """
+    least = np.full(len(q), -np.inf)
+    if scores.shape[1] > k:
+        least = np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
+        least = least - 1e-9 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()
+    close = (scores >= least[:, None]) & (scores > -np.inf)
+    before = np.cumsum(close.sum(axis=1))
+    at = 0
+    while at < len(q):
+        end = max(at + 1, int(np.searchsorted(before, (before[at - 1] if at else 0) + PAIRS, "right")))
+        i, j = np.nonzero(close[at:end])
+        i += at
+        exact = (q[i] * x[j]).sum(axis=1)
+        order = np.lexsort((j, -exact, i))
+        i, j, exact = i[order], j[order], exact[order]
+        kept = np.arange(len(i)) - np.searchsorted(i, i) < k
+        yield i[kept], j[kept], exact[kept]
+        at = end
+
+
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` rows of largest inner product found for each query row.
 
@@ -85,12 +113,16 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
         .withColumn("row", F.monotonically_increasing_id())
         .mapInPandas(place, f"id {id_kind}, v {kind}, is_query boolean, row long, at array<long>, ask array<long>")
     )
-    cuts = [i / RANGES for i in range(1, RANGES)]
-    edges = placed.agg(*(F.percentile_approx(F.col("at")[c], cuts, 2000) for c in range(CURVES))).first()
+    # two ranges, which is all that a query at an end of the curve meets, hold what it asks for
+    count = max(1, min(RANGES, 2 * total // (k + 1)))
+    cuts = [i / count for i in range(1, count)]
+    edges = [[]] * CURVES
+    if cuts:
+        edges = placed.agg(*(F.percentile_approx(F.col("at")[c], cuts, 2000) for c in range(CURVES))).first()
     # each edge once, so that the next number is always the next range with rows
     edges = [sorted(set(e or [0])) for e in edges]
-    row_parts = max(1, -(-total // (RANGES * TASK_ROWS)))
-    query_parts = max(1, -(-asked * (2 * REACH + 1) // (RANGES * TASK_QUERIES)))
+    row_parts = max(1, -(-total // (count * TASK_ROWS)))
+    query_parts = max(1, -(-asked * (2 * REACH + 1) // (count * TASK_QUERIES)))
 
     def ranges(of: str) -> Column:
         """The number of the range on every curve, with the number of the curve."""
@@ -128,18 +160,13 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
                 q = np.stack(some["v"].to_numpy()).astype(np.float64)
                 scores = q @ x.T
                 scores[some["row"].to_numpy()[:, None] == row[None]] = -np.inf
-                # more than k, so that rounding cannot push out a tie that belongs in
-                several = min(k + 4, len(x))
-                top = np.argpartition(-scores, several - 1, axis=1)[:, :several]
-                i, j = np.repeat(np.arange(len(q)), several), top.ravel()
-                real = scores[i, j] > -np.inf
-                i, j = i[real], j[real]
-                found.append(
-                    pd.DataFrame({
-                        "query_id": some["id"].to_numpy()[i], "query_row": some["row"].to_numpy()[i],
-                        "id": rows["id"].to_numpy()[j], "row": row[j], "score": (q[i] * x[j]).sum(axis=1),
-                    })
-                )
+                for i, j, score in best_pairs(scores, q, x, k):
+                    found.append(
+                        pd.DataFrame({
+                            "query_id": some["id"].to_numpy()[i], "query_row": some["row"].to_numpy()[i],
+                            "id": rows["id"].to_numpy()[j], "row": row[j], "score": score,
+                        })
+                    )
         return pd.concat(found) if found else pd.DataFrame(columns=["query_id", "query_row", "id", "row", "score"])
 
     where = ["curve", "range", "rp", "qp"]
