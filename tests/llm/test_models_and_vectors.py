@@ -124,8 +124,8 @@ def test_scores_do_not_depend_on_the_number_of_segments_or_pieces(spark, monkeyp
     scores = lambda: {r["doc_id"]: r["score"] for r in ngram_score.score(docs, F.col("doc_id") % 5 == 1).collect()}
     few = scores()
     monkeypatch.setattr(ngram_score, "SEGMENT_CHARACTERS", 600)
-    monkeypatch.setattr(ngram_score, "COUNTED", 9000)
-    monkeypatch.setattr(ngram_score, "SCORED", 7000)
+    monkeypatch.setattr(ngram_score, "SENT", 9000)
+    monkeypatch.setattr(ngram_score, "HASHED", 2000)
     many = scores()
     # the filter's few wrong answers differ
     assert len(few) == 200 and sum(abs(few[k] - many[k]) < 1e-6 for k in few) > 150
@@ -257,3 +257,16 @@ def test_small_tables_return_all_that_is_asked_for(spark, size):
     frame = spark.createDataFrame([(i, chance.normal(size=6).tolist()) for i in range(size)], "vec_id long, embedding array<double>")
     found = vector_search.nearest(frame, F.lit(True), k=20).groupBy("query_id").count().collect()
     assert len(found) == (size if size > 1 else 0) and all(r["count"] == min(20, size - 1) for r in found)
+
+
+def test_probabilities_after_any_word_add_up_to_one():
+    line = "a b a c a b d".split()
+    follows = Counter(zip(["end", *line], [*line, "end"]))
+    count = Counter([*line, "end"])
+    totals = ngram_score.Totals(tokens=len(line) + 1, words=len(count), singles=sum(n == 1 for n in count.values()))
+    for before in [*count, "never seen"]:
+        words = [*count, "unknown"]
+        scores = totals.score(
+            np.array([float(count[w]) for w in words]), np.full(len(words), float(count[before])), np.array([float(follows[before, w]) for w in words])
+        )
+        assert (10**scores).sum() == pytest.approx(1.0)

@@ -39,8 +39,10 @@ MARK_BITS, HASHES = 12, 4
 LEAST_BITS = 2**22
 #: Segments at least, and characters of text for each segment at most.
 SEGMENTS, SEGMENT_CHARACTERS = 64, 2**25
-#: Characters of text worked on at once when counting and when scoring.
-COUNTED, SCORED = 8_000_000, 2_500_000
+#: Characters of text whose n-grams are sent together, and those that are hashed at once.
+SENT, HASHED = 10_000_000, 2_000_000
+#: Bits of a pair's hash beyond those that choose its segment; few of a segment's pairs then share one.
+PAIR_BITS = 34
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -83,11 +85,17 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, counts
 
 
-def pair_hashes(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash before each one, and a 48-bit hash of both together; texts begin after an end."""
+def pair_hashes(hashes: np.ndarray, counts: np.ndarray, bits: int = 48) -> tuple[np.ndarray, np.ndarray]:
+    """The hash before each one, and a hash of both together in ``bits`` bits; texts begin after an end."""
     before = np.roll(hashes, 1)
     before[np.cumsum(counts) - counts] = END
-    return before, _mix(before * _A + hashes) & ~np.uint64(0xFFFF)
+    dropped = np.uint64(64 - bits)
+    return before, _mix(before * _A + hashes) >> dropped << dropped
+
+
+def pair_bits(segments: int) -> int:
+    """Bits of a pair's hash, which grow with the segments, so that the share of pairs with a common one does not."""
+    return min(64, PAIR_BITS + segments.bit_length() - 1)
 
 
 def exponent(counts: np.ndarray) -> np.ndarray:
@@ -166,23 +174,28 @@ class Totals:
         """log10 of words' probabilities by the counts of each, of the one before, and of both together."""
         single = self.single(mine)
         together = np.minimum(together, np.minimum(mine, context))
+        # after a known word, those that followed it have PAIR_WEIGHT among them; an unknown word never did
         share = np.where(context > 0, together / np.maximum(context, 1), single)
-        return np.log10(np.where(mine > 0, (1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * share, single))
+        return np.log10((1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * share)
 
     def base(self, count: np.ndarray) -> np.ndarray:
         """log10 of words' probabilities by exact counts with one half added."""
         return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
 
 
-def _chunks(texts: list[str | None], size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Hashed texts, about ``size`` characters at a time, with the numbers of the first and the next text."""
+def _chunks(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Hashed texts, about SENT characters at a time, with the numbers of the first and the next text."""
     at = 0
     while at < len(texts):
-        begin, length = at, 0
-        while at < len(texts) and length < size:
-            length += len(texts[at] or "")
-            at += 1
-        yield begin, at, *word_hashes(texts[begin:at])
+        begin, sent, parts = at, 0, []
+        while at < len(texts) and sent < SENT:
+            first, length = at, 0
+            while at < len(texts) and length < HASHED:
+                length += len(texts[at] or "")
+                at += 1
+            sent += length
+            parts.append(word_hashes(texts[first:at]))
+        yield begin, at, *(np.concatenate(x) for x in zip(*parts))
 
 
 def _cuts(hashes: np.ndarray, segments: int) -> np.ndarray:
@@ -236,9 +249,9 @@ def learn(docs: DataFrame, text: str, segments: int) -> DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for _, _, hashes, counts in _chunks(pdf["text"].tolist(), COUNTED):
+            for _, _, hashes, counts in _chunks(pdf["text"].tolist()):
                 found: dict[str, object] = {"segment": np.arange(segments)}
-                for name, some in (("words", hashes), ("pairs", pair_hashes(hashes, counts)[1])):
+                for name, some in (("words", hashes), ("pairs", pair_hashes(hashes, counts, pair_bits(segments))[1])):
                     each, n = np.unique(some, return_counts=True)
                     cuts = _cuts(each, segments)
                     found |= {name: _dealt(each, cuts, _packed_hashes), f"n_{name}": _dealt(n.astype(np.uint32), cuts)}
@@ -278,9 +291,9 @@ def _ask(docs: DataFrame, segments: int) -> DataFrame:
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         piece = TaskContext.get().partitionId() << 32
         for pdf in batches:
-            for begin, end, hashes, counts in _chunks(pdf["text"].tolist(), SCORED):
+            for begin, end, hashes, counts in _chunks(pdf["text"].tolist()):
                 words, place = np.unique(hashes, return_inverse=True)
-                pairs = np.unique(pair_hashes(hashes, counts)[1])
+                pairs = np.unique(pair_hashes(hashes, counts, pair_bits(segments))[1])
                 rows = pd.DataFrame({
                     "segment": np.arange(segments),
                     "words": _dealt(words, _cuts(words, segments), _packed_hashes),
@@ -353,7 +366,7 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc
         # the word before is a word of the same text or an end, whose hash is the smallest
         context = np.roll(mine, 1)
         context[starts] = own[0]
-        pair = np.unique(pair_hashes(hashes, counts)[1], return_inverse=True)[1]
+        pair = np.unique(pair_hashes(hashes, counts, pair_bits(segments))[1], return_inverse=True)[1]
         together = level_counts(_joined(answers["pairs"], np.int16))[pair]
         return pd.DataFrame({
             "key": piece["keys"], "held_out": piece["held_out"], "n_tokens": counts,
