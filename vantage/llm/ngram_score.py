@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ LEAST_BITS = 2**22
 #: Segments at least, and characters of text for each segment at most.
 SEGMENTS, SEGMENT_CHARACTERS = 64, 2**25
 #: Characters of text whose n-grams are sent together, and those that are hashed at once.
-SENT, HASHED = 10_000_000, 2_000_000
+SENT, HASHED = 6_000_000, 2_000_000
 #: Bits of a pair's hash beyond those that choose its segment; few of a segment's pairs then share one.
 PAIR_BITS = 34
 
@@ -205,12 +206,14 @@ def _cuts(hashes: np.ndarray, segments: int) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers with all their first bytes before all second ones, which compresses far better."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Whole numbers, compressed with all their first bytes before all second ones; none take no bytes."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return zstandard.ZstdCompressor(level=1).compress(planes) if planes else b""
 
 
 def _unpacked(block: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(block, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = zstandard.ZstdDecompressor().decompress(block) if block else b""
+    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
@@ -320,8 +323,9 @@ def _answer(asked: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         return asked.assign(exact=None)
     found = asked.copy()
     for name in ("words", "pairs"):
-        hashes = _joined_hashes(asked[name])
-        ends = np.cumsum([0, *(asked[name].str.len() // 8)])
+        each = [np.cumsum(_unpacked(b, np.uint64)) for b in asked[name]]
+        hashes = np.concatenate(each)
+        ends = np.cumsum([0, *map(len, each)])
         levels = np.full(len(hashes), -1, np.int16)
         if len(model):
             levels = stored_levels(np.frombuffer(model["bits"].iloc[0], np.uint8), hashes)
