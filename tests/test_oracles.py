@@ -3,7 +3,7 @@
 import pytest
 
 from vantage import testing
-from vantage.plans import monitoring, profiling, retrieval, scorecard
+from vantage.plans import monitoring, profiling, retrieval, scorecard, store_jobs
 from vantage.sources.tables import INPUT_TABLES
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     (retrieval, "point_in_time_join"),
     (retrieval, "point_in_time_training_set"),
     (retrieval, "feature_group_history_as_of"),
+    (retrieval, "feature_timeline"),
     (retrieval, "request_dedup"),
     (retrieval, "top_bureau_applicants"),
     (retrieval, "request_delay_by_channel"),
@@ -44,6 +45,7 @@ CASES = [
     (scorecard, "auc_by_period"),
     (scorecard, "model_comparison"),
     (scorecard, "scorecard_calibration"),
+    (store_jobs, "raw_cleaning"),
 ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vantage import schemas
 from vantage.functions.columns import date_midnight, utc_wall_clock
-from vantage.operators import asof, entities, features
+from vantage.operators import asof, entities, features, timeline
 from vantage.sources import tables
 
 AS_OF = "2025-07-01 00:00:00"
@@ -161,6 +161,30 @@ LEFT JOIN previous_loans p ON p.as_of = a.as_of AND p.sk_id_curr = a.sk_id_curr
 """
 
 
+def feature_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """All three groups' snapshots as one timeline per applicant, a row for each span of unchanged features."""
+    return timeline.feature_timeline(tables.histories(spark, root))
+
+
+FEATURE_TIMELINE_SQL = f"""
+WITH {", ".join(f"""{g.name} AS (
+    SELECT * FROM {g.table} WHERE sk_id_curr IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sk_id_curr, feature_timestamp
+                               ORDER BY {", ".join(f"{f} DESC NULLS LAST" for f in g.feature_names)}) = 1)""" for g in schemas.GROUPS)},
+moments AS ({" UNION ".join(f"SELECT sk_id_curr, feature_timestamp AS valid_from FROM {g.name}" for g in schemas.GROUPS)}),
+known AS (
+    SELECT m.*, {", ".join(schemas.FEATURES)} FROM moments m
+    {" ".join(f"ASOF LEFT JOIN {g.name} ON {g.name}.sk_id_curr = m.sk_id_curr AND {g.name}.feature_timestamp <= m.valid_from" for g in schemas.GROUPS)}),
+starts AS (
+    SELECT * FROM known
+    WINDOW moment AS (PARTITION BY sk_id_curr ORDER BY valid_from)
+    QUALIFY row_number() OVER moment = 1 OR {" OR ".join(f"{f} IS DISTINCT FROM lag({f}) OVER moment" for f in schemas.FEATURES)})
+SELECT sk_id_curr, valid_from, lead(valid_from) OVER (PARTITION BY sk_id_curr ORDER BY valid_from) AS valid_to,
+       {", ".join(schemas.FEATURES)}
+FROM starts
+"""
+
+
 def latest_snapshot_time(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Per history table and applicant, the newest snapshot time at or before ``as_of``."""
     parts = [

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vantage.operators import cleaning
 from vantage.session import work_dir
 from vantage.sources import raw, store, tables
 
@@ -21,6 +22,58 @@ def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
     return raw.raw_ingest(spark, root, work_dir(spark, "raw"))
 
 
+def raw_cleaning(spark: SparkSession, root: str) -> DataFrame:
+    """The three raw tables cleaned and written, records of no application apart; counts of what was changed."""
+    return cleaning.clean({name: tables.read(spark, root, name) for name in tables.RAW_TABLES}, work_dir(spark, "cleaned"))
+
+
+def _cleaning_sql(name: str, columns: dict[str, str], apart: bool) -> str:
+    """Counts of one table; ``columns`` gives the cleaned value of every column that cleaning may change."""
+    status = next((c for c in columns if c in cleaning.STATUSES), None)
+    blanked = [f"count(*) FILTER (WHERE {c} IS NOT NULL AND {v} IS NULL)" for c, v in columns.items() if c != status]
+    fixed = f"count(*) FILTER (WHERE {columns[status]} <> {status})" if status else "0"
+    unknown = f"count(*) FILTER (WHERE {status} IS NOT NULL AND {columns[status]} IS NULL)" if status else "0"
+    lost = "SK_ID_CURR IS NULL OR SK_ID_CURR NOT IN (SELECT SK_ID_CURR FROM application_train WHERE SK_ID_CURR IS NOT NULL)"
+    return f"""
+    SELECT '{name}' AS table_name, n_rows, n_status_fixed, n_status_unknown, n_blanked,
+           n_rows - n_different AS n_repeats, n_quarantined, n_different - n_quarantined AS n_clean
+    FROM (SELECT count(*) AS n_rows, {fixed} AS n_status_fixed, {unknown} AS n_status_unknown,
+                 {" + ".join(blanked)} AS n_blanked FROM {name}),
+         (SELECT count(*) AS n_different, count(*) FILTER (WHERE {lost if apart else "false"}) AS n_quarantined
+          FROM (SELECT DISTINCT * REPLACE ({", ".join(f"{v} AS {c}" for c, v in columns.items())}) FROM {name}))"""
+
+
+def _status_sql(column: str) -> str:
+    names = " ".join(f"WHEN '{n.lower()}' THEN '{n}'" for n in cleaning.STATUSES[column])
+    bare = rf"regexp_replace({column}, '^[\x09-\x0D\x{{85}}\p{{Z}}]+|[\x09-\x0D\x{{85}}\p{{Z}}]+$', '', 'g')"
+    return f"CASE translate({bare}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') {names} END"
+
+
+def _known_sql(*columns: str) -> dict[str, str]:
+    return {c: f"CASE WHEN NOT isnan({c}) THEN {c} + 0.0 END" for c in columns}
+
+
+RAW_CLEANING_SQL = " UNION ALL ".join(
+    [
+        _cleaning_sql(
+            "application_train",
+            {"DAYS_EMPLOYED": "nullif(DAYS_EMPLOYED, 365243)", **_known_sql("AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY")},
+            apart=False,
+        ),
+        _cleaning_sql(
+            "bureau",
+            {"CREDIT_ACTIVE": _status_sql("CREDIT_ACTIVE"), **_known_sql("DAYS_CREDIT_OVERDUE", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT")},
+            apart=True,
+        ),
+        _cleaning_sql(
+            "previous_application",
+            {"NAME_CONTRACT_STATUS": _status_sql("NAME_CONTRACT_STATUS"), **_known_sql("AMT_APPLICATION", "AMT_CREDIT")},
+            apart=True,
+        ),
+    ]
+)
+
+
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
     """The raw applications written as a headed CSV folder and read back with their schema."""
     return raw.csv_export(spark, root, work_dir(spark, "export", "application_train_csv"))
