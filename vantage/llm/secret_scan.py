@@ -31,7 +31,8 @@ PATTERNS = {
     "hex": (r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16),
     "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", 0, 40),
     "hosted_token": (r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk_live_)[A-Za-z0-9_-]{16,}", 0, 20),
-    "web_token": (r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 30),
+    # only tried where a run of token characters begins, so each run is read once
+    "web_token": (r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+", 0, 30),
 }
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -44,8 +45,8 @@ HINTS = {
     "web_token": ("eyj",),
 }
 
-#: A value held by at least so many owners is a copied example.
-EXAMPLE_OWNERS = 3
+#: A value held by at least so many owners, or in so many repositories of fewer, is a copied example.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 100
 
 FOUND = "array<struct<kind:string,start:int,end:int,from:int,to:int,digest:string>>"
 
@@ -80,14 +81,14 @@ def _rows(text: str | None) -> list[dict]:
     ]
 
 
-def ownership(found: DataFrame, repository: str, owner: str) -> DataFrame:
-    """Distinct repositories and owners of each digest: ``digest``, ``repositories``, ``owners``.
+def ownership(found: DataFrame, repository: str, owner: str, secrets: str = "found") -> DataFrame:
+    """Distinct repositories and owners of each digest in ``secrets``: ``digest``, ``repositories``, ``owners``.
 
     Repeats are removed before the counts, so a value copied into a third of
     all documents reaches its final group as one row for each repository.
     """
     held = found.select(
-        F.explode(F.array_distinct(F.col("found.digest"))).alias("digest"),
+        F.explode(F.array_distinct(F.col(f"{secrets}.digest"))).alias("digest"),
         F.col(repository).alias("__repository"),
         F.col(owner).alias("__owner"),
     )
@@ -98,29 +99,37 @@ def ownership(found: DataFrame, repository: str, owner: str) -> DataFrame:
     return repositories.join(owners, "digest")
 
 
-def scan(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """``docs`` with ``found`` (the secrets of each whole text) and ``live`` (digests that look live).
-
-    A secret is live if fewer than :data:`EXAMPLE_OWNERS` owners hold its value
-    anywhere in the table; null owners do not count.  Null and empty texts hold
-    no secrets.  Rows may repeat and keys may be null.
-    """
+def _scanned(docs: DataFrame, text: str, repository: str, owner: str) -> DataFrame:
+    """``docs`` with ``__found`` and ``__live``."""
 
     @F.pandas_udf(FOUND)
     def searched(texts: pd.Series) -> pd.Series:
         return pd.Series([_rows(t) for t in texts], dtype="object")
 
-    rows = materialize(docs.withColumns({"found": searched(F.col(text)), "__row": F.monotonically_increasing_id()}))
-    spread = ownership(rows.where(F.size("found") > 0), repository, owner)
-    each = rows.where(F.size("found") > 0).select("__row", F.explode(F.array_distinct(F.col("found.digest"))).alias("digest"))
+    rows = materialize(docs.withColumns({"__found": searched(F.col(text)), "__row": F.monotonically_increasing_id()}))
+    holding = rows.where(F.size("__found") > 0)
+    spread = ownership(holding, repository, owner, "__found")
+    copied = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)
     live = (
-        each.join(spread.where(F.col("owners") < EXAMPLE_OWNERS), "digest")
+        holding.select("__row", F.explode(F.array_distinct(F.col("__found.digest"))).alias("digest"))
+        .join(spread.where(~copied), "digest")
         .groupBy("__row")
-        .agg(F.sort_array(F.collect_list("digest")).alias("live"))
-    )
-    return rows.join(live, "__row", "left").select(
-        *docs.columns, "found", F.coalesce("live", F.array().cast("array<string>")).alias("live")
+        .agg(F.sort_array(F.collect_list("digest")).alias("__live"))
     )
+    return rows.join(live, "__row", "left").withColumn("__live", F.coalesce("__live", F.array().cast("array<string>"))).drop("__row")
+
+
+def scan(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source") -> DataFrame:
+    """``docs`` with ``found`` (the secrets of each whole text) and ``live`` (digests that look live).
+
+    A secret is live if fewer than :data:`EXAMPLE_OWNERS` owners and
+    :data:`EXAMPLE_REPOSITORIES` repositories hold its value anywhere in the
+    table; null ones do not count.  Null and empty texts hold no secrets.  Rows
+    may repeat and keys may be null.  Columns of ``docs`` that are called
+    ``found`` or ``live`` give way to the new ones.
+    """
+    kept = [c for c in docs.columns if c.lower() not in ("found", "live")]
+    return _scanned(docs, text, repository, owner).select(*kept, F.col("__found").alias("found"), F.col("__live").alias("live"))
 
 
 def redact(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source") -> DataFrame:
@@ -128,20 +137,18 @@ def redact(docs: DataFrame, text: str = "text", repository: str = "doc_id", owne
 
     A column ``n_chars``, where there is one, is set to the new length.
     """
-    scanned = scan(docs, text, repository, owner)
 
     @F.pandas_udf("string")
     def covered(texts: pd.Series, found: pd.Series, live: pd.Series) -> pd.Series:
         return pd.Series([_cover(t, f, set(d)) if len(d) else t for t, f, d in zip(texts, found, live)], dtype="object")
 
-    cleaned = scanned.withColumn(
-        text, F.when(F.size("live") > 0, covered(F.col(text), F.col("found"), F.col("live"))).otherwise(F.col(text))
+    holds = F.size("__live") > 0
+    cleaned = _scanned(docs, text, repository, owner).withColumn(
+        text, F.when(holds, covered(F.col(text), F.col("__found"), F.col("__live"))).otherwise(F.col(text))
     )
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        cleaned = cleaned.withColumn(
-            "n_chars", F.when(F.size("live") > 0, F.length(text).cast(kind)).otherwise(F.col("n_chars"))
-        )
+        cleaned = cleaned.withColumn("n_chars", F.when(holds, F.length(text).cast(kind)).otherwise(F.col("n_chars")))
     return cleaned.select(*docs.columns)
 
 
