@@ -77,11 +77,35 @@ def test_mixing_meets_target_shares(spark):
     assert all(r["rate"] >= 1 and r["copies"] in (math.floor(r["rate"]), math.ceil(r["rate"])) for r in mixed)
     both = next(r for r in mixed if r["doc_id"] == 202)
     assert 0.2 < both["shares"]["north"] < 0.8
-    repeated = mixing.repeat(mixing.mix(docs), docs.columns)
+    repeated = mixing.repeat(docs)
     assert repeated.columns == docs.columns and repeated.select("doc_id").distinct().count() == len(rows)
     assert mixing.mix(docs.where("false")).count() == 0
 
 
+def test_domains_with_much_in_common_meet_their_weights(spark):
+    chance = random.Random(5)
+    common, own = [f"c{i}" for i in "abcdefghijklmnop"], {d: [f"{d}{i}" for i in "abcd"] for d in ("hill", "dale", "moor")}
+    rows = [(" ".join(chance.choices(common, k=32) + chance.choices(own[d], k=8)), d) for d in own for _ in range(150)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    weights = {"hill": 0.2, "dale": 0.3, "moor": 0.5}
+    mixed = mixing.mix(docs, weights=weights).collect()
+    totals = {d: sum(r["rate"] * r["tokens"] * r["shares"][d] for r in mixed) for d in weights}
+    assert totals == pytest.approx({d: w * sum(totals.values()) for d, w in weights.items()}, rel=0.005)
+    assert min(r["rate"] for r in mixed) >= 1
+    alike = spark.createDataFrame([("the same words", "hill"), ("the same words", "dale")], docs.schema)
+    with pytest.raises(ValueError, match="in common"):
+        mixing.mix(alike, weights={"hill": 0.2, "dale": 0.8})
+    assert mixing.mix(alike).count() == 2
+
+
+def test_mixing_leaves_columns_of_the_same_names_alone(spark):
+    rows = [("snow ice", "north", 5, "a", 0.5, 9), ("sand reef", "south", 7, "b", 0.1, 8), ("sand palm", "south", 7, "b", 0.1, 8)]
+    docs = spark.createDataFrame(rows, "text string, lang string, Tokens int, shares string, rate double, copies int")
+    repeated = mixing.repeat(docs)
+    assert repeated.columns == docs.columns and {tuple(r) for r in repeated.collect()} == set(rows)
+    assert mixing.mix(docs).columns == ["text", "lang", *mixing.ADDED]
+
+
 def test_rare_domains_get_their_weight(spark, monkeypatch):
     monkeypatch.setattr(mixing, "LEARNING_DOCUMENTS", 20)
     chance = random.Random(8)

@@ -10,13 +10,17 @@ column functions, so no row leaves the JVM.
 from __future__ import annotations
 
 import json
+import logging
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vantage.session import materialize
 
+log = logging.getLogger(__name__)
+
 #: Labelled documents of each domain that the classifier is fitted on at most, about; chosen by a hash of their text.
 LEARNING_DOCUMENTS = 10_000
 #: Buckets that words are hashed to.
@@ -25,8 +29,14 @@ BUCKETS = 2048
 SPREAD = 0.01
 #: Words that a document's evidence counts as, so that long documents can keep a share in several domains.
 EVIDENCE_WORDS = 20
-#: The fit ends when every domain is this close to its target, or after so many steps.
-TOLERANCE, STEPS = 0.002, 40
+#: The fit ends when every domain is this close to its target.
+TOLERANCE = 0.002
+#: It gives up when a step takes away less than this part of the remaining squared gap.
+PROGRESS = 0.01
+#: How often the total is doubled when stated weights cannot be met with it.
+DOUBLINGS = 5
+#: Columns that :func:`mix` adds.
+ADDED = ("tokens", "shares", "rate", "copies")
 
 
 def _words(text: Column) -> Column:
@@ -91,23 +101,30 @@ def _normalised(evidence: Column) -> Column:
     return F.transform(risen, lambda x: x / F.aggregate(risen, F.lit(0.0), lambda a, b: a + b))
 
 
-def fit_rates(shares: DataFrame, targets: list[float], least: float = 0.0) -> Column:
-    """Rate of each row of ``shares`` (``tokens``, ``shares``) as a column expression.
+def fit_rates(shares: DataFrame, targets: list[float], least: float = 0.0) -> tuple[Column, bool]:
+    """Rate of each row of ``shares`` (``__tokens``, ``__shares``) as a column expression, and whether it meets ``targets``.
 
     Minimises the squared gap between the expected tokens of each domain and
     ``targets``, weighted by the domain's size, over rates of at least
     ``least``.  A step moves a rate by the row's shares times one number for
     each domain, so a rate is an expression over those few numbers, and each
     step is one aggregation that every task does a part of.
+
+    The gradient is scaled by how much the domains overlap in the rows that are
+    free to move, so that domains with much in common need few steps as well.
+    Where that does not lower the gap, a plain gradient step is taken instead.
     """
-    tokens, part = F.col("tokens").cast("double"), F.col("shares")
-    rate: Column = F.lit(1.0)
-    moves: list[list[float]] = []
+    tokens, part, n = F.col("__tokens").cast("double"), F.col("__shares"), len(targets)
+    wanted = np.array(targets)
 
-    def rates() -> Column:
-        steps = _constant(moves)
+    def dot(numbers: list[float]) -> Column:
+        return F.aggregate(F.zip_with(part, _constant(numbers), lambda p, m: p * m), F.lit(0.0), lambda a, b: a + b)
+
+    def rates(moves: list[list[float]]) -> Column:
+        if not moves:
+            return F.lit(1.0)
         return F.aggregate(
-            steps,
+            _constant(moves),
             F.lit(1.0),
             lambda r, step: F.greatest(
                 F.lit(least),
@@ -115,19 +132,36 @@ def fit_rates(shares: DataFrame, targets: list[float], least: float = 0.0) -> Co
             ),
         )
 
-    def totals(of: Column) -> list[float]:
-        row = shares.agg(*(F.sum(tokens * part[d] * of) for d in range(len(targets)))).first()
-        return [x or 0.0 for x in row]
+    def sums(columns: list[Column]) -> np.ndarray:
+        return np.array([x or 0.0 for x in shares.agg(*map(F.sum, columns)).first()])
+
+    def totals(moves: list[list[float]]) -> np.ndarray:
+        return sums([tokens * part[d] * rates(moves) for d in range(n)])
+
+    def overlap(moves: list[list[float]], gradient: list[float]) -> np.ndarray:
+        free = F.when((rates(moves) > least) | (dot(gradient) < 0), tokens).otherwise(0.0)
+        pairs = [(i, j) for i in range(n) for j in range(i, n)]
+        found = np.zeros((n, n))
+        for (i, j), x in zip(pairs, sums([free * part[i] * part[j] for i, j in pairs])):
+            found[i, j] = found[j, i] = x
+        return found
 
-    sizes = reached = totals(rate)
-    for _ in range(STEPS):
-        gaps = [(r - t) / s if s else 0.0 for r, t, s in zip(reached, targets, sizes)]
-        if all(abs(r - t) <= TOLERANCE * max(t, 1.0) for r, t in zip(reached, targets)):
+    moves: list[list[float]] = []
+    sizes = reached = totals(moves)
+    safe = np.maximum(sizes, 1.0)
+    gap = lambda of: float(((of - wanted) ** 2 / safe).sum())
+    while not (met := bool((np.abs(reached - wanted) <= TOLERANCE * np.maximum(wanted, 1.0)).all())):
+        plain = (reached - wanted) / safe
+        scaled = np.linalg.lstsq(overlap(moves, plain.tolist()), reached - wanted, rcond=1e-9)[0]
+        for move in (scaled, plain):
+            tried = [*moves, move.tolist()]
+            found = totals(tried)
+            if gap(found) < (1 - PROGRESS) * gap(reached):
+                break
+        else:
             break
-        moves.append(gaps)
-        rate = rates()
-        reached = totals(rate)
-    return rate
+        moves, reached = tried, found
+    return rates(moves), met
 
 
 def gentle_targets(sizes: list[float], power: float = 0.7) -> list[float]:
@@ -137,54 +171,79 @@ def gentle_targets(sizes: list[float], power: float = 0.7) -> list[float]:
     return [r * scale for r in raised]
 
 
-def mix(
-    docs: DataFrame,
-    domain: str = "lang",
-    weights: dict[str, float] | None = None,
-    text: str = "text",
-    least: float = 1.0,
-) -> DataFrame:
-    """``docs`` with ``tokens`` (words), ``shares`` (by domain), ``rate`` and ``copies``.
-
-    ``weights`` are the wanted shares of the domains' tokens, and may only name
-    domains that have documents with words; without them the small domains are
-    raised gently.  The total is chosen so that the largest
-    shortfall is filled by repeating documents rather than by leaving others
-    out; ``least`` is the smallest rate.  ``copies`` is the rate rounded up or
-    down by a hash of the text, so that it is met on average and repeated rows
-    are treated alike.  Documents without words have equal shares.  A table
-    without any labelled document keeps rate 1, as does one without rows.
-    """
+def _mixed(docs: DataFrame, domain: str, weights: dict[str, float] | None, text: str, least: float) -> DataFrame:
+    """``docs`` with the columns of :data:`ADDED`, each with ``__`` before its name."""
     domains, likelihoods = learn(docs, domain, text)
-    if not domains:
-        none = F.create_map().cast("map<string,double>")
-        return docs.withColumns({"tokens": F.size(_words(F.col(text))).cast("long"), "shares": none, "rate": F.lit(1.0), "copies": F.lit(1)})
     if missing := sorted(d for d, w in (weights or {}).items() if w and d not in domains):
         raise ValueError(f"no documents with words in domains {missing}")
+    words = _words(F.col(text))
+    if not domains:
+        none = F.create_map().cast("map<string,double>")
+        return docs.withColumns(
+            {"__tokens": F.size(words).cast("long"), "__shares": none, "__rate": F.lit(1.0), "__copies": F.lit(1)}
+        )
     marked = materialize(
-        docs.withColumn("__words", _words(F.col(text)))
-        .withColumns({"tokens": F.size("__words").cast("long"), "shares": posteriors(F.col("__words"), likelihoods)})
+        docs.withColumn("__words", words)
+        .withColumns({"__tokens": F.size("__words").cast("long"), "__shares": posteriors(F.col("__words"), likelihoods)})
         .drop("__words")
-        .withColumn("shares", _normalised(F.col("shares")))
+        .withColumn("__shares", _normalised(F.col("__shares")))
     )
-    row = marked.agg(*(F.sum(F.col("tokens") * F.col("shares")[d]) for d in range(len(domains)))).first()
+    row = marked.agg(*(F.sum(F.col("__tokens") * F.col("__shares")[d]) for d in range(len(domains)))).first()
     sizes = [float(x or 0.0) for x in row]
     if weights:
         wanted = [weights.get(d, 0.0) for d in domains]
         scale = max((s / w for s, w in zip(sizes, wanted) if w), default=0.0)
-        targets = [w * scale for w in wanted]
+        for _ in range(DOUBLINGS + 1):
+            rate, met = fit_rates(marked, [w * scale for w in wanted], least)
+            if met:
+                break
+            scale *= 2  # with more repeats in all, the domains can lie further apart
+        else:
+            raise ValueError(f"no rates of {least} or more give the domains {domains} the weights {wanted}; they have too much in common")
     else:
-        targets = gentle_targets(sizes)
-    rate = fit_rates(marked, targets, least)
+        rate, met = fit_rates(marked, gentle_targets(sizes), least)
+        if not met:
+            log.warning("the domains %s have too much in common to raise the small ones fully", domains)
     chance = F.pmod(F.xxhash64(F.col(text), F.lit(11)), F.lit(1_000_000)) / 1_000_000
-    return marked.withColumn("rate", rate).withColumns(
+    return marked.withColumn("__rate", rate).withColumns(
         {
-            "copies": (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int"),
-            "shares": F.map_from_arrays(F.array(*map(F.lit, domains)), "shares"),
+            "__copies": (F.floor("__rate") + (chance < F.col("__rate") - F.floor("__rate")).cast("int")).cast("int"),
+            "__shares": F.map_from_arrays(F.array(*map(F.lit, domains)), "__shares"),
         }
     )
 
 
-def repeat(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """The documents of :func:`mix` as often as their ``copies`` say."""
-    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*columns)
+def mix(
+    docs: DataFrame,
+    domain: str = "lang",
+    weights: dict[str, float] | None = None,
+    text: str = "text",
+    least: float = 1.0,
+) -> DataFrame:
+    """``docs`` with ``tokens`` (words), ``shares`` (by domain), ``rate`` and ``copies``.
+
+    ``weights`` are the wanted shares of the domains' tokens, and may only name
+    domains that have documents with words.  The total is chosen so that the
+    largest shortfall is filled by repeating documents rather than by leaving
+    others out, and grows where that is not enough; weights that no rates can
+    give are refused.  Without weights the small domains are raised gently, as
+    far as their documents allow.  ``least`` is the smallest rate.  ``copies``
+    is the rate rounded up or down by a hash of the text, so that it is met on
+    average and repeated rows are treated alike.  Documents without words have
+    equal shares.  A table without any labelled document keeps rate 1, as does
+    one without rows.  Columns of ``docs`` with the names of new ones give way.
+    """
+    kept = [c for c in docs.columns if c.lower() not in ADDED]
+    return _mixed(docs, domain, weights, text, least).select(*kept, *[F.col(f"__{c}").alias(c) for c in ADDED])
+
+
+def repeat(
+    docs: DataFrame,
+    domain: str = "lang",
+    weights: dict[str, float] | None = None,
+    text: str = "text",
+    least: float = 1.0,
+) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, as often as the ``copies`` of :func:`mix` say."""
+    mixed = _mixed(docs, domain, weights, text, least)
+    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies")))).select(*docs.columns)
