@@ -36,7 +36,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, those of small languages repeated until the languages' weights are met."""
-    return mixing.repeat(mixing.mix(docs, domain="lang"), docs.columns)
+    return mixing.repeat(docs, domain="lang")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
