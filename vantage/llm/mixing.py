@@ -132,17 +132,18 @@ def fit_rates(shares: DataFrame, targets: list[float], least: float = 0.0) -> tu
             ),
         )
 
-    def sums(columns: list[Column]) -> np.ndarray:
-        return np.array([x or 0.0 for x in shares.agg(*map(F.sum, columns)).first()])
+    def sums(weight: Column, columns: list[Column]) -> np.ndarray:
+        weighed = shares.select("__shares", weight.alias("__weight"))  # one evaluation for all the sums
+        return np.array([x or 0.0 for x in weighed.agg(*(F.sum(F.col("__weight") * c) for c in columns)).first()])
 
     def totals(moves: list[list[float]]) -> np.ndarray:
-        return sums([tokens * part[d] * rates(moves) for d in range(n)])
+        return sums(tokens * rates(moves), [part[d] for d in range(n)])
 
     def overlap(moves: list[list[float]], gradient: list[float]) -> np.ndarray:
         free = F.when((rates(moves) > least) | (dot(gradient) < 0), tokens).otherwise(0.0)
         pairs = [(i, j) for i in range(n) for j in range(i, n)]
         found = np.zeros((n, n))
-        for (i, j), x in zip(pairs, sums([free * part[i] * part[j] for i, j in pairs])):
+        for (i, j), x in zip(pairs, sums(free, [part[i] * part[j] for i, j in pairs])):
             found[i, j] = found[j, i] = x
         return found
 
