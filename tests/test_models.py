@@ -118,3 +118,21 @@ def test_training_run_is_recorded_and_its_trees_are_used(spark, data_dir, monkey
     row = training.retrain_when_drifted(spark, root, candidates=[small]).first()
     assert row.n_triggered == 1 and row.retrained and 0 <= row.roc_auc <= 1
     assert training.model_in_use(spark, root) != path
+
+
+@pytest.mark.parametrize("fit", [training.fit_logistic, lambda train: training.fit_trees(train, training.DEFAULT_TREES)])
+def test_fits_pass_over_few_parts(spark, monkeypatch, fit):
+    parts = []
+
+    class Recorder:
+        def fit(self, train):
+            parts.append(train.rdd.getNumPartitions())
+
+    monkeypatch.setattr(models, "tree_pipeline", lambda *a, **k: Recorder())
+    monkeypatch.setattr(models, "logistic_pipeline", lambda *a, **k: Recorder())
+    cores = spark.sparkContext.defaultParallelism
+    train = xor_rows(spark, 200).repartition(5 * cores)
+    fit(train)
+    monkeypatch.setattr(training, "ROWS_PER_TASK", 200 // (2 * cores))
+    fit(train)
+    assert parts[0] == cores and parts[1] >= 2 * cores
