@@ -119,19 +119,37 @@ def dataset_profile(frame: DataFrame, features: list[str], almost: float = 0.95)
     )
 
 
+#: A value is common if more than one row in so many holds it; each feature has at most as many of these.
+COMMON = 1000
+#: Rows whose ranks one task puts together again.
+ROWS_PER_TASK = 200_000
+
+
 def ranks(frame: DataFrame, features: list[str], row_id: str) -> DataFrame:
     """Each value replaced by its mean rank within its period and feature; equal values share one.
 
     ``row_id`` must identify rows stably (the frame should be materialised).
     Ranks come from the count table, so a value that a billion rows share is
-    ranked once; they then find their rows by value.
+    ranked once; they then find their rows by value.  Common values find them by
+    broadcast, as a join by value would gather their rows in one task.  A row's
+    ranks are put together after its task is chosen: before that, every task
+    would hold a piece of nearly every row.
     """
+    keys = ["period", "feature", "value"]
+    rows = frame.count()
     long = long_values(frame, features, [row_id])
-    counts = materialize(long.groupBy("period", "feature", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
     ranked = running_totals(counts, ["period", "feature"], "value", ["n"])
-    found = ranked.select("period", "feature", "value", (F.col("n_before") + (F.col("n") + 1) / 2.0).alias("rank"))
-    return long.join(found, ["period", "feature", "value"]).groupBy("period", row_id).agg(
-        *[F.max(F.when(F.col("feature") == f, F.col("rank"))).alias(f) for f in features]
+    place = F.array_position(F.array(*map(F.lit, features)), F.col("feature")).cast("int")
+    found = materialize(ranked.select(*keys, "n", place.alias("place"), (F.col("n_before") + (F.col("n") + 1) / 2.0).alias("rank")))
+    common = F.broadcast(found.where(F.col("n") * COMMON > rows).drop("n"))
+    others = found.where(F.col("n") * COMMON <= rows).drop("n")
+    placed = long.join(common, keys).unionByName(long.join(common, keys, "left_anti").join(others, keys))
+    return (
+        placed.select("period", row_id, "place", "rank")
+        .repartition(max(1, -(-rows // ROWS_PER_TASK)), "period", row_id)
+        .groupBy("period", row_id)
+        .agg(*[F.max(F.when(F.col("place") == i, F.col("rank"))).alias(f) for i, f in enumerate(features, start=1)])
     )
 
 
