@@ -1,5 +1,7 @@
 """Mean ranks of common and other values, and how the rows' ranks come together. All rows are made up."""
 
+import re
+
 import pandas as pd
 import pytest
 
@@ -33,3 +35,18 @@ def test_rows_are_dealt_before_their_ranks_are_put_together(frame, monkeypatch,
     above = capsys.readouterr().out.split("Exchange hashpartitioning(period")[0]
     assert above.count("HashAggregate") == 2  # no task gathers pieces of rows that belong to others
     assert ranked.rdd.getNumPartitions() == 7
+
+
+def test_tasks_grow_in_number_with_the_rows(frame, monkeypatch, capsys):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 30, raising=False)
+    monkeypatch.setattr(quality, "VALUES_PER_TASK", 50, raising=False)
+    spark = frame.sparkSession
+    monkeypatch.setattr(quality, "COMMON", 1, raising=False)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quality.ranks(frame, ["a", "b", "c"], "row_id").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", capsys.readouterr().out)
+    assert dealt == ["7", "12", "12"]  # rows, and both sides of the look-up

@@ -123,6 +123,8 @@ def dataset_profile(frame: DataFrame, features: list[str], almost: float = 0.95)
 COMMON = 1000
 #: Rows whose ranks one task puts together again.
 ROWS_PER_TASK = 200_000
+#: Values, other than common ones, whose ranks one task looks up.
+VALUES_PER_TASK = 500_000
 
 
 def ranks(frame: DataFrame, features: list[str], row_id: str) -> DataFrame:
@@ -133,21 +135,31 @@ def ranks(frame: DataFrame, features: list[str], row_id: str) -> DataFrame:
     ranked once; they then find their rows by value.  Common values find them by
     broadcast, as a join by value would gather their rows in one task.  A row's
     ranks are put together after its task is chosen: before that, every task
-    would hold a piece of nearly every row.
+    would hold a piece of nearly every row.  Tasks grow in number with the rows,
+    not in size.
     """
     keys = ["period", "feature", "value"]
     rows = frame.count()
+    tasks, lookups = (max(1, -(-n // most)) for n, most in ((rows, ROWS_PER_TASK), (rows * len(features), VALUES_PER_TASK)))
     long = long_values(frame, features, [row_id])
-    counts = materialize(long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(long_values(frame.repartition(tasks, row_id), features).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
     ranked = running_totals(counts, ["period", "feature"], "value", ["n"])
     place = F.array_position(F.array(*map(F.lit, features)), F.col("feature")).cast("int")
     found = materialize(ranked.select(*keys, "n", place.alias("place"), (F.col("n_before") + (F.col("n") + 1) / 2.0).alias("rank")))
     common = F.broadcast(found.where(F.col("n") * COMMON > rows).drop("n"))
-    others = found.where(F.col("n") * COMMON <= rows).drop("n")
-    placed = long.join(common, keys).unionByName(long.join(common, keys, "left_anti").join(others, keys))
+    # A join deals floating-point keys anew, over as many tasks as the session sets; whole numbers stay as dealt here.
+    # The hash of a single double is unique to it, as each of its steps can be undone.
+    coded = ["period", "feature", "code"]
+    rest, others = (
+        df.where(F.col("value").isNotNull()).withColumn("code", F.xxhash64("value")).drop("value", "n")
+        for df in (long.join(common, keys, "left_anti"), found.where(F.col("n") * COMMON <= rows))
+    )
+    placed = long.join(common, keys).drop("value").unionByName(
+        rest.join(others.repartition(lookups, *coded), coded).drop("code")
+    )
     return (
         placed.select("period", row_id, "place", "rank")
-        .repartition(max(1, -(-rows // ROWS_PER_TASK)), "period", row_id)
+        .repartition(tasks, "period", row_id)
         .groupBy("period", row_id)
         .agg(*[F.max(F.when(F.col("place") == i, F.col("rank"))).alias(f) for i, f in enumerate(features, start=1)])
     )
