@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import DataFrameWriter
 
 from vantage.llm import training_order
 from vantage.llm.tokens import Encoder, read_ranks
@@ -38,3 +39,23 @@ def test_files_hold_every_token_once(spark, scratch):
 def test_no_rows_write_no_files(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert training_order.write(docs, os.path.join(scratch, "none")).count() == 0
+
+
+def test_ranges_are_written_in_parts(spark, scratch, monkeypatch):
+    folder, text, files, cleans = os.path.join(scratch, "parts"), DataFrameWriter.text, [0], []
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+
+    def counted(self, path, **options):
+        text(self, path, **options)
+        files.append(sum(name.startswith("range=") for name in os.listdir(path)))
+        cleans.append(spark.conf.get(setting))
+
+    monkeypatch.setattr(DataFrameWriter, "text", counted)
+    docs = spark.range(90).selectExpr("id AS doc_id", "concat('number ', id) AS text")
+    placed = training_order.write(docs, folder, length=4, per_file=8)
+    ranges = -(-placed.count() // 8)
+    assert files[-1] == ranges
+    # a part leaves no shuffle files to the next
+    assert max(b - a for a, b in zip(files, files[1:])) <= -(-ranges // 4)
+    assert set(cleans) == {"true"} and spark.conf.get(setting) == before

@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vantage.llm.tokens import Encoder, read_ranks
-from vantage.session import materialize, work_dir
+from vantage.session import materialize, shuffles_removed, work_dir
 
 ROUNDS = 6
+#: The ranges are written in so many parts, so that only one part of the tokens is in a shuffle at a time.
+PARTS = 4
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -143,16 +145,21 @@ def write(
     placed = made.join(F.broadcast(begins), "part").withColumn("slot", slot(F.col("begin") + F.col("nth"))).withColumn(
         "range", F.floor(F.col("slot") / per_file)
     )
-    if total:
-        (
-            placed.select("range", "slot", "tokens")
-            .repartition(-(-total // per_file), "range")
-            .sortWithinPartitions("range", "slot")
-            .select("range", opened("tokens").cast("string").alias("record"))
-            .write.partitionBy("range")
-            .option("compression", "none")
-            .text(folder)
-        )
+    ranges = -(-total // per_file)
+    at_once = max(1, -(-ranges // PARTS))
+    with shuffles_removed(spark):
+        for first in range(0, ranges, at_once):
+            (
+                placed.where(F.col("range").between(first, first + at_once - 1))
+                .select("range", "slot", "tokens")
+                .repartition(min(at_once, ranges - first), "range")
+                .sortWithinPartitions("range", "slot")
+                .select("range", opened("tokens").cast("string").alias("record"))
+                .write.mode("append" if first else "error")
+                .partitionBy("range")
+                .option("compression", "none")
+                .text(folder)
+            )
     return placed.select(
         "slot",
         "range",
