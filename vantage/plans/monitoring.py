@@ -31,7 +31,8 @@ def reference_and_current_frame(spark: SparkSession, root: str, now: str = NOW)
         F.when(F.col("period") == "early", drift.REFERENCE).otherwise(drift.CURRENT).alias("period"),
     )
     def build():
-        feats = asof.features_at(tables.histories(spark, root), now, periods.select(KEY))
+        # The join drops other keys: leaving them out of each history first would double what a task sorts.
+        feats = asof.features_at(tables.histories(spark, root), now)
         rc = feats.join(periods, KEY).select(KEY, "period", "application_date", *FEATURES)
         return rc.withColumn("row_id", F.monotonically_increasing_id())
 
