@@ -3,7 +3,7 @@
 import pytest
 
 from vantage import schemas
-from vantage.plans import monitoring
+from vantage.plans import monitoring, retrieval
 
 
 @pytest.fixture()
@@ -28,3 +28,8 @@ def test_periods_meet_each_history_once(plan_of, monkeypatch):
     monkeypatch.setattr(monitoring, "materialize", lambda frame: frame)
     plan = plan_of(monitoring.reference_and_current_frame)
     assert plan.count("SortMergeJoin") == 3 and "LeftSemi" not in plan
+
+
+def test_labels_meet_each_history_once(plan_of):
+    plan = plan_of(retrieval.labelled_training_set)
+    assert plan.count("SortMergeJoin") == 3 and "LeftSemi" not in plan
